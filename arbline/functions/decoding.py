@@ -113,3 +113,16 @@ def _typed_level(element: Column) -> Column:
 def floor_div(value: Column, divisor: int) -> Column:
     """Integer division rounding toward minus infinity, exact on longs."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+
+
+def compute_once(df: DataFrame, keep: Iterable[str], exprs: dict[str, Column]) -> DataFrame:
+    """Add expensive columns so that later filters cannot copy them.
+
+    Catalyst pushes a filter beneath the projection that defines the columns
+    it tests, substituting the defining expression; for array folds or JSON
+    parsing that means evaluating them twice. Computing them inside a one-row
+    generator keeps a single evaluation per row.
+    """
+    keep = list(keep)
+    return df.select(F.inline(F.array(F.struct(
+        *[F.col(k) for k in keep], *[e.alias(n) for n, e in exprs.items()]))))

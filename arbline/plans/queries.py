@@ -8,13 +8,20 @@ folder under the session's shared checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arbline.config import DEFAULTS, KIND_BOOK, KIND_QUOTE, KIND_TRADE
-from arbline.operators import align, decode, dedup, quotes
+from arbline.config import (DEFAULTS, HISTORY_BBO, HISTORY_DEPTH, KIND_BOOK, KIND_QUOTE, KIND_TRADE,
+                            VIEW_BBO, VIEW_CONFIRMED, VIEW_DEPTH, VIEW_LIVE)
+from arbline.operators import (align, books, decode, dedup, normalise, quality, quotes, summaries, trades,
+                               views)
+from arbline.plans import daily
+from arbline.session import new_workspace
 from arbline.sources import archive as arch
-from arbline.sources import tables
+from arbline.sources import history, serving, tables
+from arbline.streaming import archive_stream, live_bbo, trades_stream
 
 DEFAULT_DAY = "2026-03-15"
 FEE_RATE_TEST = 0.0005
@@ -101,6 +108,307 @@ def mislabeled_signals(spark: SparkSession, folder: str) -> DataFrame:
     return quotes.mislabeled(scored)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "DEFAULTS", "align", "decode", "dedup", "quotes",
-    "arch", "tables", "annotations"}]
+# ---------------------------------------------------------------- order books
+
+def _clustered_books(spark: SparkSession, folder: str) -> DataFrame:
+    return dedup.dedup_books(decode.usable_books(decode_books(spark, folder)), cluster=True)
+
+
+def book_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return align.book_pairs(_clustered_books(spark, folder)).select(
+        "symbol", "time_sec", "b_ts_ms", "k_ts_ms", "b_asks", "b_bids", "k_asks", "k_bids")
+
+
+def book_buy_fill(spark: SparkSession, folder: str) -> DataFrame:
+    return books.buy_fills(book_dedup(spark, folder), DEFAULTS.budget)
+
+
+def book_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    return books.round_trips(book_dedup(spark, folder), DEFAULTS.budget)
+
+
+def depth_arbitrage(spark: SparkSession, folder: str) -> DataFrame:
+    return books.depth_opportunities(_clustered_books(spark, folder), DEFAULTS.budget, DEFAULTS.fee)
+
+
+def depth_arbitrage_with_fee(spark: SparkSession, folder: str) -> DataFrame:
+    return books.depth_opportunities(_clustered_books(spark, folder), DEFAULTS.budget, FEE_RATE_TEST)
+
+
+LADDER_BUDGETS = [100.0, 500.0, 2000.0, 10000.0]
+
+
+def depth_budget_ladder(spark: SparkSession, folder: str) -> DataFrame:
+    return books.budget_ladder(align.book_pairs(_clustered_books(spark, folder)), LADDER_BUDGETS)
+
+
+# ---------------------------------------------------------------- trades and confirmation
+
+def _bars(spark: SparkSession, folder: str) -> DataFrame:
+    return trades.trade_bars(decode_trades(spark, folder))
+
+
+def trade_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return _bars(spark, folder).select(*trades.BAR_COLUMNS)
+
+
+def buy_leg_matches(spark: SparkSession, folder: str) -> DataFrame:
+    opps = depth_arbitrage(spark, folder)
+    matches = trades.leg_matches(opps, _bars(spark, folder), "buy", "buy_exchange", "buy")
+    return opps.select("rowkey", "symbol", "time_sec", "buy_exchange") \
+        .join(matches, ["symbol", "time_sec"], "left") \
+        .select("rowkey", "symbol", "time_sec", "buy_exchange", F.col("buy_bar_sec").alias("bar_sec"),
+                "buy_trade_count", "buy_trade_qty", "buy_trade_vwap")
+
+
+def confirmed_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return trades.confirmed_pairs(depth_arbitrage(spark, folder), _bars(spark, folder))
+
+
+def _legs(spark: SparkSession, folder: str, same_day_only: bool = False) -> DataFrame:
+    return trades.leg_totals(depth_arbitrage(spark, folder), _bars(spark, folder),
+                             same_day_only=same_day_only)
+
+
+def confirmed_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return trades.summarise_confirmed(_legs(spark, folder))
+
+
+def cross_midnight_confirmations(spark: SparkSession, folder: str) -> DataFrame:
+    everything = trades.confirmed(_legs(spark, folder)).select("symbol", "time_sec")
+    same_day = trades.confirmed(_legs(spark, folder, same_day_only=True)).select("symbol", "time_sec")
+    only_next = everything.join(same_day, ["symbol", "time_sec"], "left_anti")
+    return depth_arbitrage(spark, folder).join(only_next, ["symbol", "time_sec"], "left_semi") \
+        .select("rowkey", "symbol", "time_sec", "direction", "profit_depth_500_usdt")
+
+
+def confirmation_rate_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.confirmation_rate(_legs(spark, folder))
+
+
+# ---------------------------------------------------------------- rollups
+
+def hourly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.rollup(bbo_arbitrage(spark, folder), "hour", "profit_usdt", "roi_pct")
+
+
+def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.rollup(depth_arbitrage(spark, folder), "day", "profit_depth_500_usdt",
+                            "roi_depth_500_pct")
+
+
+def latest_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.latest_per_symbol(depth_arbitrage(spark, folder))
+
+
+def daily_distinct_keys_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.distinct_keys_per_day(bbo_arbitrage(spark, folder))
+
+
+def hourly_roi_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.roi_quantiles_per_hour(bbo_arbitrage(spark, folder))
+
+
+# ---------------------------------------------------------------- serving views
+
+def _written_view(spark: SparkSession, rows: DataFrame, view: str, label: str) -> DataFrame:
+    root = new_workspace(spark, label)
+    serving.upsert(rows, root, view, "0")
+    return serving.read_view(spark, root, view)
+
+
+def serving_bbo_view(spark: SparkSession, folder: str) -> DataFrame:
+    return _written_view(spark, views.bbo_view(bbo_arbitrage(spark, folder)), VIEW_BBO, "bbo-view")
+
+
+def serving_depth_view(spark: SparkSession, folder: str) -> DataFrame:
+    return _written_view(spark, views.depth_view(depth_arbitrage(spark, folder)), VIEW_DEPTH, "depth-view")
+
+
+def serving_confirmed_view(spark: SparkSession, folder: str) -> DataFrame:
+    return _written_view(spark, views.confirmed_view(confirmed_pairs(spark, folder)), VIEW_CONFIRMED,
+                         "confirmed-view")
+
+
+def live_signal_view(spark: SparkSession, folder: str) -> DataFrame:
+    return _written_view(spark, views.live_view(bbo_signals(spark, folder)), VIEW_LIVE, "live-view")
+
+
+def latest_signals(spark: SparkSession, folder: str, limit: int = DEFAULTS.serving_limit) -> DataFrame:
+    """The last ``limit`` live signals in key order, with reader defaults."""
+    view = live_signal_view(spark, folder)
+    return view.orderBy(F.col("rowkey").desc()).limit(limit).select(
+        "rowkey", F.coalesce("readable_time", F.lit("N/A")).alias("time"),
+        F.coalesce("symbol", F.lit("Unknown")).alias("symbol"),
+        F.coalesce(F.col("cells")["info:dir"], F.lit("--")).alias("direction"),
+        F.coalesce("profit_2dp", F.lit(0.0)).alias("profit"))
+
+
+def first_confirmed(spark: SparkSession, folder: str, limit: int = DEFAULTS.serving_limit) -> DataFrame:
+    """The first ``limit`` confirmed opportunities in key order."""
+    view = serving_confirmed_view(spark, folder)
+    return view.orderBy("rowkey").limit(limit).select(
+        "rowkey", "symbol", F.col("buy_trade_count").alias("buy_count"),
+        F.col("sell_trade_count").alias("sell_count"), F.col("profit_depth_500_usdt").alias("profit"))
+
+
+def serving_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the daily best-quote job for every archive day in order; each run
+    upserts the serving view, and later runs win on shared keys."""
+    root = new_workspace(spark, "bbo-upsert")
+    daily.backfill_bbo(spark, tables.quote_archive(spark, folder), root)
+    view = serving.read_view(spark, root, VIEW_BBO, with_version=True)
+    return view.select("rowkey", F.col("version").alias("written_dt"), *views.BBO_VIEW_COLUMNS[1:], "cells")
+
+
+# ---------------------------------------------------------------- daily jobs
+
+def batch_bbo_day(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
+    root = new_workspace(spark, "bbo-day")
+    return daily.run_bbo_day(spark, tables.quote_archive(spark, folder), day, root).rows \
+        .select(*daily.BBO_HISTORY_COLUMNS, "processed_at", "dt")
+
+
+def depth_arbitrage_day(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
+    root = new_workspace(spark, "depth-day")
+    return daily.run_depth_day(spark, tables.book_archive(spark, folder), day, root).rows \
+        .select(*daily.DEPTH_HISTORY_COLUMNS, "processed_at", "dt")
+
+
+def trade_confirmation_day(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
+    root = new_workspace(spark, "confirm-day")
+    return daily.run_confirmation_day(spark, tables.book_archive(spark, folder),
+                                      tables.trade_archive(spark, folder), day, root).rows \
+        .select(*daily.CONFIRMED_HISTORY_COLUMNS, "processed_at", "dt")
+
+
+def _next_day(day: str) -> str:
+    return (datetime.date.fromisoformat(day) + datetime.timedelta(days=1)).isoformat()
+
+
+def trade_confirmation_day_next(spark: SparkSession, folder: str, day: str = "2026-03-14") -> DataFrame:
+    root = new_workspace(spark, "confirm-day-next")
+    return daily.run_confirmation_day(spark, tables.book_archive(spark, folder),
+                                      tables.trade_archive(spark, folder), day, root,
+                                      trade_days=[day, _next_day(day)]).rows \
+        .select(*daily.CONFIRMED_HISTORY_COLUMNS, "processed_at", "dt")
+
+
+def multi_day_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_workspace(spark, "bbo-backfill")
+    daily.backfill_bbo(spark, tables.quote_archive(spark, folder), root)
+    return history.read_history(spark, root, HISTORY_BBO) \
+        .select(*daily.BBO_HISTORY_COLUMNS, "processed_at", "dt", "run_day")
+
+
+def history_rerun_overwrite(spark: SparkSession, folder: str, rerun_day: str = DEFAULT_DAY) -> DataFrame:
+    root = new_workspace(spark, "depth-rerun")
+    archive = tables.book_archive(spark, folder)
+    daily.backfill_depth(spark, archive, root)
+    daily.run_depth_day(spark, archive, rerun_day, root)
+    return history.read_history(spark, root, HISTORY_DEPTH) \
+        .select(*daily.DEPTH_HISTORY_COLUMNS, "processed_at", "dt", "run_day")
+
+
+def daily_batch_run(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
+    root = new_workspace(spark, "daily-run")
+    return daily.daily_run(spark, tables.quote_archive(spark, folder), tables.book_archive(spark, folder),
+                           tables.trade_archive(spark, folder), day, root)
+
+
+# ---------------------------------------------------------------- raw tables and quality
+
+def raw_tables_register(spark: SparkSession, folder: str) -> DataFrame:
+    """Land each archive as JSON-line text under ``<kind>/dt=.../``, register
+    it as an external table partitioned by ``dt``, discover its partitions,
+    and read the three tables back with their kind."""
+    root = new_workspace(spark, "raw-archive")
+    out = None
+    for kind in (KIND_QUOTE, KIND_BOOK, KIND_TRADE):
+        location = f"{root}/{kind}"
+        arch.write_archive(tables.archive_of(spark, folder, kind), location)
+        registered = arch.register_archive_table(spark, arch.RAW_TABLE_NAMES[kind], location)
+        rows = registered.select(F.lit(kind).alias("kind"), "line", "dt")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def raw_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    reports = [quality.quality_report(kind, tables.archive_of(spark, folder, kind))
+               for kind in (KIND_QUOTE, KIND_BOOK, KIND_TRADE)]
+    return reports[0].unionByName(reports[1]).unionByName(reports[2])
+
+
+# ---------------------------------------------------------------- venue trades
+
+def normalise_trades(spark: SparkSession, folder: str) -> DataFrame:
+    return normalise.normalise(tables.read_table(spark, folder, tables.VENUE_TRADES),
+                               tables.read_table(spark, folder, tables.MARKETS))
+
+
+def trade_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalise venue trades, archive canonical lines by day under
+    ``trade/dt=.../`` and rejected records with reasons; return the archived
+    rows with their ingest ids."""
+    root = new_workspace(spark, "trade-ingest")
+    classified = normalise.classify(tables.read_table(spark, folder, tables.VENUE_TRADES),
+                                    normalise.market_lookup(tables.read_table(spark, folder, tables.MARKETS)))
+    classified = classified.checkpoint(eager=True)
+    lines = normalise.archive_lines(normalise.accepted(classified))
+    arch.write_archive(lines.select("line", "dt"), f"{root}/trade")
+    normalise.rejected(classified).write.mode("append").parquet(f"{root}/dead_letters/trade")
+    archived = arch.read_archive(spark, f"{root}/trade", layout="text")
+    return archived.select(F.get_json_object("line", "$.ingest_id").alias("ingest_id"), "dt", "line")
+
+
+# ---------------------------------------------------------------- streams
+
+def _quote_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return live_bbo.folder_lines(spark, folder, layout="table", file_glob=f"{tables.QUOTE_LINES}.parquet")
+
+
+def _run_live(spark: SparkSession, folder: str, fee: float, runs: int = 1) -> DataFrame:
+    root = new_workspace(spark, "live-bbo")
+    for _ in range(runs):
+        q = live_bbo.start_live_job(_quote_stream(spark, folder), root, f"{root}/checkpoint", fee,
+                                    available_now=True)
+        q.awaitTermination()
+    return live_bbo.read_signal_log(spark, root)
+
+
+def live_bbo_signals(spark: SparkSession, folder: str) -> DataFrame:
+    return _run_live(spark, folder, DEFAULTS.fee)
+
+
+def live_bbo_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the archive through the live job until caught up, twice on the
+    same checkpoint: the second replay finds nothing new and adds nothing."""
+    return _run_live(spark, folder, DEFAULTS.fee, runs=2)
+
+
+def live_bbo_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop and restart the live job on its checkpoint; the union of what
+    every run emitted has no loss and no repeat."""
+    return _run_live(spark, folder, DEFAULTS.fee, runs=3)
+
+
+def live_signals_with_fee(spark: SparkSession, folder: str) -> DataFrame:
+    return _run_live(spark, folder, FEE_RATE_TEST)
+
+
+def trade_normalise_stream(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_workspace(spark, "trade-stream")
+    records = spark.readStream.schema(trades_stream.VENUE_TRADE_SCHEMA) \
+        .option("pathGlobFilter", f"{tables.VENUE_TRADES}.parquet").parquet(folder)
+    q = trades_stream.start_trade_normaliser(records, tables.read_table(spark, folder, tables.MARKETS), root,
+                                             f"{root}/checkpoint")
+    q.awaitTermination()
+    return trades_stream.read_events(spark, root)
+
+
+def quote_archive_stream(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_workspace(spark, "quote-archive")
+    for q in archive_stream.start_archiver(_quote_stream(spark, folder), f"{root}/bbo",
+                                           f"{root}/dead_letters/bbo", f"{root}/checkpoint"):
+        q.awaitTermination()
+    return arch.read_archive(spark, f"{root}/bbo", layout="text")
