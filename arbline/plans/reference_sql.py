@@ -216,6 +216,227 @@ SELECT 'trade' AS event_type, venue AS exchange, m_symbol AS symbol, source_symb
 FROM r WHERE isfinite(p) AND p > 0 AND isfinite(q) AND q > 0 AND s IS NOT NULL
 """
 
+
+_LEVELS = "STRUCT(price DOUBLE, qty DOUBLE)[]"
+
+
+def _side(field: str) -> str:
+    elems = f"json_extract(line, '$.{field}[*]')"
+    typed = (f"list_transform({elems}, lambda e: CASE WHEN json_type(e) = 'NULL' THEN NULL "
+             f"ELSE struct_pack(price := {_num_at('e', '$.price')}, qty := {_num_at('e', '$.qty')}) END)")
+    return (f"CASE WHEN json_type(line, '$.{field}') = 'ARRAY' AND "
+            f"len(list_filter({elems}, lambda e: json_type(e) NOT IN ('OBJECT', 'NULL'))) = 0 "
+            f"THEN {typed}::{_LEVELS} END")
+
+
+def _buy(asks: str, budget: str) -> str:
+    take = "least(lvl.price * lvl.qty, acc.left_amt)"
+    step = (f"CASE WHEN acc.left_amt > 1e-12 AND lvl IS NOT NULL AND lvl.price > 0 AND lvl.qty > 0 "
+            f"THEN struct_pack(left_amt := acc.left_amt - {take}, cost := acc.cost + {take}, "
+            f"base := acc.base + {take} / lvl.price, levels := acc.levels + 1) ELSE acc END")
+    start = f"struct_pack(left_amt := ({budget})::DOUBLE, cost := 0.0::DOUBLE, base := 0.0::DOUBLE, levels := 0::BIGINT)"
+    return f"list_reduce(coalesce({asks}, []::{_LEVELS}), lambda acc, lvl: {step}, {start})"
+
+
+def _sell(bids: str, base: str) -> str:
+    take = "least(lvl.qty, acc.left_amt)"
+    step = (f"CASE WHEN acc.left_amt > 1e-12 AND lvl IS NOT NULL AND lvl.price > 0 AND lvl.qty > 0 "
+            f"THEN struct_pack(left_amt := acc.left_amt - {take}, revenue := acc.revenue + {take} * lvl.price, "
+            f"sold := acc.sold + {take}, levels := acc.levels + 1) ELSE acc END")
+    start = (f"struct_pack(left_amt := coalesce(({base})::DOUBLE, 0.0), revenue := 0.0::DOUBLE, "
+             f"sold := 0.0::DOUBLE, levels := 0::BIGINT)")
+    return f"list_reduce(coalesce({bids}, []::{_LEVELS}), lambda acc, lvl: {step}, {start})"
+
+
+def _vwap(num: str, den: str) -> str:
+    return f"CASE WHEN {den} > 0 THEN {num} / {den} ELSE 0.0 END"
+
+
+# Typed order-book snapshots with levels in stored order.
+DECODE_BOOKS = f"""
+WITH o AS ({_objects('book_lines')})
+SELECT {_envelope()}, {_side('asks')} AS asks, {_side('bids')} AS bids, {_text('ingest_id')} AS ingest_id, dt
+FROM o
+"""
+
+# One book per venue, symbol and second.
+BOOK_DEDUP = f"""
+WITH d AS ({DECODE_BOOKS}),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY exchange, symbol, time_sec
+      ORDER BY ts_ms NULLS LAST, ingest_id NULLS LAST, dt NULLS LAST, asks NULLS LAST, bids NULLS LAST) AS rn
+  FROM d WHERE exchange IS NOT NULL)
+SELECT exchange, symbol, ts_ms, time_sec, asks, bids, ingest_id, dt FROM r WHERE rn = 1
+"""
+
+BOOK_PAIRS = f"""
+WITH q AS ({BOOK_DEDUP})
+SELECT b.symbol, b.time_sec, b.ts_ms AS b_ts_ms, k.ts_ms AS k_ts_ms, b.asks AS b_asks, b.bids AS b_bids,
+       k.asks AS k_asks, k.bids AS k_bids
+FROM q b JOIN q k ON b.symbol = k.symbol AND b.time_sec = k.time_sec
+WHERE b.exchange = 'binance' AND k.exchange = 'kraken'
+"""
+
+# 500 USDT spent through each book's asks.
+BOOK_BUY_FILL = f"""
+WITH f AS (SELECT exchange, symbol, time_sec, {_buy('asks', '500')} AS a FROM ({BOOK_DEDUP}))
+SELECT exchange, symbol, time_sec, a.base AS base_qty, {_vwap('a.cost', 'a.base')} AS vwap_buy,
+       a.cost AS cost_used, a.levels AS levels_buy
+FROM f
+"""
+
+# Buy 500 USDT through the asks and sell it back through the same book's bids.
+BOOK_ROUND_TRIP = f"""
+WITH f AS (SELECT exchange, symbol, time_sec, bids, {_buy('asks', '500')} AS a FROM ({BOOK_DEDUP})),
+s AS (SELECT *, {_sell('bids', 'a.base')} AS b FROM f)
+SELECT exchange, symbol, time_sec, a.cost AS cost_used, a.base AS base_qty, b.revenue AS revenue,
+       {_vwap('b.revenue', 'b.sold')} AS vwap_sell, b.levels AS levels_sell, a.base - b.sold AS unsold_qty,
+       a.cost - b.revenue AS round_trip_cost
+FROM s
+"""
+
+
+def _depth(fee: str, budget: str = "500", ladder: bool = False) -> str:
+    budgets = "(VALUES (100.0), (500.0), (2000.0), (10000.0)) AS lb(budget_usdt)"
+    source = f"({BOOK_PAIRS}) p" + (f" CROSS JOIN {budgets}" if ladder else "")
+    bud = "budget_usdt" if ladder else budget
+    head = ("symbol, time_sec, budget_usdt, direction, cost_used_usdt, base_qty, unsold_base_qty, "
+            "profit AS profit_usdt, roi AS roi_pct" if ladder else
+            "symbol || '|' || CAST(time_sec * 1000 AS VARCHAR) AS rowkey, "
+            f"{_second_text('time_sec')} AS readable_time, symbol, time_sec, direction, buy_exchange, "
+            "sell_exchange, cost_used_usdt, base_qty, vwap_buy, vwap_sell, levels_buy, levels_sell, "
+            "roi AS roi_depth_500_pct, profit AS profit_depth_500_usdt, unsold_base_qty")
+    return f"""
+WITH f AS (
+  SELECT *, {_buy('b_asks', bud)} AS bf, {_buy('k_asks', bud)} AS kf{', budget_usdt' if ladder else ''}
+  FROM {source}),
+s AS (SELECT *, {_sell('k_bids', 'bf.base')} AS ks, {_sell('b_bids', 'kf.base')} AS bs FROM f),
+x AS (SELECT *, ks.revenue * (1.0::DOUBLE - {fee}::DOUBLE) - bf.cost * (1.0::DOUBLE + {fee}::DOUBLE) AS p_bk,
+                bs.revenue * (1.0::DOUBLE - {fee}::DOUBLE) - kf.cost * (1.0::DOUBLE + {fee}::DOUBLE) AS p_kb FROM s),
+y AS (SELECT *, COALESCE(p_bk > p_kb, false) AS bk FROM x),
+z AS (
+  SELECT *,
+    CASE WHEN bk THEN 'Binance -> Kraken' ELSE 'Kraken -> Binance' END AS direction,
+    CASE WHEN bk THEN 'binance' ELSE 'kraken' END AS buy_exchange,
+    CASE WHEN bk THEN 'kraken' ELSE 'binance' END AS sell_exchange,
+    CASE WHEN bk THEN bf.cost ELSE kf.cost END AS cost_used_usdt,
+    CASE WHEN bk THEN bf.base ELSE kf.base END AS base_qty,
+    CASE WHEN bk THEN {_vwap('bf.cost', 'bf.base')} ELSE {_vwap('kf.cost', 'kf.base')} END AS vwap_buy,
+    CASE WHEN bk THEN {_vwap('ks.revenue', 'ks.sold')} ELSE {_vwap('bs.revenue', 'bs.sold')} END AS vwap_sell,
+    CASE WHEN bk THEN bf.levels ELSE kf.levels END AS levels_buy,
+    CASE WHEN bk THEN ks.levels ELSE bs.levels END AS levels_sell,
+    CASE WHEN bk THEN p_bk ELSE p_kb END AS profit,
+    CASE WHEN bk THEN bf.base - ks.sold ELSE kf.base - bs.sold END AS unsold_base_qty
+  FROM y)
+SELECT {head} FROM (SELECT *, profit / NULLIF(cost_used_usdt, 0) * 100 AS roi FROM z) WHERE profit > 0
+"""
+
+
+# Depth round-trip arbitrage at fee 0 and 0.0005, and at four budgets.
+DEPTH_ARBITRAGE = _depth("0.0")
+DEPTH_ARBITRAGE_WITH_FEE = _depth("0.0005")
+DEPTH_BUDGET_LADDER = _depth("0.0", ladder=True)
+
+# Daily rollup and latest row per symbol of depth opportunities.
+DAILY_SUMMARY = f"""
+WITH a AS ({DEPTH_ARBITRAGE})
+SELECT CAST(make_timestamp(time_sec * 1000000) AS DATE) AS day, symbol, direction,
+       count(*) AS opportunities, sum(profit_depth_500_usdt) AS total_profit_usdt,
+       max(profit_depth_500_usdt) AS max_profit_usdt, avg(roi_depth_500_pct) AS mean_roi_pct
+FROM a GROUP BY ALL
+"""
+
+LATEST_PER_SYMBOL = f"""
+WITH a AS ({DEPTH_ARBITRAGE})
+SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY time_sec DESC) AS rn FROM a)
+WHERE rn = 1
+"""
+
+
+def _leg(side: str, venue: str, prefix: str) -> str:
+    return f"""
+SELECT o.symbol, o.time_sec, b.time_sec AS {prefix}_bar_sec, b.trade_count AS {prefix}_trade_count,
+       b.trade_qty AS {prefix}_trade_qty, b.vwap AS {prefix}_trade_vwap, b.notional AS {prefix}_notional
+FROM opp o JOIN bars b ON b.side = '{side}' AND b.exchange = o.{venue} AND b.symbol = o.symbol
+ AND b.time_sec BETWEEN o.time_sec AND o.time_sec + 20"""
+
+
+_CONFIRM_BASE = f"""
+opp AS ({DEPTH_ARBITRAGE}),
+bars AS (
+  SELECT symbol, exchange, time_sec, side, count(*) AS trade_count, sum(qty) AS trade_qty,
+         sum(qty * price) AS notional, sum(qty * price) / NULLIF(sum(qty), 0) AS vwap
+  FROM ({DECODE_TRADES}) GROUP BY ALL),
+buy AS ({_leg('buy', 'buy_exchange', 'buy')}),
+sell AS ({_leg('sell', 'sell_exchange', 'sell')})"""
+
+# Each depth opportunity with its buy-side bars in the next 20 seconds.
+BUY_LEG_MATCHES = f"""
+WITH {_CONFIRM_BASE}
+SELECT o.rowkey, o.symbol, o.time_sec, o.buy_exchange, b.buy_bar_sec AS bar_sec, b.buy_trade_count,
+       b.buy_trade_qty, b.buy_trade_vwap
+FROM opp o LEFT JOIN buy b ON o.symbol = b.symbol AND o.time_sec = b.time_sec
+"""
+
+# Every (opportunity, buy bar, sell bar) within the horizon.
+CONFIRMED_PAIRS = f"""
+WITH {_CONFIRM_BASE}
+SELECT o.rowkey, o.readable_time, o.symbol, o.time_sec, o.direction, o.buy_exchange, o.sell_exchange,
+       o.cost_used_usdt, o.base_qty, o.vwap_buy AS depth_vwap_buy, o.vwap_sell AS depth_vwap_sell,
+       o.levels_buy, o.levels_sell, o.roi_depth_500_pct, o.profit_depth_500_usdt,
+       b.buy_bar_sec, s.sell_bar_sec, b.buy_trade_count, coalesce(b.buy_trade_qty, 0.0) AS buy_trade_qty,
+       coalesce(b.buy_trade_vwap, 0.0) AS buy_trade_vwap, s.sell_trade_count,
+       coalesce(s.sell_trade_qty, 0.0) AS sell_trade_qty, coalesce(s.sell_trade_vwap, 0.0) AS sell_trade_vwap,
+       b.buy_trade_count > 0 AND s.sell_trade_count > 0 AS both_sides_traded
+FROM opp o JOIN buy b ON o.symbol = b.symbol AND o.time_sec = b.time_sec
+JOIN sell s ON o.symbol = s.symbol AND o.time_sec = s.time_sec
+"""
+
+
+def _leg_totals(prefix: str) -> str:
+    return f"""
+SELECT symbol, time_sec, count(*) AS {prefix}_bars, sum({prefix}_trade_count) AS {prefix}_trade_count,
+       coalesce(sum({prefix}_trade_qty), 0.0) AS {prefix}_trade_qty,
+       coalesce(sum({prefix}_notional), 0.0) AS {prefix}_notional
+FROM {prefix} GROUP BY symbol, time_sec"""
+
+
+# One row per confirmed opportunity with horizon totals per leg.
+CONFIRMED_SUMMARY = f"""
+WITH {_CONFIRM_BASE},
+bt AS ({_leg_totals('buy')}), st AS ({_leg_totals('sell')})
+SELECT o.rowkey, o.symbol, o.time_sec, o.direction, o.profit_depth_500_usdt,
+       bt.buy_bars, bt.buy_trade_count, bt.buy_trade_qty,
+       coalesce(bt.buy_notional / NULLIF(bt.buy_trade_qty, 0), 0.0) AS buy_trade_vwap,
+       st.sell_bars, st.sell_trade_count, st.sell_trade_qty,
+       coalesce(st.sell_notional / NULLIF(st.sell_trade_qty, 0), 0.0) AS sell_trade_vwap
+FROM opp o JOIN bt ON o.symbol = bt.symbol AND o.time_sec = bt.time_sec
+JOIN st ON o.symbol = st.symbol AND o.time_sec = st.time_sec
+"""
+
+# Share of depth opportunities confirmed per UTC day and symbol.
+CONFIRMATION_RATE_DAILY = f"""
+WITH {_CONFIRM_BASE},
+ok AS (SELECT DISTINCT b.symbol, b.time_sec FROM buy b JOIN sell s ON b.symbol = s.symbol AND b.time_sec = s.time_sec)
+SELECT CAST(make_timestamp(o.time_sec * 1000000) AS DATE) AS day, o.symbol, count(*) AS opportunities,
+       count(ok.symbol) AS confirmed, count(ok.symbol) / count(*) AS confirmed_share
+FROM opp o LEFT JOIN ok ON o.symbol = ok.symbol AND o.time_sec = ok.time_sec
+GROUP BY ALL
+"""
+
+# Opportunities that only next-day trades confirm.
+CROSS_MIDNIGHT_CONFIRMATIONS = f"""
+WITH {_CONFIRM_BASE},
+same AS (
+  SELECT DISTINCT b.symbol, b.time_sec FROM buy b JOIN sell s ON b.symbol = s.symbol AND b.time_sec = s.time_sec
+  WHERE b.buy_bar_sec // 86400 = b.time_sec // 86400 AND s.sell_bar_sec // 86400 = s.time_sec // 86400),
+anyday AS (SELECT DISTINCT b.symbol, b.time_sec FROM buy b JOIN sell s ON b.symbol = s.symbol AND b.time_sec = s.time_sec)
+SELECT o.rowkey, o.symbol, o.time_sec, o.direction, o.profit_depth_500_usdt
+FROM opp o JOIN anyday a ON o.symbol = a.symbol AND o.time_sec = a.time_sec
+WHERE NOT EXISTS (SELECT 1 FROM same x WHERE x.symbol = o.symbol AND x.time_sec = o.time_sec)
+"""
+
+
 BY_QUERY = {
     "decode_quotes": DECODE_QUOTES,
     "decode_trades": DECODE_TRADES,
@@ -232,4 +453,19 @@ BY_QUERY = {
     "raw_day_scan": RAW_DAY_SCAN,
     "raw_tables_register": RAW_TABLES_REGISTER,
     "normalise_trades": NORMALISE_TRADES,
+    "decode_books": DECODE_BOOKS,
+    "book_dedup": BOOK_DEDUP,
+    "book_pairs": BOOK_PAIRS,
+    "book_buy_fill": BOOK_BUY_FILL,
+    "book_round_trip": BOOK_ROUND_TRIP,
+    "depth_arbitrage": DEPTH_ARBITRAGE,
+    "depth_arbitrage_with_fee": DEPTH_ARBITRAGE_WITH_FEE,
+    "depth_budget_ladder": DEPTH_BUDGET_LADDER,
+    "daily_summary": DAILY_SUMMARY,
+    "latest_per_symbol": LATEST_PER_SYMBOL,
+    "buy_leg_matches": BUY_LEG_MATCHES,
+    "confirmed_pairs": CONFIRMED_PAIRS,
+    "confirmed_summary": CONFIRMED_SUMMARY,
+    "confirmation_rate_daily": CONFIRMATION_RATE_DAILY,
+    "cross_midnight_confirmations": CROSS_MIDNIGHT_CONFIRMATIONS,
 }

@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -31,11 +32,13 @@ def _norm(value):
         return None
     if isinstance(value, float):
         return None if math.isnan(value) else value
-    if isinstance(value, (pd.Timestamp, datetime.datetime)):
-        return pd.Timestamp(value).tz_localize(None).strftime("%Y-%m-%d %H:%M:%S.%f") \
-            if pd.Timestamp(value).tzinfo else pd.Timestamp(value).strftime("%Y-%m-%d %H:%M:%S.%f")
-    if isinstance(value, datetime.date):
-        return value.isoformat()
+    if isinstance(value, (pd.Timestamp, datetime.datetime, datetime.date)):
+        ts = pd.Timestamp(value)
+        if ts.tzinfo is not None:
+            ts = ts.tz_convert("UTC").tz_localize(None)
+        return ts.strftime("%Y-%m-%d %H:%M:%S.%f")
+    if isinstance(value, np.ndarray):
+        return tuple(_norm(v) for v in value.tolist())
     if hasattr(value, "item"):
         return _norm(value.item())
     if isinstance(value, dict):
