@@ -392,6 +392,20 @@ def live_bbo_restart(spark: SparkSession, folder: str) -> DataFrame:
     return _run_live(spark, folder, DEFAULTS.fee, runs=3)
 
 
+def live_signals_late_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the quote archive one arrival day per micro-batch: quotes that
+    arrive more than the watermark delay behind the newest ingestion time seen
+    are dropped, and join state older than the watermark is evicted. Returns
+    the signals emitted, with the micro-batch that emitted each."""
+    root = new_workspace(spark, "live-late")
+    arrivals = f"{root}/arrivals"
+    live_bbo.land_in_arrival_order(tables.quote_archive(spark, folder), arrivals)
+    lines = live_bbo.folder_lines(spark, arrivals, layout="text", max_files_per_trigger=1)
+    q = live_bbo.start_live_job(lines, root, f"{root}/checkpoint", DEFAULTS.fee, available_now=True)
+    q.awaitTermination()
+    return live_bbo.read_signal_log(spark, root, with_batch=True)
+
+
 def live_signals_with_fee(spark: SparkSession, folder: str) -> DataFrame:
     return _run_live(spark, folder, FEE_RATE_TEST)
 

@@ -57,10 +57,10 @@ def folder_lines(spark: SparkSession, folder: str, layout: str = "text",
     return reader.parquet(folder)
 
 
-def live_signals(lines: DataFrame, fee: float = DEFAULTS.fee, tolerance_ms: int = DEFAULTS.tolerance_ms,
-                 watermark: str = DEFAULTS.watermark, venue_a: str = DEFAULTS.venue_a,
-                 venue_b: str = DEFAULTS.venue_b) -> DataFrame:
-    """Streaming fee-aware signals from a stream of archive rows."""
+def live_pairs(lines: DataFrame, tolerance_ms: int = DEFAULTS.tolerance_ms,
+               watermark: str = DEFAULTS.watermark, venue_a: str = DEFAULTS.venue_a,
+               venue_b: str = DEFAULTS.venue_b) -> DataFrame:
+    """Streaming venue A x venue B quote pairs within the tolerance."""
     q = decode.decode_quotes(lines).withColumn("event_time", millis_to_event_time(c("ts_ms"))) \
         .withWatermark("event_time", watermark)
     width = 2 * tolerance_ms
@@ -76,9 +76,14 @@ def live_signals(lines: DataFrame, fee: float = DEFAULTS.fee, tolerance_ms: int
         c("symbol").alias("k_symbol"), floor_div(c("ts_ms"), width).alias("k_bin"),
         *[c(x).alias(f"k_{names[x]}") for x in side_cols])
     tol = F.expr(f"INTERVAL {int(tolerance_ms)} MILLISECONDS")
-    pairs = a.join(b, (c("symbol") == c("k_symbol")) & (c("a_bin") == c("k_bin"))
-                   & (c("b_time") >= c("k_time") - tol) & (c("b_time") <= c("k_time") + tol))
-    return quotes.score_signals(pairs, fee)
+    return a.join(b, (c("symbol") == c("k_symbol")) & (c("a_bin") == c("k_bin"))
+                  & (c("b_time") >= c("k_time") - tol) & (c("b_time") <= c("k_time") + tol))
+
+
+def live_signals(lines: DataFrame, fee: float = DEFAULTS.fee, tolerance_ms: int = DEFAULTS.tolerance_ms,
+                 watermark: str = DEFAULTS.watermark) -> DataFrame:
+    """Streaming fee-aware signals from a stream of archive rows."""
+    return quotes.score_signals(live_pairs(lines, tolerance_ms, watermark), fee)
 
 
 def signal_log_path(root: str) -> str:
@@ -118,6 +123,18 @@ def start_live_job(lines: DataFrame, root: str, checkpoint: str, fee: float = DE
     return writer.start()
 
 
-def read_signal_log(spark: SparkSession, root: str) -> DataFrame:
+def read_signal_log(spark: SparkSession, root: str, with_batch: bool = False) -> DataFrame:
     """Every signal the job emitted, across all runs."""
-    return spark.read.parquet(signal_log_path(root)).select(*quotes.SIGNAL_COLUMNS)
+    cols = quotes.SIGNAL_COLUMNS + (["batch_id"] if with_batch else [])
+    return spark.read.parquet(signal_log_path(root)).select(*cols)
+
+
+def land_in_arrival_order(archive: DataFrame, folder: str) -> list[str]:
+    """Write an archive as JSON-line text, one archive day after the other in
+    ascending ``dt`` order, so a file stream with one file per trigger replays
+    the days in the order they arrived. Returns the days written."""
+    days = [r[0] for r in archive.select("dt").distinct().orderBy("dt").collect()]
+    for day in days:
+        archive.where(c("dt") == F.lit(day)).select("line").coalesce(1).write.mode("append") \
+            .option("lineSep", "\n").text(f"{folder.rstrip('/')}/dt={day}")
+    return days
