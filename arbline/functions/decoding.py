@@ -30,26 +30,29 @@ LEVEL_SCHEMA = T.ArrayType(T.StructType([
     T.StructField("price", T.DoubleType()),
     T.StructField("qty", T.DoubleType()),
 ]))
-_LEVEL_TEXT = T.StructType([T.StructField("price", T.StringType()),
-                            T.StructField("qty", T.StringType())])
+# Book sides are parsed straight into levels of raw texts. The parser makes a
+# side NULL when any element is not an object (or null), which is the rule.
+_LEVELS_TEXT = T.ArrayType(T.StructType([T.StructField("price", T.StringType()),
+                                         T.StructField("qty", T.StringType())]))
 
 
 def object_fields(line: Column, text_fields: Iterable[str],
-                  array_fields: Iterable[str] = ()) -> Column:
+                  array_fields: Iterable[str] = (), level_fields: Iterable[str] = ()) -> Column:
     """Parse ``line`` as one JSON object; a struct of raw leaf texts, or NULL.
 
     ``text_fields`` come back as the JSON text of their value (strings
     unquoted, numbers as written by the parser). ``array_fields`` come back as
     arrays of each element's raw JSON text, or NULL when the value is not an
-    array. The line is wrapped in brackets so a second value or stray text
-    after the object makes the parse fail instead of being ignored.
+    array. ``level_fields`` come back as arrays of ``(price, qty)`` raw texts.
+    The line is wrapped in brackets so a second value or stray text after the
+    object makes the parse fail instead of being ignored.
     """
-    wrapped = _wrapped_parse(line, text_fields, array_fields)
+    wrapped = _wrapped_parse(line, text_fields, array_fields, level_fields)
     return F.when(_is_single_object(wrapped, line), F.get(wrapped, 0))
 
 
-def parse_objects(df: DataFrame, text_fields: Iterable[str],
-                  array_fields: Iterable[str] = (), keep: Iterable[str] = ("dt",)) -> DataFrame:
+def parse_objects(df: DataFrame, text_fields: Iterable[str], level_fields: Iterable[str] = (),
+                  keep: Iterable[str] = ("dt",)) -> DataFrame:
     """Rows of ``df`` whose ``line`` is one JSON object, as column ``j`` (the
     struct of raw leaf texts) plus the ``keep`` columns.
 
@@ -60,7 +63,7 @@ def parse_objects(df: DataFrame, text_fields: Iterable[str],
     keep = list(keep)
     line = F.col("line")
     parsed = df.select(F.inline(F.array(F.struct(
-        _wrapped_parse(line, text_fields, array_fields).alias("_w"),
+        _wrapped_parse(line, text_fields, (), level_fields).alias("_w"),
         line.rlike(CLOSES_WITH_BRACE).alias("_closed"),
         *[F.col(k) for k in keep]))))
     w = F.col("_w")
@@ -68,9 +71,11 @@ def parse_objects(df: DataFrame, text_fields: Iterable[str],
         .select(F.get(w, 0).alias("j"), *keep)
 
 
-def _wrapped_parse(line: Column, text_fields: Iterable[str], array_fields: Iterable[str]) -> Column:
+def _wrapped_parse(line: Column, text_fields: Iterable[str], array_fields: Iterable[str],
+                   level_fields: Iterable[str] = ()) -> Column:
     fields = [T.StructField(name, T.StringType()) for name in text_fields]
     fields += [T.StructField(name, T.ArrayType(T.StringType())) for name in array_fields]
+    fields += [T.StructField(name, _LEVELS_TEXT) for name in level_fields]
     schema = T.ArrayType(T.StructType(fields))
     return F.from_json(F.concat(F.lit("["), line, F.lit("]")), schema, STRICT_JSON)
 
@@ -90,24 +95,18 @@ def strict_long(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast(T.LongType()))
 
 
-def book_side(elements: Column) -> Column:
-    """Typed price levels from a side's raw element texts, in stored order.
-
-    A JSON null element stays a NULL level. If any element is neither an
-    object nor null (for example a ``["price", "qty"]`` pair), the whole side
-    is NULL. A NULL side stays NULL and an empty one stays empty.
-    """
-    all_objects = F.forall(elements, lambda e: e.isNull() | e.startswith("{"))
-    levels = F.transform(elements, _typed_level)
-    return F.when(all_objects, levels)
+def book_side(levels: Column) -> Column:
+    """Typed price levels from a side parsed as raw ``(price, qty)`` texts,
+    in stored order. A NULL level stays NULL; a NULL side stays NULL and an
+    empty one stays empty."""
+    return F.transform(levels, lambda lv: F.when(lv.isNotNull(), F.struct(
+        strict_double(lv["price"]).alias("price"), strict_double(lv["qty"]).alias("qty"))))
 
 
-def _typed_level(element: Column) -> Column:
-    raw = F.from_json(element, _LEVEL_TEXT, STRICT_JSON)
-    return F.when(element.isNotNull(), F.struct(
-        strict_double(raw["price"]).alias("price"),
-        strict_double(raw["qty"]).alias("qty"),
-    ))
+def side_has_non_object(elements: Column) -> Column:
+    """For a side parsed as raw element texts: some element is neither a JSON
+    object nor null (such a side decodes to NULL)."""
+    return F.exists(elements, lambda e: e.isNotNull() & ~e.startswith("{"))
 
 
 def floor_div(value: Column, divisor: int) -> Column:

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arbline.config import KIND_BOOK, KIND_QUOTE, KIND_TRADE
+from arbline.sources.archive import spread_for_parsing
 from arbline.functions.decoding import (book_side, floor_div, object_fields, parse_objects,
-                                        strict_double, strict_long)
+                                        side_has_non_object, strict_double, strict_long)
 
 _ENVELOPE = ("exchange", "symbol", "ts_ingest_ms", "ingest_id")
 QUOTE_TEXT_FIELDS = _ENVELOPE + ("bid_price", "bid_qty", "ask_price", "ask_qty")
@@ -29,8 +30,8 @@ TRADE_COLUMNS = ["exchange", "symbol", "ts_ms", "time_sec", "trade_id", "price",
                  "side", "ingest_id", "dt"]
 
 
-def _parsed(archive: DataFrame, text_fields, array_fields=()) -> DataFrame:
-    return parse_objects(archive, text_fields, array_fields)
+def _parsed(archive: DataFrame, text_fields, level_fields=()) -> DataFrame:
+    return parse_objects(spread_for_parsing(archive), text_fields, level_fields)
 
 
 def _envelope(j: Column) -> list[Column]:
@@ -95,7 +96,7 @@ def dead_letters(kind: str, archive: DataFrame) -> DataFrame:
             .when(strict_double(j["bid_price"]).isNull(), "missing_bid")
     elif kind == KIND_BOOK:
         j = object_fields(line, ("exchange",), BOOK_ARRAY_FIELDS)
-        bad_side = [(j[s].isNotNull() & book_side(j[s]).isNull()) for s in BOOK_ARRAY_FIELDS]
+        bad_side = [(j[s].isNotNull() & side_has_non_object(j[s])) for s in BOOK_ARRAY_FIELDS]
         reason = F.when(j.isNull(), "unparsable") \
             .when(j["exchange"].isNull(), "missing_exchange") \
             .when(bad_side[0] | bad_side[1], "bad_levels")

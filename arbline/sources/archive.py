@@ -30,6 +30,17 @@ def read_archive(spark: SparkSession, path: str, layout: str = "table") -> DataF
     raise ValueError(f"unknown archive layout {layout!r}")
 
 
+def spread_for_parsing(lines: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores before CPU-heavy decoding, but only
+    when it arrives in fewer partitions than there are cores (a small or
+    unsplittable file). Large inputs already have a split per block and pass
+    through untouched, so this never shuffles a big archive."""
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines
+
+
 def scan_day(archive: DataFrame, day: str) -> DataFrame:
     """Rows of one archive day. ``day`` is compared as a value, never pasted
     into SQL text, so quotes or semicolons in it simply match nothing."""
