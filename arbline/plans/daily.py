@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from arbline.config import (DEFAULTS, HISTORY_BBO, HISTORY_CONFIRMED, HISTORY_DEPTH, VIEW_BBO,
                             VIEW_CONFIRMED, VIEW_DEPTH)
 from arbline.operators import align, books, decode, dedup, quotes, trades, views
+from arbline.session import materialize
 from arbline.sources import history, serving
 from arbline.sources.archive import scan_day, scan_days
 
@@ -56,7 +57,7 @@ def _empty_history(spark: SparkSession, like: DataFrame, columns: list[str]) ->
 
 def _finish(spark: SparkSession, root: str, table: str, view: str, day: str,
             scored: DataFrame, columns: list[str], view_rows) -> RunResult:
-    scored = scored.checkpoint(eager=True)
+    scored = materialize(scored)
     if scored.isEmpty():
         return RunResult(table, day, _empty_history(spark, scored, columns), False)
     history.write_history(_stamp(scored, columns), root, table, day)
@@ -101,9 +102,11 @@ def run_depth_day(spark: SparkSession, book_archive: DataFrame, day: str, root:
 
 def confirmations_of(book_lines: DataFrame, trade_lines: DataFrame,
                      horizon_s: int = DEFAULTS.horizon_s) -> DataFrame:
-    """Confirmed (opportunity, buy bar, sell bar) rows from archive rows."""
-    bars = trades.trade_bars(decode.decode_trades(trade_lines))
-    return trades.confirmed_pairs(depth_of(book_lines), bars, horizon_s)
+    """Confirmed (opportunity, buy bar, sell bar) rows from archive rows.
+
+    Opportunities and bars each feed two joins, so each is computed once."""
+    bars = materialize(trades.trade_bars(decode.decode_trades(trade_lines)))
+    return trades.confirmed_pairs(materialize(depth_of(book_lines)), bars, horizon_s)
 
 
 def run_confirmation_day(spark: SparkSession, book_archive: DataFrame, trade_archive: DataFrame,

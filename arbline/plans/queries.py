@@ -18,7 +18,7 @@ from arbline.config import (DEFAULTS, HISTORY_BBO, HISTORY_DEPTH, KIND_BOOK, KIN
 from arbline.operators import (align, books, decode, dedup, normalise, quality, quotes, summaries, trades,
                                views)
 from arbline.plans import daily
-from arbline.session import new_workspace
+from arbline.session import materialize, new_workspace
 from arbline.sources import archive as arch
 from arbline.sources import history, serving, tables
 from arbline.streaming import archive_stream, live_bbo, trades_stream
@@ -152,9 +152,15 @@ def trade_bars(spark: SparkSession, folder: str) -> DataFrame:
     return _bars(spark, folder).select(*trades.BAR_COLUMNS)
 
 
+def _opportunities_and_bars(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Depth opportunities and trade bars, each computed once: both feed
+    several joins of the confirmation queries."""
+    return materialize(depth_arbitrage(spark, folder)), materialize(_bars(spark, folder))
+
+
 def buy_leg_matches(spark: SparkSession, folder: str) -> DataFrame:
-    opps = depth_arbitrage(spark, folder)
-    matches = trades.leg_matches(opps, _bars(spark, folder), "buy", "buy_exchange", "buy")
+    opps, bars = _opportunities_and_bars(spark, folder)
+    matches = trades.leg_matches(opps, bars, "buy", "buy_exchange", "buy")
     return opps.select("rowkey", "symbol", "time_sec", "buy_exchange") \
         .join(matches, ["symbol", "time_sec"], "left") \
         .select("rowkey", "symbol", "time_sec", "buy_exchange", F.col("buy_bar_sec").alias("bar_sec"),
@@ -162,28 +168,24 @@ def buy_leg_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def confirmed_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return trades.confirmed_pairs(depth_arbitrage(spark, folder), _bars(spark, folder))
-
-
-def _legs(spark: SparkSession, folder: str, same_day_only: bool = False) -> DataFrame:
-    return trades.leg_totals(depth_arbitrage(spark, folder), _bars(spark, folder),
-                             same_day_only=same_day_only)
+    return trades.confirmed_pairs(*_opportunities_and_bars(spark, folder))
 
 
 def confirmed_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return trades.summarise_confirmed(_legs(spark, folder))
+    return trades.summarise_confirmed(trades.leg_totals(*_opportunities_and_bars(spark, folder)))
 
 
 def cross_midnight_confirmations(spark: SparkSession, folder: str) -> DataFrame:
-    everything = trades.confirmed(_legs(spark, folder)).select("symbol", "time_sec")
-    same_day = trades.confirmed(_legs(spark, folder, same_day_only=True)).select("symbol", "time_sec")
+    opps, bars = _opportunities_and_bars(spark, folder)
+    everything = trades.confirmed(trades.leg_totals(opps, bars)).select("symbol", "time_sec")
+    same_day = trades.confirmed(trades.leg_totals(opps, bars, same_day_only=True)).select("symbol", "time_sec")
     only_next = everything.join(same_day, ["symbol", "time_sec"], "left_anti")
-    return depth_arbitrage(spark, folder).join(only_next, ["symbol", "time_sec"], "left_semi") \
+    return opps.join(only_next, ["symbol", "time_sec"], "left_semi") \
         .select("rowkey", "symbol", "time_sec", "direction", "profit_depth_500_usdt")
 
 
 def confirmation_rate_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.confirmation_rate(_legs(spark, folder))
+    return summaries.confirmation_rate(trades.leg_totals(*_opportunities_and_bars(spark, folder)))
 
 
 # ---------------------------------------------------------------- rollups
@@ -226,8 +228,8 @@ def serving_depth_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def serving_confirmed_view(spark: SparkSession, folder: str) -> DataFrame:
-    return _written_view(spark, views.confirmed_view(confirmed_pairs(spark, folder)), VIEW_CONFIRMED,
-                         "confirmed-view")
+    rows = trades.confirmed_pairs(*_opportunities_and_bars(spark, folder))
+    return _written_view(spark, views.confirmed_view(rows), VIEW_CONFIRMED, "confirmed-view")
 
 
 def live_signal_view(spark: SparkSession, folder: str) -> DataFrame:

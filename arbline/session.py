@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_CONF = {
     # Every time-of-day text and day boundary in the library is UTC.
@@ -66,3 +66,15 @@ def shared_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared root for one run's written tables."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it back.
+
+    Used where a derived table feeds several branches of one plan (for example
+    opportunities joined to both trade legs): without it each branch would
+    recompute it from the raw archive, and a lost executor would send the job
+    back there too.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
