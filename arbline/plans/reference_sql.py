@@ -437,6 +437,135 @@ WHERE NOT EXISTS (SELECT 1 FROM same x WHERE x.symbol = o.symbol AND x.time_sec
 """
 
 
+
+def _rejects(kind: str, table: str, reason: str) -> str:
+    return f"""
+SELECT '{kind}' AS kind, dt, line, {reason} AS reason FROM (
+  SELECT line, dt, (CASE WHEN json_valid(line) THEN json_type(line) END) = 'OBJECT' AS is_obj FROM {table})
+WHERE {reason} IS NOT NULL"""
+
+
+def _bad_side(field: str) -> str:
+    return (f"(json_type(line, '$.{field}') = 'ARRAY' AND len(list_filter(json_extract(line, '$.{field}[*]'), "
+            f"lambda e: json_type(e) NOT IN ('OBJECT', 'NULL'))) > 0)")
+
+
+_BBO_REASON = (f"CASE WHEN NOT coalesce(is_obj, false) THEN 'unparsable' "
+               f"WHEN ({_num('bid_price')}) IS NULL THEN 'missing_bid' END")
+_DEPTH_REASON = (f"CASE WHEN NOT coalesce(is_obj, false) THEN 'unparsable' "
+                 f"WHEN json_type(line, '$.exchange') IS NULL OR json_type(line, '$.exchange') = 'NULL' "
+                 f"THEN 'missing_exchange' "
+                 f"WHEN {_bad_side('asks')} OR {_bad_side('bids')} THEN 'bad_levels' END")
+_TRADE_REASON = "CASE WHEN NOT coalesce(is_obj, false) THEN 'unparsable' END"
+
+# Rejected archive rows with the first reason that applies.
+DEAD_LETTERS = (_rejects("bbo", "quote_lines", _BBO_REASON) + "\nUNION ALL"
+                + _rejects("depth", "book_lines", _DEPTH_REASON) + "\nUNION ALL"
+                + _rejects("trade", "trade_lines", _TRADE_REASON))
+
+# Per archive and day: lines, distinct lines, unparsable and rejected lines.
+RAW_QUALITY_REPORT = f"""
+WITH raw AS (
+  SELECT 'bbo' AS kind, line, dt FROM quote_lines
+  UNION ALL SELECT 'depth', line, dt FROM book_lines
+  UNION ALL SELECT 'trade', line, dt FROM trade_lines),
+rej AS (SELECT kind, dt, count(*) AS rejected FROM ({DEAD_LETTERS}) GROUP BY ALL),
+agg AS (
+  SELECT kind, dt, count(*) AS lines, count(DISTINCT line) AS distinct_lines,
+         count(*) FILTER (WHERE NOT coalesce((CASE WHEN json_valid(line) THEN json_type(line) END) = 'OBJECT', false))
+           AS unparsable
+  FROM raw GROUP BY ALL)
+SELECT a.kind, a.dt, a.lines, a.distinct_lines, a.unparsable, coalesce(r.rejected, 0) AS rejected
+FROM agg a LEFT JOIN rej r ON a.kind = r.kind AND a.dt = r.dt
+"""
+
+
+def for_days(query: str, days: dict[str, list[str]]) -> str:
+    """``query`` with the named archive tables restricted to the given days."""
+    ctes = ", ".join(f"{t} AS (SELECT * FROM main.{t} WHERE dt IN ({', '.join(repr(d) for d in ds)}))"
+                     for t, ds in days.items())
+    return f"WITH {ctes} SELECT * FROM ({query})"
+
+
+def _stamped(query: str, columns: str) -> str:
+    return f"SELECT {columns}, CAST(readable_time AS DATE) AS dt FROM ({query})"
+
+
+BBO_HISTORY_COLUMNS = "symbol, direction, buy_price, sell_price, trade_qty, profit_usdt, roi_pct, readable_time"
+DEPTH_HISTORY_COLUMNS = ("rowkey, readable_time, symbol, direction, cost_used_usdt, base_qty, vwap_buy, vwap_sell, "
+                         "levels_buy, levels_sell, roi_depth_500_pct, profit_depth_500_usdt")
+CONFIRMED_HISTORY_COLUMNS = ("rowkey, readable_time, symbol, direction, buy_exchange, sell_exchange, cost_used_usdt, "
+                             "base_qty, depth_vwap_buy, depth_vwap_sell, levels_buy, levels_sell, roi_depth_500_pct, "
+                             "profit_depth_500_usdt, buy_trade_count, buy_trade_qty, buy_trade_vwap, "
+                             "sell_trade_count, sell_trade_qty, sell_trade_vwap, both_sides_traded")
+
+# Daily jobs for 2026-03-15 (and 2026-03-14 with next-day trades), without
+# the run-time column processed_at.
+BATCH_BBO_DAY = for_days(_stamped(BBO_ARBITRAGE, BBO_HISTORY_COLUMNS), {"quote_lines": ["2026-03-15"]})
+DEPTH_ARBITRAGE_DAY = for_days(_stamped(DEPTH_ARBITRAGE, DEPTH_HISTORY_COLUMNS), {"book_lines": ["2026-03-15"]})
+TRADE_CONFIRMATION_DAY = for_days(_stamped(CONFIRMED_PAIRS, CONFIRMED_HISTORY_COLUMNS),
+                                  {"book_lines": ["2026-03-15"], "trade_lines": ["2026-03-15"]})
+TRADE_CONFIRMATION_DAY_NEXT = for_days(_stamped(CONFIRMED_PAIRS, CONFIRMED_HISTORY_COLUMNS),
+                                       {"book_lines": ["2026-03-14"], "trade_lines": ["2026-03-14", "2026-03-15"]})
+
+
+def _first_per_key(query: str, order: str, columns: str) -> str:
+    return (f"SELECT {columns} FROM (SELECT *, row_number() OVER (PARTITION BY rowkey ORDER BY {order}) AS rn "
+            f"FROM ({query}) WHERE rowkey IS NOT NULL AND rowkey <> '') WHERE rn = 1")
+
+
+# Serving views: typed columns only (the text of each cell is open).
+SERVING_BBO_VIEW = _first_per_key(
+    BBO_ARBITRAGE,
+    "profit_usdt DESC NULLS LAST, roi_pct DESC NULLS LAST, buy_price NULLS LAST, sell_price NULLS LAST, "
+    "trade_qty NULLS LAST, b_ts_ms NULLS LAST, k_ts_ms NULLS LAST",
+    "rowkey, readable_time, symbol, direction, buy_price, sell_price, trade_qty, profit_usdt, roi_pct")
+SERVING_DEPTH_VIEW = _first_per_key(
+    DEPTH_ARBITRAGE, "profit_depth_500_usdt DESC NULLS LAST",
+    "rowkey, readable_time, symbol, direction, cost_used_usdt, base_qty, vwap_buy, vwap_sell, levels_buy, "
+    "levels_sell, roi_depth_500_pct, profit_depth_500_usdt")
+SERVING_CONFIRMED_VIEW = _first_per_key(
+    CONFIRMED_PAIRS,
+    "profit_depth_500_usdt DESC NULLS LAST, buy_trade_count DESC NULLS LAST, sell_trade_count DESC NULLS LAST, "
+    "buy_bar_sec NULLS LAST, sell_bar_sec NULLS LAST",
+    "rowkey, readable_time, symbol, direction, both_sides_traded, profit_depth_500_usdt, buy_trade_count, "
+    "sell_trade_count")
+
+
+def _round_text(x: str, digits: int) -> str:
+    return f"CAST(round_even(TRY_CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 18)), {digits}) AS DOUBLE)"
+
+
+LIVE_SIGNAL_VIEW = _first_per_key(
+    BBO_SIGNALS, "profit_usdt DESC NULLS LAST, roi_pct DESC NULLS LAST, k_ts_ms NULLS LAST",
+    f"rowkey, readable_time, symbol, direction, exec_volume, {_round_text('roi_pct', 4)} AS roi_4dp, "
+    f"{_round_text('profit_usdt', 2)} AS profit_2dp")
+
+# The serving readers: last five live signals and first five confirmed ones.
+LATEST_SIGNALS = f"""
+SELECT rowkey, coalesce(readable_time, 'N/A') AS time, coalesce(symbol, 'Unknown') AS symbol,
+       coalesce(direction, '--') AS direction, coalesce(profit_2dp, 0.0) AS profit
+FROM ({LIVE_SIGNAL_VIEW}) ORDER BY rowkey DESC LIMIT 5
+"""
+FIRST_CONFIRMED = f"""
+SELECT rowkey, symbol, buy_trade_count AS buy_count, sell_trade_count AS sell_count,
+       profit_depth_500_usdt AS profit
+FROM ({SERVING_CONFIRMED_VIEW}) ORDER BY rowkey LIMIT 5
+"""
+
+# Queries whose reference leaves out columns the SQL cannot state: the run
+# time (processed_at) and the text of serving cells.
+PARTIAL = {
+    "batch_bbo_day": (BATCH_BBO_DAY, ["processed_at"]),
+    "depth_arbitrage_day": (DEPTH_ARBITRAGE_DAY, ["processed_at"]),
+    "trade_confirmation_day": (TRADE_CONFIRMATION_DAY, ["processed_at"]),
+    "trade_confirmation_day_next": (TRADE_CONFIRMATION_DAY_NEXT, ["processed_at"]),
+    "serving_bbo_view": (SERVING_BBO_VIEW, ["cells"]),
+    "serving_depth_view": (SERVING_DEPTH_VIEW, ["cells"]),
+    "serving_confirmed_view": (SERVING_CONFIRMED_VIEW, ["cells"]),
+    "live_signal_view": (LIVE_SIGNAL_VIEW, ["cells"]),
+}
+
 BY_QUERY = {
     "decode_quotes": DECODE_QUOTES,
     "decode_trades": DECODE_TRADES,
@@ -468,4 +597,8 @@ BY_QUERY = {
     "confirmed_summary": CONFIRMED_SUMMARY,
     "confirmation_rate_daily": CONFIRMATION_RATE_DAILY,
     "cross_midnight_confirmations": CROSS_MIDNIGHT_CONFIRMATIONS,
+    "dead_letters": DEAD_LETTERS,
+    "raw_quality_report": RAW_QUALITY_REPORT,
+    "latest_signals": LATEST_SIGNALS,
+    "first_confirmed": FIRST_CONFIRMED,
 }

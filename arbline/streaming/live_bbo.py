@@ -1,7 +1,8 @@
 """Live best-quote signals: pair the venues' quotes as they arrive on a stream.
 
 Plan: decode each message (same decoder as the batch jobs), derive the event
-time from the ingestion clock with milliseconds, declare the watermark once
+time from the ingestion clock with milliseconds (shifted by a constant, see
+``EVENT_TIME_SHIFT_MS``), declare the watermark once
 *before* splitting by venue (so either venue's progress advances it), pair
 quotes of the same symbol within the tolerance, and score them with fees.
 
@@ -32,6 +33,14 @@ from arbline.sources.archive import ARCHIVE_SCHEMA
 
 c = F.col
 
+# Spark starts every streaming query with its watermark at the epoch and treats
+# rows at or before the watermark as late, even in the first micro-batch. The
+# archive holds ingestion times of 0 (a damaged clock) that still pair with each
+# other, so the event-time column carries the ingestion clock shifted by a
+# fixed century. Lateness and the join range only compare event times with
+# each other, so the shift changes neither; outputs keep the real ``ts_ms``.
+EVENT_TIME_SHIFT_MS = 100 * 365 * 86_400_000
+
 
 def kafka_lines(spark: SparkSession, servers: str, topic: str,
                 starting_offsets: str = "earliest") -> DataFrame:
@@ -61,7 +70,8 @@ def live_pairs(lines: DataFrame, tolerance_ms: int = DEFAULTS.tolerance_ms,
                watermark: str = DEFAULTS.watermark, venue_a: str = DEFAULTS.venue_a,
                venue_b: str = DEFAULTS.venue_b) -> DataFrame:
     """Streaming venue A x venue B quote pairs within the tolerance."""
-    q = decode.decode_quotes(lines).withColumn("event_time", millis_to_event_time(c("ts_ms"))) \
+    q = decode.decode_quotes(lines) \
+        .withColumn("event_time", millis_to_event_time(c("ts_ms") + EVENT_TIME_SHIFT_MS)) \
         .withWatermark("event_time", watermark)
     width = 2 * tolerance_ms
     side_cols = ["ts_ms", "bid_price", "bid_qty", "ask_price", "ask_qty", "event_time"]

@@ -7,7 +7,7 @@ import pytest
 
 import support
 from arbline.plans import queries
-from arbline.plans.reference_sql import BY_QUERY
+from arbline.plans.reference_sql import BY_QUERY, PARTIAL
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -20,3 +20,11 @@ def test_query_matches_reference_sql(spark, folder, name):
     expected = support.duck(folder).execute(BY_QUERY[name]).df()
     actual = getattr(queries, name)(spark, folder).toPandas()
     support.assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name", sorted(PARTIAL))
+def test_query_matches_reference_sql_on_stated_columns(spark, folder, name):
+    sql, unstated = PARTIAL[name]
+    expected = support.duck(folder).execute(sql).df()
+    actual = getattr(queries, name)(spark, folder).drop(*unstated).toPandas()
+    support.assert_same_rows(actual, expected)

@@ -65,3 +65,15 @@ def test_binned_interval_join_equals_brute_force(spark, rows):
     both = a.merge(b, on="s")
     both = both[(both.t_x - both.t_y).abs() <= 2000]
     assert got == sorted(zip(both.index_x.astype(str), both.index_y.astype(str)))
+
+
+def test_live_job_emits_exactly_the_batch_signals(spark):
+    # sf0.1 holds quotes stamped with ingestion time 0 on both venues: they
+    # pair in the batch join and must not be taken for late rows.
+    from arbline.plans import queries
+    import support
+    folder = support.data_dir("sf0.1")
+    live = queries.live_bbo_signals(spark, folder)
+    batch = queries.bbo_signals(spark, folder)
+    assert live.exceptAll(batch).count() == 0
+    assert batch.exceptAll(live).count() == 0
