@@ -15,12 +15,17 @@ c = F.col
 def quality_report(kind: str, archive: DataFrame) -> DataFrame:
     """``kind, dt, lines, distinct_lines, unparsable, rejected``.
 
-    Distinct lines are counted exactly per day (a grouped distinct on the line
-    hash and text, so no day's lines are gathered in one place)."""
+    Distinct lines are counted per day on a fingerprint of each line (two
+    independent hashes and the length, about 116 bits) instead of the text, so
+    the shuffle carries a few bytes per line rather than the whole archive;
+    two different lines of one day sharing all three is vanishingly unlikely
+    even at 10^12 lines a day."""
     tagged = archive.select("dt", "line", object_fields(c("line"), ("exchange",)).isNull().alias("_bad"))
     counts = tagged.groupBy("dt").agg(F.count(F.lit(1)).alias("lines"),
                                       F.sum(c("_bad").cast("long")).alias("unparsable"))
-    distinct = archive.select("dt", "line").distinct().groupBy("dt") \
+    fingerprint = [F.xxhash64("line").alias("_h1"), F.hash("line").alias("_h2"),
+                   F.length("line").alias("_len")]
+    distinct = archive.select("dt", *fingerprint).distinct().groupBy("dt") \
         .agg(F.count(F.lit(1)).alias("distinct_lines"))
     rejected = dead_letters(kind, archive).groupBy("dt").agg(F.count(F.lit(1)).alias("rejected"))
     return counts.join(distinct, "dt").join(rejected, "dt", "left") \

@@ -553,6 +553,52 @@ SELECT rowkey, symbol, buy_trade_count AS buy_count, sell_trade_count AS sell_co
 FROM ({SERVING_CONFIRMED_VIEW}) ORDER BY rowkey LIMIT 5
 """
 
+# Quote lines regrouped by the UTC day of their ingestion time.
+QUOTE_ARCHIVE_STREAM = f"""
+WITH o AS ({_objects('quote_lines')})
+SELECT line, strftime(make_timestamp(({_floor_div(_TS, 1000)}) * 1000000), '%Y-%m-%d') AS dt
+FROM o WHERE ({_TS}) IS NOT NULL
+"""
+
+
+def per_run(query: str, table: str, days: list[str], columns: str) -> str:
+    """``query`` run once per archive day of ``table``, each row tagged with
+    ``run_day``: the union of the daily runs."""
+    return "\nUNION ALL\n".join(
+        f"SELECT {columns}, '{d}' AS run_day FROM ({for_days(query, {table: [d]})})" for d in days)
+
+
+def multi_day_backfill(days: list[str]) -> str:
+    """Best-quote history after one daily run per archive day."""
+    return per_run(_stamped(BBO_ARBITRAGE, BBO_HISTORY_COLUMNS), "quote_lines", days, "*")
+
+
+def history_after_reruns(days: list[str]) -> str:
+    """Depth history after one run per archive day and any reruns: each day's
+    rows once."""
+    return per_run(_stamped(DEPTH_ARBITRAGE, DEPTH_HISTORY_COLUMNS), "book_lines", days, "*")
+
+
+def serving_upsert(days: list[str]) -> str:
+    """The best-quote view after one daily run per day in order: per key, the
+    row of the latest run that wrote it."""
+    runs = per_run(SERVING_BBO_VIEW, "quote_lines", days, "*")
+    return (f"SELECT rowkey, run_day AS written_dt, readable_time, symbol, direction, buy_price, sell_price, "
+            f"trade_qty, profit_usdt, roi_pct FROM (SELECT *, row_number() OVER (PARTITION BY rowkey "
+            f"ORDER BY run_day DESC) AS rn FROM ({runs})) WHERE rn = 1")
+
+
+def daily_batch_run(day: str) -> str:
+    """Rows written per history table and output day by one day's three jobs."""
+    parts = [("arbitrage_bbo_batch", for_days(_stamped(BBO_ARBITRAGE, BBO_HISTORY_COLUMNS), {"quote_lines": [day]})),
+             ("arbitrage_depth_batch", for_days(_stamped(DEPTH_ARBITRAGE, DEPTH_HISTORY_COLUMNS),
+                                                {"book_lines": [day]})),
+             ("arbitrage_trades_confirmed_batch", for_days(_stamped(CONFIRMED_PAIRS, CONFIRMED_HISTORY_COLUMNS),
+                                                           {"book_lines": [day], "trade_lines": [day]}))]
+    return "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, dt, count(*) AS rows FROM ({q}) GROUP BY dt"
+                                for t, q in parts)
+
+
 # Queries whose reference leaves out columns the SQL cannot state: the run
 # time (processed_at) and the text of serving cells.
 PARTIAL = {
@@ -601,4 +647,5 @@ BY_QUERY = {
     "raw_quality_report": RAW_QUALITY_REPORT,
     "latest_signals": LATEST_SIGNALS,
     "first_confirmed": FIRST_CONFIRMED,
+    "quote_archive_stream": QUOTE_ARCHIVE_STREAM,
 }
