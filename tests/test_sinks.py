@@ -43,3 +43,15 @@ def test_rerun_replaces_only_its_own_rows(spark):
     per_day = sum(queries.depth_arbitrage_day(spark, folder, day).count()
                   for day in history["run_day"].unique())
     assert len(history) == per_day
+
+
+def test_serving_row_cells(spark):
+    row = spark.createDataFrame(
+        [("ETH|12345", "2026-01-12 12:00:00", "ETH", "Binance->Kraken", 2000.0, 2010.0, 1.5, 12.5, 0.45)],
+        "rowkey string, readable_time string, symbol string, direction string, buy_price double, "
+        "sell_price double, trade_qty double, profit_usdt double, roi_pct double")
+    cells = row.select(views.cells(views.BBO_CELLS).alias("c")).collect()[0]["c"]
+    assert cells["info:sym"] == "ETH" and cells["info:dir"] == "Binance->Kraken"
+    assert cells["trade_info:buy"] == "2000.0" and cells["trade_info:sell"] == "2010.0"
+    assert cells["profit_metrics:profit"] == "12.5"
+    assert len(cells) == 8
