@@ -199,6 +199,26 @@ def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
                             "roi_depth_500_pct")
 
 
+def daily_bbo_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily counts, total and best profit, and mean return of gross
+    best-quote opportunities per symbol and direction."""
+    return summaries.rollup(bbo_arbitrage(spark, folder), "day", "profit_usdt", "roi_pct")
+
+
+def hourly_depth_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly counts, total and best profit, and mean return of depth
+    opportunities per symbol and direction."""
+    return summaries.rollup(depth_arbitrage(spark, folder), "hour", "profit_depth_500_usdt",
+                            "roi_depth_500_pct")
+
+
+def latest_signal_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest live signal of each symbol, from the live serving view."""
+    view = views.live_view(bbo_signals(spark, folder)).drop("cells") \
+        .withColumn("b_ts_ms", F.element_at(F.split("rowkey", r"\|"), -1).cast("long"))
+    return summaries.latest_per_symbol(view, "b_ts_ms").drop("b_ts_ms")
+
+
 def latest_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.latest_per_symbol(depth_arbitrage(spark, folder))
 

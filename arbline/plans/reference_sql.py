@@ -599,6 +599,29 @@ def daily_batch_run(day: str) -> str:
                                 for t, q in parts)
 
 
+# Day rollup of best-quote opportunities and hour rollup of depth ones.
+DAILY_BBO_SUMMARY = f"""
+WITH a AS ({BBO_ARBITRAGE})
+SELECT CAST(make_timestamp(time_sec * 1000000) AS DATE) AS day, symbol, direction,
+       count(*) AS opportunities, sum(profit_usdt) AS total_profit_usdt,
+       max(profit_usdt) AS max_profit_usdt, avg(roi_pct) AS mean_roi_pct
+FROM a GROUP BY ALL
+"""
+HOURLY_DEPTH_SUMMARY = f"""
+WITH a AS ({DEPTH_ARBITRAGE})
+SELECT make_timestamp((time_sec - time_sec % 3600) * 1000000) AS hour, symbol, direction,
+       count(*) AS opportunities, sum(profit_depth_500_usdt) AS total_profit_usdt,
+       max(profit_depth_500_usdt) AS max_profit_usdt, avg(roi_depth_500_pct) AS mean_roi_pct
+FROM a GROUP BY ALL
+"""
+# Newest live signal of each symbol.
+LATEST_SIGNAL_PER_SYMBOL = f"""
+SELECT * EXCLUDE (rn, ms) FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ms DESC) AS rn
+  FROM (SELECT *, CAST(split_part(rowkey, '|', -1) AS BIGINT) AS ms FROM ({LIVE_SIGNAL_VIEW})))
+WHERE rn = 1
+"""
+
 # Queries whose reference leaves out columns the SQL cannot state: the run
 # time (processed_at) and the text of serving cells.
 PARTIAL = {
@@ -648,4 +671,7 @@ BY_QUERY = {
     "latest_signals": LATEST_SIGNALS,
     "first_confirmed": FIRST_CONFIRMED,
     "quote_archive_stream": QUOTE_ARCHIVE_STREAM,
+    "daily_bbo_summary": DAILY_BBO_SUMMARY,
+    "hourly_depth_summary": HOURLY_DEPTH_SUMMARY,
+    "latest_signal_per_symbol": LATEST_SIGNAL_PER_SYMBOL,
 }
