@@ -102,15 +102,27 @@ def round_shortest(value: Column, digits: int) -> Column:
     return F.bround(as_decimal, digits).cast(T.DoubleType())
 
 
-def live_view(signals: DataFrame) -> DataFrame:
+# Columns the live view keeps beside its own so candidates written by
+# different micro-batches can be ranked again when the view is read.
+LIVE_RANK_COLUMNS = ["profit_usdt", "roi_pct", "k_ts_ms"]
+
+
+def live_rank() -> list[Column]:
+    """Best live candidate first: highest profit, then highest return, then
+    earliest Kraken quote."""
+    return desc_nulls_last("profit_usdt") + desc_nulls_last("roi_pct") + asc_nulls_last("k_ts_ms")
+
+
+def live_view(signals: DataFrame, keep_rank: bool = False) -> DataFrame:
     """Live signals by ``symbol|quote ms``: highest profit, then highest
     return, then earliest Kraken quote; return and profit rounded to 4 and 2
-    decimals."""
-    order = desc_nulls_last("profit_usdt") + desc_nulls_last("roi_pct") + asc_nulls_last("k_ts_ms")
-    kept = keep_one_per_key(signals.where(non_empty_key()), order)
+    decimals. ``keep_rank`` also keeps the ranking columns, for stores that
+    merge candidates from several writes."""
+    kept = keep_one_per_key(signals.where(non_empty_key()), live_rank())
     rounded = kept.withColumn("roi_4dp", round_shortest(c("roi_pct"), 4)) \
         .withColumn("profit_2dp", round_shortest(c("profit_usdt"), 2))
-    return rounded.select(*LIVE_VIEW_COLUMNS, cells(LIVE_CELLS).alias("cells"))
+    extra = LIVE_RANK_COLUMNS if keep_rank else []
+    return rounded.select(*LIVE_VIEW_COLUMNS, cells(LIVE_CELLS).alias("cells"), *extra)
 
 
 def non_empty_key() -> Column:

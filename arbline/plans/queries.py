@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbline.config import (DEFAULTS, HISTORY_BBO, HISTORY_DEPTH, KIND_BOOK, KIND_QUOTE, KIND_TRADE,
-                            VIEW_BBO, VIEW_CONFIRMED, VIEW_DEPTH, VIEW_LIVE)
+                            VIEW_BBO, VIEW_CONFIRMED, VIEW_DEPTH)
 from arbline.operators import (align, books, decode, dedup, normalise, quality, quotes, summaries, trades,
                                views)
 from arbline.plans import daily
@@ -253,7 +253,10 @@ def serving_confirmed_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def live_signal_view(spark: SparkSession, folder: str) -> DataFrame:
-    return _written_view(spark, views.live_view(bbo_signals(spark, folder)), VIEW_LIVE, "live-view")
+    """The live serving view as the live job leaves it: every micro-batch
+    upserts its signals, and the best candidate per key is kept."""
+    root = _run_live_job(spark, folder, DEFAULTS.fee)
+    return live_bbo.read_live_view(spark, root)
 
 
 def latest_signals(spark: SparkSession, folder: str, limit: int = DEFAULTS.serving_limit) -> DataFrame:
@@ -389,13 +392,17 @@ def _quote_stream(spark: SparkSession, folder: str) -> DataFrame:
     return live_bbo.folder_lines(spark, folder, layout="table", file_glob=f"{tables.QUOTE_LINES}.parquet")
 
 
-def _run_live(spark: SparkSession, folder: str, fee: float, runs: int = 1) -> DataFrame:
+def _run_live_job(spark: SparkSession, folder: str, fee: float, runs: int = 1) -> str:
     root = new_workspace(spark, "live-bbo")
     for _ in range(runs):
         q = live_bbo.start_live_job(_quote_stream(spark, folder), root, f"{root}/checkpoint", fee,
                                     available_now=True)
         q.awaitTermination()
-    return live_bbo.read_signal_log(spark, root)
+    return root
+
+
+def _run_live(spark: SparkSession, folder: str, fee: float, runs: int = 1) -> DataFrame:
+    return live_bbo.read_signal_log(spark, _run_live_job(spark, folder, fee, runs))
 
 
 def live_bbo_signals(spark: SparkSession, folder: str) -> DataFrame:

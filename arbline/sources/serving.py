@@ -9,7 +9,7 @@ reads few row groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -29,12 +29,23 @@ def upsert(rows: DataFrame, root: str, view: str, version: str) -> None:
         .partitionBy("version").parquet(view_path(root, view))
 
 
-def read_view(spark: SparkSession, root: str, view: str, with_version: bool = False) -> DataFrame:
-    """The view as of now: for each row key, the row of its latest version."""
+def read_view(spark: SparkSession, root: str, view: str, with_version: bool = False,
+              rank: list[Column] | None = None) -> DataFrame:
+    """The view as of now: for each row key, the row of its latest version.
+
+    With ``rank`` (ascending sort keys over stored columns), the kept row is
+    instead the first by ``rank`` across all versions, for views whose rule is
+    "best candidate" rather than "last write" (such as live signals, where one
+    key can get candidates in several micro-batches).
+    """
     raw = spark.read.parquet(view_path(root, view))
     cols = [c for c in raw.columns if c != "version"]
-    latest = raw.groupBy("rowkey").agg(
-        F.max_by(F.struct(*[F.col(c) for c in raw.columns]), F.col("version")).alias("_row"))
+    row = F.struct(*[F.col(c) for c in raw.columns])
+    if rank is None:
+        kept = F.max_by(row, F.col("version"))
+    else:
+        kept = F.min_by(row, F.struct(*rank))
+    latest = raw.groupBy("rowkey").agg(kept.alias("_row"))
     out = latest.select(*[F.col("_row")[c].alias(c) for c in cols],
                         F.col("_row")["version"].cast("string").alias("version"))
     return out if with_version else out.drop("version")

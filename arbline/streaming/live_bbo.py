@@ -14,7 +14,9 @@ state once the watermark passes and drop rows that arrive behind it.
 
 Each micro-batch is written idempotently: the signals go to a log partition
 named by the batch id and the serving view gets a version named by it, both
-overwritten if the batch is replayed after a failure. Progress lives in the
+overwritten if the batch is replayed after a failure. The view keeps each
+batch's ranking columns, and readers keep the best candidate per key across
+batches, so splitting the input into more batches never changes the view. Progress lives in the
 checkpoint, so a restart resumes where the last run stopped.
 """
 
@@ -114,7 +116,7 @@ def batch_writer(root: str):
             batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
                 .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id") \
                 .parquet(signal_log_path(root))
-            serving.upsert(views.live_view(batch), root, VIEW_LIVE, f"{batch_id:012d}")
+            serving.upsert(views.live_view(batch, keep_rank=True), root, VIEW_LIVE, f"{batch_id:012d}")
         finally:
             batch.unpersist()
     return write
@@ -133,6 +135,13 @@ def start_live_job(lines: DataFrame, root: str, checkpoint: str, fee: float = DE
     return writer.start()
 
 
+def read_live_view(spark: SparkSession, root: str) -> DataFrame:
+    """The live serving view: per row key, the best candidate any micro-batch
+    wrote (a key can get candidates in several batches)."""
+    view = serving.read_view(spark, root, VIEW_LIVE, rank=views.live_rank())
+    return view.select(*views.LIVE_VIEW_COLUMNS, "cells")
+
+
 def read_signal_log(spark: SparkSession, root: str, with_batch: bool = False) -> DataFrame:
     """Every signal the job emitted, across all runs."""
     cols = quotes.SIGNAL_COLUMNS + (["batch_id"] if with_batch else [])

@@ -77,3 +77,20 @@ def test_live_job_emits_exactly_the_batch_signals(spark):
     batch = queries.bbo_signals(spark, folder)
     assert live.exceptAll(batch).count() == 0
     assert batch.exceptAll(live).count() == 0
+
+
+def test_live_view_keeps_the_best_candidate_across_batches(spark):
+    from arbline.session import new_workspace
+    from arbline.sources import serving
+    from arbline.config import VIEW_LIVE
+    from arbline.operators import views
+    root = new_workspace(spark, "live-view-test")
+    schema = ("rowkey string, readable_time string, symbol string, b_ts_ms bigint, k_ts_ms bigint, "
+              "direction string, exec_volume double, profit_usdt double, roi_pct double")
+    first = spark.createDataFrame([("X|1", "t", "X", 1, 5, "Binance->Kraken", 1.0, 9.0, 1.0)], schema)
+    later = spark.createDataFrame([("X|1", "t", "X", 1, 6, "Binance->Kraken", 1.0, 3.0, 1.0),
+                                   ("X|2", "t", "X", 2, 7, "Kraken->Binance", 2.0, 4.0, 2.0)], schema)
+    serving.upsert(views.live_view(first, keep_rank=True), root, VIEW_LIVE, "000000000000")
+    serving.upsert(views.live_view(later, keep_rank=True), root, VIEW_LIVE, "000000000001")
+    got = {r["rowkey"]: r["profit_2dp"] for r in live_bbo.read_live_view(spark, root).collect()}
+    assert got == {"X|1": 9.0, "X|2": 4.0}
