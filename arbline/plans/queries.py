@@ -415,10 +415,23 @@ def live_bbo_replay(spark: SparkSession, folder: str) -> DataFrame:
     return _run_live(spark, folder, DEFAULTS.fee, runs=2)
 
 
+RESTART_ARRIVALS = 4
+
+
 def live_bbo_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """Stop and restart the live job on its checkpoint; the union of what
-    every run emitted has no loss and no repeat."""
-    return _run_live(spark, folder, DEFAULTS.fee, runs=3)
+    """Deliver the quote archive in several arrivals ordered by ingestion time
+    and stop the live job after each one, restarting it on the same
+    checkpoint. The union of what the runs emitted has no loss and no repeat:
+    it equals one uninterrupted run over the same lines."""
+    root = new_workspace(spark, "live-restart")
+    inbox = f"{root}/arrivals"
+    arrivals = materialize(live_bbo.time_ordered_arrivals(tables.quote_archive(spark, folder), RESTART_ARRIVALS))
+    for arrival in range(RESTART_ARRIVALS):
+        live_bbo.land_arrival(arrivals, inbox, arrival)
+        lines = live_bbo.folder_lines(spark, inbox, layout="text").select("line", F.lit("").alias("dt"))
+        q = live_bbo.start_live_job(lines, root, f"{root}/checkpoint", DEFAULTS.fee, available_now=True)
+        q.awaitTermination()
+    return live_bbo.read_signal_log(spark, root)
 
 
 def live_signals_late_data(spark: SparkSession, folder: str) -> DataFrame:

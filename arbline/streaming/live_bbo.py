@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from arbline.config import DEFAULTS, VIEW_LIVE
-from arbline.functions.decoding import floor_div
+from arbline.functions.decoding import floor_div, object_fields, strict_long
 from arbline.functions.timetext import millis_to_event_time
 from arbline.operators import decode, quotes, views
 from arbline.sources import serving
@@ -148,6 +148,27 @@ def read_signal_log(spark: SparkSession, root: str, with_batch: bool = False) ->
     return spark.read.parquet(signal_log_path(root)).select(*cols)
 
 
+def time_ordered_arrivals(archive: DataFrame, arrivals: int) -> DataFrame:
+    """Tag each archive row with an arrival number so that arrivals follow
+    ingestion time: every row of arrival ``i + 1`` is at or after every row of
+    arrival ``i``, so replaying arrivals in order never puts a row behind the
+    watermark. Boundaries are approximate quantiles of the ingestion time
+    (a bounded sketch, not a sort); rows without a usable time arrive first."""
+    ts = strict_long(object_fields(c("line"), ("ts_ingest_ms",))["ts_ingest_ms"])
+    tagged = archive.withColumn("_ts", ts)
+    cuts = sorted(set(tagged.approxQuantile("_ts", [i / arrivals for i in range(1, arrivals)], 0.001)))
+    arrival = F.lit(0)
+    for i, cut in enumerate(cuts):
+        arrival = F.when(c("_ts") >= F.lit(int(cut)), F.lit(i + 1)).otherwise(arrival)
+    return tagged.withColumn("arrival", F.when(c("_ts").isNull(), F.lit(0)).otherwise(arrival)).drop("_ts")
+
+
+def land_arrival(arrivals: DataFrame, folder: str, arrival: int) -> None:
+    """Write one arrival's lines as JSON-line text under ``folder``."""
+    arrivals.where(c("arrival") == arrival).select("line").write.mode("append") \
+        .option("lineSep", "\n").text(f"{folder.rstrip('/')}/arrival={arrival}")
+
+
 def land_in_arrival_order(archive: DataFrame, folder: str) -> list[str]:
     """Write an archive as JSON-line text, one archive day after the other in
     ascending ``dt`` order, so a file stream with one file per trigger replays
