@@ -47,10 +47,12 @@ def raw_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dead_letters(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive rows the jobs reject, with a reason, across the three archives."""
-    out = [decode.dead_letters(kind, tables.archive_of(spark, folder, kind))
-           for kind in (KIND_QUOTE, KIND_BOOK, KIND_TRADE)]
-    return out[0].unionByName(out[1]).unionByName(out[2])
+    """Route the archive rows the jobs reject, with a reason, to the
+    dead-letter table, and read it back."""
+    root = new_workspace(spark, "dead-letters")
+    for kind in (KIND_QUOTE, KIND_BOOK, KIND_TRADE):
+        arch.write_dead_letters(decode.dead_letters(kind, tables.archive_of(spark, folder, kind)), root)
+    return arch.read_dead_letters(spark, root)
 
 
 # ---------------------------------------------------------------- decoding

@@ -87,3 +87,19 @@ def register_archive_table(spark: SparkSession, name: str, location: str,
 def table_partitions(spark: SparkSession, name: str) -> list[str]:
     """The ``dt`` values the catalog knows for a registered archive table."""
     return [row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS `{name}`").collect()]
+
+
+def dead_letter_path(root: str) -> str:
+    return f"{root.rstrip('/')}/dead_letters"
+
+
+def write_dead_letters(rejects: DataFrame, root: str) -> None:
+    """Append rejected archive rows (``kind, dt, line, reason``) to the
+    dead-letter table, partitioned by kind and archive day."""
+    rejects.repartition("kind", "dt").write.mode("append").partitionBy("kind", "dt") \
+        .parquet(dead_letter_path(root))
+
+
+def read_dead_letters(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema("line string, reason string, kind string, dt string") \
+        .parquet(dead_letter_path(root)).select("kind", "dt", "line", "reason")
