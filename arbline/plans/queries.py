@@ -24,7 +24,8 @@ from arbline.sources import history, serving, tables
 from arbline.streaming import archive_stream, live_bbo, trades_stream
 
 DEFAULT_DAY = "2026-03-15"
-FEE_RATE_TEST = 0.0005
+# Fee per leg charged by the fee-charging variants of the signal and depth queries.
+CHARGED_FEE = 0.0005
 
 
 # ---------------------------------------------------------------- raw archives
@@ -101,7 +102,7 @@ def bbo_signals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bbo_signals_with_fee(spark: SparkSession, folder: str) -> DataFrame:
-    return quotes.score_signals(interval_pairs(spark, folder), fee=FEE_RATE_TEST)
+    return quotes.score_signals(interval_pairs(spark, folder), fee=CHARGED_FEE)
 
 
 def mislabeled_signals(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,7 +135,7 @@ def depth_arbitrage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def depth_arbitrage_with_fee(spark: SparkSession, folder: str) -> DataFrame:
-    return books.depth_opportunities(_clustered_books(spark, folder), DEFAULTS.budget, FEE_RATE_TEST)
+    return books.depth_opportunities(_clustered_books(spark, folder), DEFAULTS.budget, CHARGED_FEE)
 
 
 LADDER_BUDGETS = [100.0, 500.0, 2000.0, 10000.0]
@@ -451,7 +452,7 @@ def live_signals_late_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def live_signals_with_fee(spark: SparkSession, folder: str) -> DataFrame:
-    return _run_live(spark, folder, FEE_RATE_TEST)
+    return _run_live(spark, folder, CHARGED_FEE)
 
 
 def trade_normalise_stream(spark: SparkSession, folder: str) -> DataFrame:
