@@ -427,14 +427,21 @@ def live_bbo_restart(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint. The union of what the runs emitted has no loss and no repeat:
     it equals one uninterrupted run over the same lines."""
     root = new_workspace(spark, "live-restart")
+    arrivals = live_bbo.time_ordered_arrivals(tables.quote_archive(spark, folder), RESTART_ARRIVALS)
+    _replay_arrivals(spark, materialize(arrivals), RESTART_ARRIVALS, root)
+    return live_bbo.read_signal_log(spark, root)
+
+
+def _replay_arrivals(spark: SparkSession, arrivals: DataFrame, count: int, root: str) -> None:
+    """Land arrivals one at a time as JSON-line files and, after each, run the
+    live job on the same checkpoint until it has processed what arrived; the
+    job stops and restarts at every arrival."""
     inbox = f"{root}/arrivals"
-    arrivals = materialize(live_bbo.time_ordered_arrivals(tables.quote_archive(spark, folder), RESTART_ARRIVALS))
-    for arrival in range(RESTART_ARRIVALS):
+    for arrival in range(count):
         live_bbo.land_arrival(arrivals, inbox, arrival)
         lines = live_bbo.folder_lines(spark, inbox, layout="text").select("line", F.lit("").alias("dt"))
         q = live_bbo.start_live_job(lines, root, f"{root}/checkpoint", DEFAULTS.fee, available_now=True)
         q.awaitTermination()
-    return live_bbo.read_signal_log(spark, root)
 
 
 def live_signals_late_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -443,11 +450,8 @@ def live_signals_late_data(spark: SparkSession, folder: str) -> DataFrame:
     are dropped, and join state older than the watermark is evicted. Returns
     the signals emitted, with the micro-batch that emitted each."""
     root = new_workspace(spark, "live-late")
-    arrivals = f"{root}/arrivals"
-    live_bbo.land_in_arrival_order(tables.quote_archive(spark, folder), arrivals)
-    lines = live_bbo.folder_lines(spark, arrivals, layout="text", max_files_per_trigger=1)
-    q = live_bbo.start_live_job(lines, root, f"{root}/checkpoint", DEFAULTS.fee, available_now=True)
-    q.awaitTermination()
+    tagged, days = live_bbo.day_arrivals(tables.quote_archive(spark, folder))
+    _replay_arrivals(spark, materialize(tagged), len(days), root)
     return live_bbo.read_signal_log(spark, root, with_batch=True)
 
 

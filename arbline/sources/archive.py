@@ -66,9 +66,10 @@ def sample_lines(archive: DataFrame, n: int = 5) -> DataFrame:
 def write_archive(lines: DataFrame, root: str, mode: str = "append") -> None:
     """Write ``(line, dt)`` as JSON-line text under ``root/dt=.../``.
 
-    Rows are grouped by day before the write so each task writes few files.
+    Each task writes its own rows (sorted by day, so one open file at a time)
+    into the day folders; no day is funnelled through a single task.
     """
-    lines.select("line", "dt").repartition("dt").write.mode(mode) \
+    lines.select("line", "dt").sortWithinPartitions("dt").write.mode(mode) \
         .option("lineSep", "\n").partitionBy("dt").text(root)
 
 
@@ -96,7 +97,7 @@ def dead_letter_path(root: str) -> str:
 def write_dead_letters(rejects: DataFrame, root: str) -> None:
     """Append rejected archive rows (``kind, dt, line, reason``) to the
     dead-letter table, partitioned by kind and archive day."""
-    rejects.repartition("kind", "dt").write.mode("append").partitionBy("kind", "dt") \
+    rejects.sortWithinPartitions("kind", "dt").write.mode("append").partitionBy("kind", "dt") \
         .parquet(dead_letter_path(root))
 
 

@@ -17,8 +17,11 @@ def history_path(root: str, table: str) -> str:
 
 
 def write_history(rows: DataFrame, root: str, table: str, run_day: str) -> None:
-    """Write one run's rows (which carry ``dt``) for archive day ``run_day``."""
-    rows.withColumn("run_day", F.lit(run_day)).repartition("dt") \
+    """Write one run's rows (which carry ``dt``) for archive day ``run_day``.
+
+    Every task writes its own rows into the day folders they belong to, so a
+    large day is written by as many tasks as produced it."""
+    rows.withColumn("run_day", F.lit(run_day)).sortWithinPartitions("dt") \
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("dt", "run_day").parquet(history_path(root, table))
 

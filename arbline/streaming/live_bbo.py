@@ -169,12 +169,14 @@ def land_arrival(arrivals: DataFrame, folder: str, arrival: int) -> None:
         .option("lineSep", "\n").text(f"{folder.rstrip('/')}/arrival={arrival}")
 
 
-def land_in_arrival_order(archive: DataFrame, folder: str) -> list[str]:
-    """Write an archive as JSON-line text, one archive day after the other in
-    ascending ``dt`` order, so a file stream with one file per trigger replays
-    the days in the order they arrived. Returns the days written."""
+def day_arrivals(archive: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Tag each archive row with its archive day's rank as ``arrival``, so a
+    replay can deliver the days in the order they arrived. Returns the tagged
+    rows and the days (a small list) in order."""
     days = [r[0] for r in archive.select("dt").distinct().orderBy("dt").collect()]
-    for day in days:
-        archive.where(c("dt") == F.lit(day)).select("line").coalesce(1).write.mode("append") \
-            .option("lineSep", "\n").text(f"{folder.rstrip('/')}/dt={day}")
-    return days
+    arrival = F.lit(None).cast("int")
+    for i, day in enumerate(days):
+        arrival = F.when(c("dt") == F.lit(day), F.lit(i)).otherwise(arrival)
+    return archive.withColumn("arrival", arrival), days
+
+
