@@ -2,8 +2,9 @@
 interval pairs.
 
 Same-second alignment is an equi-join on ``(symbol, time_sec)``. The interval
-pairing is a band join, which Spark would otherwise run as a nested loop per
-symbol (all of a hot symbol's rows in one task). Here each quote carries a
+pairing is a band join: with the symbol as the only equality, Spark would
+test the range on every pair of a symbol's quotes (quadratic per symbol, and
+all of a hot symbol's rows in one task). Here each quote carries a
 time bin of width ``2 * tolerance``; a Binance quote is sent to the (at most
 two) bins its window touches, a Kraken quote to its own bin, and the equi-join
 on ``(symbol, bin)`` keeps the exact range test as a residual. Every pair is
@@ -12,7 +13,7 @@ produced exactly once because each Kraken quote lives in one bin.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arbline.config import DEFAULTS
@@ -23,7 +24,9 @@ _QUOTE_RENAMES = {"ts_ms": "ts_ms", "bid_price": "bid", "bid_qty": "bid_qty",
                   "ask_price": "ask", "ask_qty": "ask_qty"}
 
 
-def _venue(df: DataFrame, venue: str, prefix: str, extra: tuple[str, ...] = ()) -> DataFrame:
+def _venue(df: DataFrame, venue: str, prefix: str,
+           extra: tuple[str, ...] = ()) -> tuple[DataFrame, list[Column]]:
+    """One venue's quotes and its side columns renamed with ``prefix``."""
     cols = [F.col(c).alias(f"{prefix}_{_QUOTE_RENAMES[c]}") for c in QUOTE_SIDE_COLUMNS]
     cols += [F.col(c).alias(f"{prefix}_{c}") for c in extra]
     return df.where(F.col("exchange") == F.lit(venue)), cols
