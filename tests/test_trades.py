@@ -55,3 +55,12 @@ def test_one_leg_only_confirms_nothing(spark):
 def test_wrong_venue_or_side_text_does_not_match(spark):
     bars = bar(spark, [("kraken", T, "buy"), ("binance", T, "BUY"), ("binance", T, "sell"), ("kraken", T, "sell")])
     assert trades.confirmed_pairs(opportunity(spark), bars).collect() == []
+
+
+def test_same_day_bars_miss_a_confirmation_that_crosses_midnight(spark):
+    midnight = 1704153600  # 2024-01-02 00:00:00 UTC
+    opp = opportunity(spark).withColumn("time_sec", opportunity(spark)["time_sec"] * 0 + (midnight - 10))
+    bars = spark.createDataFrame([("ETH/USDT", "binance", midnight - 5, "buy", 1, 1.0, 100.0, 100.0),
+                                  ("ETH/USDT", "kraken", midnight + 5, "sell", 1, 1.0, 100.0, 100.0)], BAR)
+    assert trades.confirmed(trades.leg_totals(opp, bars)).count() == 1
+    assert trades.confirmed(trades.leg_totals(opp, bars, same_day_only=True)).count() == 0
