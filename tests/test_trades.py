@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from arbline.operators import trades
 
 TRADE = "symbol string, exchange string, time_sec bigint, side string, price double, qty double"
@@ -59,7 +61,7 @@ def test_wrong_venue_or_side_text_does_not_match(spark):
 
 def test_same_day_bars_miss_a_confirmation_that_crosses_midnight(spark):
     midnight = 1704153600  # 2024-01-02 00:00:00 UTC
-    opp = opportunity(spark).withColumn("time_sec", opportunity(spark)["time_sec"] * 0 + (midnight - 10))
+    opp = opportunity(spark).withColumn("time_sec", F.lit(midnight - 10).cast("long"))
     bars = spark.createDataFrame([("ETH/USDT", "binance", midnight - 5, "buy", 1, 1.0, 100.0, 100.0),
                                   ("ETH/USDT", "kraken", midnight + 5, "sell", 1, 1.0, 100.0, 100.0)], BAR)
     assert trades.confirmed(trades.leg_totals(opp, bars)).count() == 1
