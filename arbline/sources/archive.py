@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 ARCHIVE_SCHEMA = "line string, dt string"
 
-# Table names the reference layout registers for each archive kind.
+# Catalog table names under which each archive kind is registered.
 RAW_TABLE_NAMES = {"bbo": "raw_bbo_json", "depth": "raw_depth_json", "trade": "raw_trades_json"}
 
 
