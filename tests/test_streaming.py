@@ -16,6 +16,7 @@ from arbline.streaming import live_bbo
 
 
 def quote_line(venue, ts):
+    # A made-up quote message for the test.
     return json.dumps({"exchange": venue, "symbol": "ETH/USDT", "ts_ingest_ms": ts, "ingest_id": f"{venue}{ts}",
                        "bid_price": 100.0, "bid_qty": 1.0, "ask_price": 101.0, "ask_qty": 1.0})
 
