@@ -95,3 +95,24 @@ def test_live_view_keeps_the_best_candidate_across_batches(spark):
     serving.upsert(views.live_view(later, keep_rank=True), root, VIEW_LIVE, "000000000001")
     got = {r["rowkey"]: r["profit_2dp"] for r in live_bbo.read_live_view(spark, root).collect()}
     assert got == {"X|1": 9.0, "X|2": 4.0}
+
+
+def test_archive_and_trade_streams_write_nothing_twice_on_restart(spark):
+    from arbline.session import new_workspace
+    from arbline.sources import archive, tables
+    from arbline.streaming import archive_stream, trades_stream
+    import support
+    folder = support.data_dir("sf0.001")
+    root = new_workspace(spark, "restart-test")
+    counts = []
+    for _ in range(2):
+        lines = live_bbo.folder_lines(spark, folder, layout="table", file_glob="quote_lines.parquet")
+        for q in archive_stream.start_archiver(lines, f"{root}/bbo", f"{root}/dead", f"{root}/ck"):
+            q.awaitTermination()
+        records = spark.readStream.schema(trades_stream.VENUE_TRADE_SCHEMA) \
+            .option("pathGlobFilter", "venue_trades.parquet").parquet(folder)
+        trades_stream.start_trade_normaliser(records, tables.read_table(spark, folder, "markets"), root,
+                                             f"{root}/ck-trades").awaitTermination()
+        counts.append((archive.read_archive(spark, f"{root}/bbo", layout="text").count(),
+                       trades_stream.read_events(spark, root).count()))
+    assert counts[0] == counts[1] and counts[0][0] > 0 and counts[0][1] > 0
