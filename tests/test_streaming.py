@@ -34,6 +34,7 @@ def test_late_rows_are_dropped_and_state_outlives_restarts(spark):
         ([("kraken", 99000)], {(100000, 99000), (101000, 99000)}),
     ]
     emitted: list[set] = []
+    state_rows = []
 
     def collect(batch, batch_id):
         emitted.append({(r["b_ts_ms"], r["k_ts_ms"]) for r in batch.collect()})
@@ -48,6 +49,10 @@ def test_late_rows_are_dropped_and_state_outlives_restarts(spark):
         q.awaitTermination()
         got = set().union(*emitted) if emitted else set()
         assert got == expected, f"step {i + 1}"
+        state_rows.append(q.lastProgress["stateOperators"][0]["numRowsTotal"])
+    # Step 2 moves the watermark to 80 s: the first step's quotes leave the
+    # join state, and only the newest quote (kept in its two bins) remains.
+    assert state_rows[1] < state_rows[0] and state_rows[1] <= 2
 
 
 quote = st.tuples(st.sampled_from(["binance", "kraken", "norvex"]), st.sampled_from(["A", "B"]),
