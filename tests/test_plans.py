@@ -60,3 +60,16 @@ def test_venue_self_join_scans_quotes_once(spark, folder):
     plan = final_plan(queries.bbo_arbitrage(spark, folder)).split("Initial Plan")[0]
     assert "ReusedExchange" in plan
     assert plan.count("from_json") == 1
+
+
+def test_day_parameter_is_a_value_not_sql(spark, folder):
+    # Made-up hostile day text: it must match nothing rather than widen the scan.
+    assert queries.raw_day_scan(spark, folder, "2026-03-15' OR '1'='1").count() == 0
+    assert queries.raw_day_scan(spark, folder, "1999-01-01").count() == 0
+
+
+def test_registered_archives_expose_their_days_as_partitions(spark, folder):
+    rows = queries.raw_tables_register(spark, folder)
+    assert rows.count() == sum(tables.archive_of(spark, folder, k).count() for k in ("bbo", "depth", "trade"))
+    days = sorted(r[0] for r in tables.quote_archive(spark, folder).select("dt").distinct().collect())
+    assert sorted(archive.table_partitions(spark, archive.RAW_TABLE_NAMES["bbo"])) == days
