@@ -30,11 +30,19 @@ SESSION_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "arbline",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's settings."""
+                  extra: dict[str, str] | None = None,
+                  persistent_catalog: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the library's settings.
+
+    With ``persistent_catalog`` the session uses the Hive metastore, so the
+    registered archive tables outlive the session; otherwise the catalog is
+    in memory.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if persistent_catalog:
+        builder = builder.enableHiveSupport()
     conf = dict(SESSION_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
