@@ -37,15 +37,21 @@ def read_view(spark: SparkSession, root: str, view: str, with_version: bool = Fa
     instead the first by ``rank`` across all versions, for views whose rule is
     "best candidate" rather than "last write" (such as live signals, where one
     key can get candidates in several micro-batches).
+
+    Most keys live in a single version. Only the key column is shuffled to find
+    the keys written more than once; rows of the other keys pass straight
+    through, and just the rows of repeated keys are shuffled and resolved.
     """
     raw = spark.read.parquet(view_path(root, view))
     cols = [c for c in raw.columns if c != "version"]
+    repeated = raw.groupBy("rowkey").agg(F.count(F.lit(1)).alias("_writes")) \
+        .where(F.col("_writes") > 1).select("rowkey")
+    once = raw.join(repeated, "rowkey", "left_anti")
     row = F.struct(*[F.col(c) for c in raw.columns])
-    if rank is None:
-        kept = F.max_by(row, F.col("version"))
-    else:
-        kept = F.min_by(row, F.struct(*rank))
-    latest = raw.groupBy("rowkey").agg(kept.alias("_row"))
-    out = latest.select(*[F.col("_row")[c].alias(c) for c in cols],
-                        F.col("_row")["version"].cast("string").alias("version"))
+    kept = F.max_by(row, F.col("version")) if rank is None else F.min_by(row, F.struct(*rank))
+    resolved = raw.join(repeated, "rowkey", "left_semi").groupBy("rowkey").agg(kept.alias("_row")) \
+        .select(*[F.col("_row")[c].alias(c) for c in raw.columns])
+    out = once.select(*raw.columns).unionByName(resolved) \
+        .withColumn("version", F.col("version").cast("string"))
+    out = out.select(*cols, "version")
     return out if with_version else out.drop("version")
