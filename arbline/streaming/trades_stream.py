@@ -1,4 +1,4 @@
-"""Streaming normalisation of venue trade records.
+"""Streaming normalisation and archiving of venue trade records.
 
 Records stream in; the market map is a static table joined to each micro-batch
 (broadcast after a size check). Each batch appends its canonical events and its
@@ -48,3 +48,26 @@ def start_trade_normaliser(records: DataFrame, markets: DataFrame, root: str, ch
 
 def read_events(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(events_path(root)).select(*normalise.EVENT_COLUMNS)
+
+
+def start_trade_ingest(records: DataFrame, markets: DataFrame, archive_root: str, dead_letter_root: str,
+                       checkpoint_root: str, available_now: bool = True) -> list[StreamingQuery]:
+    """Stream venue records into the canonical trade archive: JSON lines under
+    ``archive_root/dt=yyyy-MM-dd/`` and failing records with their reason
+    under ``dead_letter_root``. Both are Spark file sinks, whose commit logs
+    make a restarted query write no record twice."""
+    classified = normalise.classify(records, normalise.market_lookup(markets))
+    lines = normalise.archive_lines(normalise.accepted(classified)).select("line", "dt")
+    rejects = normalise.rejected(classified)
+    queries = []
+    for df, fmt, path, name, parts in ((lines, "text", archive_root, "archive", ["dt"]),
+                                       (rejects, "parquet", dead_letter_root, "dead_letters", [])):
+        w = df.writeStream.format(fmt).option("path", path) \
+            .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{name}")
+        if parts:
+            w = w.partitionBy(*parts)
+        if fmt == "text":
+            w = w.option("lineSep", "\n")
+        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="0 seconds")
+        queries.append(w.start())
+    return queries

@@ -121,3 +121,24 @@ def test_archive_and_trade_streams_write_nothing_twice_on_restart(spark):
         counts.append((archive.read_archive(spark, f"{root}/bbo", layout="text").count(),
                        trades_stream.read_events(spark, root).count()))
     assert counts[0] == counts[1] and counts[0][0] > 0 and counts[0][1] > 0
+
+
+def test_streamed_trade_ingest_archives_the_batch_lines(spark):
+    from arbline.plans import queries
+    from arbline.session import new_workspace
+    from arbline.sources import archive, tables
+    from arbline.streaming import trades_stream
+    import support
+    folder = support.data_dir("sf0.01")
+    root = new_workspace(spark, "ingest-stream-test")
+    records = spark.readStream.schema(trades_stream.VENUE_TRADE_SCHEMA) \
+        .option("pathGlobFilter", "venue_trades.parquet").parquet(folder)
+    for q in trades_stream.start_trade_ingest(records, tables.read_table(spark, folder, "markets"),
+                                              f"{root}/trade", f"{root}/dead", f"{root}/ck"):
+        q.awaitTermination()
+    streamed = archive.read_archive(spark, f"{root}/trade", layout="text")
+    batch = queries.trade_ingest_job(spark, folder).select("line", "dt")
+    parse = "from_json(line, 'ingest_id string, price double, qty double, side string') AS j"
+    assert streamed.selectExpr(parse, "dt").exceptAll(batch.selectExpr(parse, "dt")).count() == 0
+    assert streamed.count() == batch.count() > 0
+    assert spark.read.parquet(f"{root}/dead").count() > 0
