@@ -101,12 +101,16 @@ def run_depth_day(spark: SparkSession, book_archive: DataFrame, day: str, root:
 
 
 def confirmations_of(book_lines: DataFrame, trade_lines: DataFrame,
-                     horizon_s: int = DEFAULTS.horizon_s) -> DataFrame:
+                     horizon_s: int = DEFAULTS.horizon_s, compute_once: bool = True) -> DataFrame:
     """Confirmed (opportunity, buy bar, sell bar) rows from archive rows.
 
-    Opportunities and bars each feed two joins, so each is computed once."""
-    bars = materialize(trades.trade_bars(decode.decode_trades(trade_lines)))
-    return trades.confirmed_pairs(materialize(depth_of(book_lines)), bars, horizon_s)
+    Opportunities and bars each feed two joins, so by default each is
+    computed once into the shared folder before the joins."""
+    bars = trades.trade_bars(decode.decode_trades(trade_lines))
+    opportunities = depth_of(book_lines)
+    if compute_once:
+        bars, opportunities = materialize(bars), materialize(opportunities)
+    return trades.confirmed_pairs(opportunities, bars, horizon_s)
 
 
 def run_confirmation_day(spark: SparkSession, book_archive: DataFrame, trade_archive: DataFrame,
@@ -119,7 +123,7 @@ def run_confirmation_day(spark: SparkSession, book_archive: DataFrame, trade_arc
     book_lines = scan_day(book_archive, day)
     trade_lines = scan_days(trade_archive, trade_days or [day])
     if book_lines.isEmpty() or trade_lines.isEmpty():
-        empty = confirmations_of(book_lines.limit(0), trade_lines.limit(0))
+        empty = confirmations_of(book_lines, trade_lines, compute_once=False)
         return RunResult(HISTORY_CONFIRMED, day, _empty_history(spark, empty, CONFIRMED_HISTORY_COLUMNS), False)
     return _finish(spark, root, HISTORY_CONFIRMED, VIEW_CONFIRMED, day,
                    confirmations_of(book_lines, trade_lines), CONFIRMED_HISTORY_COLUMNS, views.confirmed_view)
