@@ -85,3 +85,18 @@ def test_roi_quantiles_are_group_values_of_the_right_rank(spark, folder):
             target = math.ceil(frac * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == q[key][col]]
             assert ranks and min(abs(r - target) for r in ranks) <= tolerance, (key, col)
+
+
+def test_missing_day_returns_nothing_and_writes_nothing(spark, folder):
+    import os
+    from arbline.plans import daily
+    from arbline.session import new_workspace
+    from arbline.sources import history, tables
+    root = new_workspace(spark, "empty-day")
+    runs = [daily.run_bbo_day(spark, tables.quote_archive(spark, folder), "2030-01-01", root),
+            daily.run_depth_day(spark, tables.book_archive(spark, folder), "2030-01-01", root),
+            daily.run_confirmation_day(spark, tables.book_archive(spark, folder),
+                                       tables.trade_archive(spark, folder), "2030-01-01", root)]
+    for run in runs:
+        assert not run.wrote and run.rows.count() == 0
+        assert not os.path.exists(history.history_path(root, run.table).replace("file:", ""))
