@@ -100,3 +100,18 @@ def test_missing_day_returns_nothing_and_writes_nothing(spark, folder):
     for run in runs:
         assert not run.wrote and run.rows.count() == 0
         assert not os.path.exists(history.history_path(root, run.table).replace("file:", ""))
+
+
+def test_raw_sample_returns_unchanged_table_rows(spark, folder):
+    from arbline.sources import tables
+    sample = queries.raw_sample(spark, folder)
+    assert sample.count() == 5
+    assert sample.exceptAll(tables.quote_archive(spark, folder)).count() == 0
+
+
+def test_late_data_replay_only_drops_pairs(spark, folder):
+    replayed = queries.live_signals_late_data(spark, folder)
+    assert replayed.select("batch_id").distinct().count() >= 1
+    signals = replayed.drop("batch_id")
+    assert signals.exceptAll(queries.bbo_signals(spark, folder)).count() == 0
+    assert signals.count() > 0
