@@ -435,12 +435,14 @@ def live_bbo_restart(spark: SparkSession, folder: str) -> DataFrame:
 def _replay_arrivals(spark: SparkSession, arrivals: DataFrame, count: int, root: str) -> None:
     """Land arrivals one at a time as JSON-line files and, after each, run the
     live job on the same checkpoint until it has processed what arrived; the
-    job stops and restarts at every arrival."""
+    job stops and restarts at every arrival, compacting its view every other
+    batch."""
     inbox = f"{root}/arrivals"
     for arrival in range(count):
         live_bbo.land_arrival(arrivals, inbox, arrival)
         lines = live_bbo.folder_lines(spark, inbox, layout="text").select("line", F.lit("").alias("dt"))
-        q = live_bbo.start_live_job(lines, root, f"{root}/checkpoint", DEFAULTS.fee, available_now=True)
+        q = live_bbo.start_live_job(lines, root, f"{root}/checkpoint", DEFAULTS.fee, available_now=True,
+                                    compact_every=2)
         q.awaitTermination()
 
 

@@ -4,11 +4,13 @@ Each write (a daily run or a micro-batch) goes to its own ``version=<v>``
 partition with dynamic partition overwrite, so retrying the same write
 replaces it instead of adding to it. Readers resolve each row key to the row of
 its greatest version. Rows are sorted by key inside each file, so a key lookup
-reads few row groups.
+reads few row groups. ``compact`` writes the resolved view as a snapshot;
+reads then start from the latest snapshot and only look at newer versions.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,42 @@ def upsert(rows: DataFrame, root: str, view: str, version: str) -> None:
         .partitionBy("version").parquet(view_path(root, view))
 
 
+def snapshot_path(root: str, view: str) -> str:
+    return f"{root.rstrip('/')}/serving_snapshots/{view}"
+
+
+def _stored(spark: SparkSession, root: str, view: str) -> DataFrame:
+    """Rows a read must consider: the latest snapshot, if any, plus every
+    version written after it (older versions are already in the snapshot)."""
+    versions = spark.read.parquet(view_path(root, view))
+    try:
+        snapshots = spark.read.parquet(snapshot_path(root, view))
+    except AnalysisException:
+        return versions
+    latest = snapshots.agg(F.max("snapshot")).first()[0]
+    base = snapshots.where(F.col("snapshot") == F.lit(latest)).drop("snapshot")
+    covered = base.agg(F.max("version")).first()[0]
+    newer = versions.where(F.col("version") > F.lit(covered)) if covered is not None else versions
+    return newer.unionByName(base.select(*versions.columns))
+
+
+def _resolve(stored: DataFrame, rank: list[Column] | None) -> DataFrame:
+    """One row per key: the latest version's, or the first by ``rank``.
+
+    Most keys live in a single version. Only the key column is shuffled to find
+    the keys written more than once; rows of the other keys pass straight
+    through, and just the rows of repeated keys are shuffled and resolved.
+    """
+    repeated = stored.groupBy("rowkey").agg(F.count(F.lit(1)).alias("_writes")) \
+        .where(F.col("_writes") > 1).select("rowkey")
+    once = stored.join(repeated, "rowkey", "left_anti")
+    row = F.struct(*[F.col(c) for c in stored.columns])
+    kept = F.max_by(row, F.col("version")) if rank is None else F.min_by(row, F.struct(*rank))
+    resolved = stored.join(repeated, "rowkey", "left_semi").groupBy("rowkey").agg(kept.alias("_row")) \
+        .select(*[F.col("_row")[c].alias(c) for c in stored.columns])
+    return once.select(*stored.columns).unionByName(resolved)
+
+
 def read_view(spark: SparkSession, root: str, view: str, with_version: bool = False,
               rank: list[Column] | None = None) -> DataFrame:
     """The view as of now: for each row key, the row of its latest version.
@@ -37,21 +75,23 @@ def read_view(spark: SparkSession, root: str, view: str, with_version: bool = Fa
     instead the first by ``rank`` across all versions, for views whose rule is
     "best candidate" rather than "last write" (such as live signals, where one
     key can get candidates in several micro-batches).
-
-    Most keys live in a single version. Only the key column is shuffled to find
-    the keys written more than once; rows of the other keys pass straight
-    through, and just the rows of repeated keys are shuffled and resolved.
     """
-    raw = spark.read.parquet(view_path(root, view))
-    cols = [c for c in raw.columns if c != "version"]
-    repeated = raw.groupBy("rowkey").agg(F.count(F.lit(1)).alias("_writes")) \
-        .where(F.col("_writes") > 1).select("rowkey")
-    once = raw.join(repeated, "rowkey", "left_anti")
-    row = F.struct(*[F.col(c) for c in raw.columns])
-    kept = F.max_by(row, F.col("version")) if rank is None else F.min_by(row, F.struct(*rank))
-    resolved = raw.join(repeated, "rowkey", "left_semi").groupBy("rowkey").agg(kept.alias("_row")) \
-        .select(*[F.col("_row")[c].alias(c) for c in raw.columns])
-    out = once.select(*raw.columns).unionByName(resolved) \
-        .withColumn("version", F.col("version").cast("string"))
-    out = out.select(*cols, "version")
+    stored = _stored(spark, root, view)
+    cols = [c for c in stored.columns if c != "version"]
+    out = _resolve(stored, rank).select(*cols, F.col("version").cast("string").alias("version"))
     return out if with_version else out.drop("version")
+
+
+def compact(spark: SparkSession, root: str, view: str, rank: list[Column] | None = None) -> None:
+    """Write the resolved view as a snapshot, so later reads skip every
+    version it covers. Nothing is deleted; a snapshot is named by the newest
+    version it includes, and rerunning a compaction rewrites the same one.
+    Compact only versions that are final: a version at or before the snapshot
+    that is rewritten afterwards is not read again."""
+    resolved = _resolve(_stored(spark, root, view), rank)
+    newest = resolved.agg(F.max("version")).first()[0]
+    if newest is None:
+        return
+    resolved.withColumn("snapshot", F.lit(str(newest))).sortWithinPartitions("rowkey") \
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("snapshot").parquet(snapshot_path(root, view))

@@ -102,11 +102,13 @@ def signal_log_path(root: str) -> str:
     return f"{root.rstrip('/')}/signals"
 
 
-def batch_writer(root: str):
+def batch_writer(root: str, compact_every: int | None = None):
     """``foreachBatch`` sink: log the batch's signals and upsert the view.
 
     Empty batches write nothing. A replayed batch overwrites its own log
-    partition and view version, so it changes nothing.
+    partition and view version, so it changes nothing. With
+    ``compact_every``, every that-many batches the live view is compacted so
+    reads stay cheap however many batches have run.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -117,6 +119,8 @@ def batch_writer(root: str):
                 .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id") \
                 .parquet(signal_log_path(root))
             serving.upsert(views.live_view(batch, keep_rank=True), root, VIEW_LIVE, f"{batch_id:012d}")
+            if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+                serving.compact(batch.sparkSession, root, VIEW_LIVE, rank=views.live_rank())
         finally:
             batch.unpersist()
     return write
@@ -124,10 +128,10 @@ def batch_writer(root: str):
 
 def start_live_job(lines: DataFrame, root: str, checkpoint: str, fee: float = DEFAULTS.fee,
                    available_now: bool = False, trigger_interval: str = "0 seconds",
-                   query_name: str | None = None) -> StreamingQuery:
+                   query_name: str | None = None, compact_every: int | None = None) -> StreamingQuery:
     """Start the live job. With ``available_now`` it processes everything
     available at start and stops; otherwise it runs continuously."""
-    writer = live_signals(lines, fee).writeStream.foreachBatch(batch_writer(root)) \
+    writer = live_signals(lines, fee).writeStream.foreachBatch(batch_writer(root, compact_every)) \
         .option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)

@@ -55,3 +55,29 @@ def test_serving_row_cells(spark):
     assert cells["trade_info:buy"] == "2000.0" and cells["trade_info:sell"] == "2010.0"
     assert cells["profit_metrics:profit"] == "12.5"
     assert len(cells) == 8
+
+
+def test_compaction_keeps_reads_identical(spark):
+    root = new_workspace(spark, "compaction-test")
+    schema = "rowkey string, x double"
+    serving.upsert(spark.createDataFrame([("k1", 1.0), ("k2", 2.0)], schema), root, "t", "2026-03-14")
+    serving.upsert(spark.createDataFrame([("k2", 20.0), ("k3", 30.0)], schema), root, "t", "2026-03-15")
+    before = sorted(map(tuple, serving.read_view(spark, root, "t", True).collect()))
+    serving.compact(spark, root, "t")
+    assert sorted(map(tuple, serving.read_view(spark, root, "t", True).collect())) == before
+    serving.upsert(spark.createDataFrame([("k1", 100.0), ("k4", 4.0)], schema), root, "t", "2026-03-16")
+    got = {r["rowkey"]: (r["x"], r["version"]) for r in serving.read_view(spark, root, "t", True).collect()}
+    assert got == {"k1": (100.0, "2026-03-16"), "k2": (20.0, "2026-03-15"), "k3": (30.0, "2026-03-15"),
+                   "k4": (4.0, "2026-03-16")}
+
+
+def test_compacted_best_candidate_view(spark):
+    from pyspark.sql import functions as F
+    root = new_workspace(spark, "compaction-rank-test")
+    schema = "rowkey string, profit double"
+    rank = [-F.col("profit")]
+    serving.upsert(spark.createDataFrame([("k1", 9.0)], schema), root, "v", "000000000000")
+    serving.compact(spark, root, "v", rank)
+    serving.upsert(spark.createDataFrame([("k1", 3.0), ("k2", 5.0)], schema), root, "v", "000000000001")
+    got = {r["rowkey"]: r["profit"] for r in serving.read_view(spark, root, "v", rank=rank).collect()}
+    assert got == {"k1": 9.0, "k2": 5.0}

@@ -142,3 +142,17 @@ def test_streamed_trade_ingest_archives_the_batch_lines(spark):
     assert streamed.selectExpr(parse, "dt").exceptAll(batch.selectExpr(parse, "dt")).count() == 0
     assert streamed.count() == batch.count() > 0
     assert spark.read.parquet(f"{root}/dead").count() > 0
+
+
+def test_restarted_live_view_with_compaction_matches_one_run(spark):
+    from arbline.plans import queries
+    import support
+    folder = support.data_dir("sf0.01")
+    restarted_root = queries.new_workspace(spark, "restart-view")
+    arrivals = live_bbo.time_ordered_arrivals(queries.tables.quote_archive(spark, folder), 4)
+    queries._replay_arrivals(spark, queries.materialize(arrivals), 4, restarted_root)
+    from pyspark.sql import functions as F
+    as_entries = F.array_sort(F.map_entries("cells"))
+    restarted = live_bbo.read_live_view(spark, restarted_root).withColumn("cells", as_entries)
+    single = queries.live_signal_view(spark, folder).withColumn("cells", as_entries)
+    assert restarted.exceptAll(single).count() == 0 and single.exceptAll(restarted).count() == 0
