@@ -73,3 +73,17 @@ def test_registered_archives_expose_their_days_as_partitions(spark, folder):
     assert rows.count() == sum(tables.archive_of(spark, folder, k).count() for k in ("bbo", "depth", "trade"))
     days = sorted(r[0] for r in tables.quote_archive(spark, folder).select("dt").distinct().collect())
     assert sorted(archive.table_partitions(spark, archive.RAW_TABLE_NAMES["bbo"])) == days
+
+
+def test_live_join_state_is_keyed_by_symbol_and_time_bin(spark, folder):
+    from arbline.streaming import live_bbo
+    from arbline.session import new_workspace
+    lines = live_bbo.folder_lines(spark, folder, layout="table", file_glob="quote_lines.parquet")
+    root = new_workspace(spark, "live-plan")
+    q = live_bbo.live_pairs(lines).writeStream.format("noop").option("checkpointLocation", root) \
+        .trigger(availableNow=True).start()
+    q.awaitTermination()
+    plan = q._jsq.explainInternal(True)
+    assert "EventTimeWatermark" in plan
+    join = [line for line in plan.splitlines() if "StreamingSymmetricHashJoin" in line]
+    assert join and "a_bin" in join[0] and "k_bin" in join[0]
