@@ -156,3 +156,19 @@ def test_restarted_live_view_with_compaction_matches_one_run(spark):
     restarted = live_bbo.read_live_view(spark, restarted_root).withColumn("cells", as_entries)
     single = queries.live_signal_view(spark, folder).withColumn("cells", as_entries)
     assert restarted.exceptAll(single).count() == 0 and single.exceptAll(restarted).count() == 0
+
+
+def test_time_ordered_arrivals_never_go_back_in_time(spark):
+    from pyspark.sql import functions as F
+    from arbline.functions.decoding import object_fields, strict_long
+    from arbline.sources import tables
+    import support
+    archive = tables.quote_archive(spark, support.data_dir("sf0.01"))
+    tagged = live_bbo.time_ordered_arrivals(archive, 4)
+    assert tagged.count() == archive.count()
+    ts = strict_long(object_fields(F.col("line"), ("ts_ingest_ms",))["ts_ingest_ms"])
+    spans = tagged.select("arrival", ts.alias("ts")).where(F.col("ts").isNotNull()) \
+        .groupBy("arrival").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).orderBy("arrival").collect()
+    assert len(spans) >= 2
+    for earlier, later in zip(spans, spans[1:]):
+        assert later["lo"] >= earlier["hi"]
