@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arbline.llm import toxicity
+from arbline.llm import packing, token_files, toxicity
+from arbline.llm.subwords import vocabulary
+from arbline.session import new_workspace
 from arbline.sources.tables import read_table
 
 
@@ -22,3 +24,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = documents.select("doc_id", (fold_of(3) == 1).alias("held_out"),
                               toxicity.toxicity_score("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences of 2048 tokens."""
+    return packing.pack_documents(read_table(spark, folder, "documents"), vocabulary("word_bpe_49k.json"))
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token-id files and describe each as read back from them."""
+    target = new_workspace(spark, "token-files")
+    token_files.write_token_files(read_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"), target)
+    return token_files.id_checksums(token_files.read_token_files(spark, target))
