@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arbline.llm import packing, token_files, toxicity
+from arbline.llm import bit_sliced, curve_search, packing, token_files, toxicity
 from arbline.llm.subwords import vocabulary
 from arbline.session import new_workspace
 from arbline.sources.tables import read_table
@@ -36,3 +36,15 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     target = new_workspace(spark, "token-files")
     token_files.write_token_files(read_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"), target)
     return token_files.id_checksums(token_files.read_token_files(spark, target))
+
+
+def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest integer inner products of every hundredth vector with all others."""
+    table = read_table(spark, folder, "embeddings")
+    return bit_sliced.top_k_products(table, table.where("vec_id % 100 = 0"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """About the ten nearest neighbours of every hundredth vector."""
+    table = read_table(spark, folder, "embeddings")
+    return curve_search.nearest_neighbours(table, table.where("vec_id % 100 = 0"))
