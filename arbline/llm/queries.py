@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arbline.llm import bit_sliced, curve_search, packing, token_files, toxicity
+from arbline.llm import bit_sliced, curve_search, licenses, mixing, near_duplicates, packing, token_counts, token_files, toxicity
 from arbline.llm.subwords import vocabulary
 from arbline.session import new_workspace
 from arbline.sources.tables import read_table
@@ -48,3 +48,24 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """About the ten nearest neighbours of every hundredth vector."""
     table = read_table(spark, folder, "embeddings")
     return curve_search.nearest_neighbours(table, table.where("vec_id % 100 = 0"))
+
+
+def token_counts_by_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and subword tokens of every document."""
+    return token_counts.count_tokens(read_table(spark, folder, "documents"), vocabulary("piece_bpe_32k.model"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The tempered mix of all sources: one row for each time a document is used."""
+    mixed, _ = mixing.mix_sources(read_table(spark, folder, "documents").select("doc_id", "source", "text"))
+    return mixed.select("doc_id", "source", "mix.*")
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence names and statements found in every document."""
+    return licenses.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of all documents: shingles of three words, 85 per cent alike."""
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), words=3, percent=85)
