@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arbline.llm import bit_sliced, curve_search, licenses, mixing, near_duplicates, packing, token_counts, token_files, toxicity
+from arbline.llm import bit_sliced, curve_search, licenses, mixing, near_duplicates, ngram_model, packing, token_counts, token_files, toxicity
 from arbline.llm.subwords import vocabulary
 from arbline.session import new_workspace
 from arbline.sources.tables import read_table
@@ -69,3 +69,16 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents: shingles of three words, 85 per cent alike."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), words=3, percent=85)
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document, learnt from the documents outside fold 2 of 7.
+
+    Fold 0 of the training documents tunes the mixture weights.
+    """
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    every, counts = ngram_model.gather_counts(documents.where(fold_of(7) != 2))
+    weights = ngram_model.learn_weights(documents.where(fold_of(7) == 0), every, counts)
+    scored = ngram_model.score_texts(documents, every, counts, weights)
+    return scored.select("doc_id", (fold_of(7) == 2).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(counts.total).cast("bigint").alias("train_tokens"), "base_score", "score")
