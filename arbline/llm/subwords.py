@@ -17,6 +17,8 @@ from tokenizers import Tokenizer
 #: A worker forgets its pieces when it holds so many; longer pieces are not kept at all.
 KNOWN_PIECES = 700_000
 LONGEST_PIECE = 40
+#: How byte-level vocabularies write a space.
+SPACE_MARK = "Ġ"
 
 #: Characters that Python takes for blanks and the vocabularies do not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -26,13 +28,23 @@ _PIECES = re.compile(r" ?\S+|\s+(?!\S)|\s")
 
 
 class _Pieces(dict):
-    """Ids of pieces as bytes of 32-bit numbers; an unknown piece is encoded when first asked for."""
+    """Ids of pieces as bytes of 32-bit numbers; an unknown piece is encoded when first asked for.
+
+    A plain ASCII word needs none of the tokenizer's text rules but its letter
+    case and its mark for a space, and goes straight to the vocabulary's model.
+    """
 
     def __init__(self, tokenizer: Tokenizer, before: str = "") -> None:
-        self.tokenizer, self.before = tokenizer, before
+        self.tokenizer, self.before, self.model = tokenizer, before, tokenizer.model
+        self.mark = SPACE_MARK if before else ""
+        self.small = tokenizer.encode("Ab").ids == tokenizer.encode("ab").ids
 
     def __missing__(self, piece: str) -> bytes:
-        ids = array("I", self.tokenizer.encode(self.before + piece, add_special_tokens=False).ids).tobytes()
+        if piece.isascii() and piece.isalpha():
+            found = [token.id for token in self.model.tokenize(self.mark + (piece.lower() if self.small else piece))]
+        else:
+            found = self.tokenizer.encode(self.before + piece, add_special_tokens=False).ids
+        ids = array("I", found).tobytes()
         if len(piece) <= LONGEST_PIECE:
             if len(self) >= KNOWN_PIECES:
                 self.clear()
