@@ -20,11 +20,15 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A plain decimal number: optional sign, digits with an optional fraction, and
 # an optional exponent. No spaces, no NaN or Infinity, no type suffix.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # An integer as JSON writes it (also the text of a quoted integer).
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 # The object must close the line: trailing text after the brace is junk.
-CLOSES_WITH_BRACE = r"\}[ \t\r\n]*$"
+CLOSES_WITH_BRACE = r"\}[ \t\r\n]*\z"
+
+# Stands after the line when it is parsed: a line that closes the surrounding
+# array early would otherwise hide what follows its object.
+END_MARK = "_end"
 
 LEVEL_SCHEMA = T.ArrayType(T.StructType([
     T.StructField("price", T.DoubleType()),
@@ -67,7 +71,7 @@ def parse_objects(df: DataFrame, text_fields: Iterable[str], level_fields: Itera
         line.rlike(CLOSES_WITH_BRACE).alias("_closed"),
         *[F.col(k) for k in keep]))))
     w = F.col("_w")
-    return parsed.where((F.size(w) == 1) & F.get(w, 0).isNotNull() & F.col("_closed")) \
+    return parsed.where(_object_and_mark(w) & F.col("_closed")) \
         .select(F.get(w, 0).alias("j"), *keep)
 
 
@@ -76,12 +80,18 @@ def _wrapped_parse(line: Column, text_fields: Iterable[str], array_fields: Itera
     fields = [T.StructField(name, T.StringType()) for name in text_fields]
     fields += [T.StructField(name, T.ArrayType(T.StringType())) for name in array_fields]
     fields += [T.StructField(name, _LEVELS_TEXT) for name in level_fields]
+    fields.append(T.StructField(END_MARK, T.StringType()))
     schema = T.ArrayType(T.StructType(fields))
-    return F.from_json(F.concat(F.lit("["), line, F.lit("]")), schema, STRICT_JSON)
+    return F.from_json(F.concat(F.lit("["), line, F.lit(f',{{"{END_MARK}":"1"}}]')), schema, STRICT_JSON)
+
+
+def _object_and_mark(wrapped: Column) -> Column:
+    """The line's object and the end mark, and nothing else, were read."""
+    return (F.size(wrapped) == 2) & F.get(wrapped, 0).isNotNull() & (F.get(wrapped, 1)[END_MARK] == "1")
 
 
 def _is_single_object(wrapped: Column, line: Column) -> Column:
-    return (F.size(wrapped) == 1) & F.get(wrapped, 0).isNotNull() & line.rlike(CLOSES_WITH_BRACE)
+    return _object_and_mark(wrapped) & line.rlike(CLOSES_WITH_BRACE)
 
 
 def strict_double(text: Column) -> Column:
@@ -110,8 +120,19 @@ def side_has_non_object(elements: Column) -> Column:
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Integer division rounding toward minus infinity, exact on longs."""
-    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+    """Integer division rounding toward minus infinity, exact on all longs."""
+    below = F.when(value % F.lit(divisor) < 0, 1).otherwise(0)
+    return F.call_function("div", value, F.lit(divisor)) - below
+
+
+def touched_bins(value: Column, tolerance: int) -> Column:
+    """The bins of width ``2 * tolerance`` that lie within the tolerance of a
+    long: its own and the nearer neighbour. Nothing is added to the value, so
+    the smallest and largest long have bins too."""
+    width = 2 * tolerance
+    own = floor_div(value, width)
+    upper = F.pmod(value, F.lit(width)) >= tolerance
+    return F.array(own, F.when(upper, own + 1).otherwise(own - 1))
 
 
 def compute_once(df: DataFrame, keep: Iterable[str], exprs: dict[str, Column]) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arbline.config import DEFAULTS
-from arbline.functions.decoding import floor_div
+from arbline.functions.decoding import floor_div, touched_bins
 
 QUOTE_SIDE_COLUMNS = ("ts_ms", "bid_price", "bid_qty", "ask_price", "ask_qty")
 _QUOTE_RENAMES = {"ts_ms": "ts_ms", "bid_price": "bid", "bid_qty": "bid_qty",
@@ -60,10 +60,8 @@ def interval_pairs(quotes: DataFrame, tolerance_ms: int = DEFAULTS.tolerance_ms,
     width = 2 * tolerance_ms
     a, a_cols = _venue(quotes, venue_a, "b", ("ingest_id",))
     b, b_cols = _venue(quotes, venue_b, "k", ("ingest_id",))
-    lo = floor_div(F.col("ts_ms") - tolerance_ms, width)
-    hi = floor_div(F.col("ts_ms") + tolerance_ms, width)
     left = a.where(F.col("symbol").isNotNull() & F.col("ts_ms").isNotNull()).select(
-        "symbol", F.explode(F.array_distinct(F.array(lo, hi))).alias("bin"), *a_cols)
+        "symbol", F.explode(touched_bins(F.col("ts_ms"), tolerance_ms)).alias("bin"), *a_cols)
     right = b.where(F.col("symbol").isNotNull() & F.col("ts_ms").isNotNull()).select(
         "symbol", floor_div(F.col("ts_ms"), width).alias("bin"), *b_cols)
     joined = left.join(right, ["symbol", "bin"]).where(

@@ -97,9 +97,10 @@ def confirmed_view(confirmed_rows: DataFrame) -> DataFrame:
 
 def round_shortest(value: Column, digits: int) -> Column:
     """Round half to even at ``digits`` decimals, applied to the shortest
-    decimal text of the double (so 2.675 rounds to 2.68, as written)."""
+    decimal text of the double (so 2.675 rounds to 2.68, as written). Values
+    of 1e20 and more have no decimals and stay as they are."""
     as_decimal = value.cast(T.StringType()).try_cast(T.DecimalType(38, 18))
-    return F.bround(as_decimal, digits).cast(T.DoubleType())
+    return F.coalesce(F.bround(as_decimal, digits).cast(T.DoubleType()), value)
 
 
 # Columns the live view keeps beside its own so candidates written by

@@ -25,6 +25,8 @@ SESSION_CONF = {
     # Reruns of a day overwrite only the partitions they write.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # Checkpoints that no plan refers to any more are removed.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

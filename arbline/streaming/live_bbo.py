@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from arbline.config import DEFAULTS, VIEW_LIVE
-from arbline.functions.decoding import floor_div, object_fields, strict_long
+from arbline.functions.decoding import floor_div, object_fields, strict_long, touched_bins
 from arbline.functions.timetext import millis_to_event_time
 from arbline.operators import decode, quotes, views
 from arbline.sources import serving
@@ -71,9 +71,15 @@ def folder_lines(spark: SparkSession, folder: str, layout: str = "text",
 def live_pairs(lines: DataFrame, tolerance_ms: int = DEFAULTS.tolerance_ms,
                watermark: str = DEFAULTS.watermark, venue_a: str = DEFAULTS.venue_a,
                venue_b: str = DEFAULTS.venue_b) -> DataFrame:
-    """Streaming venue A x venue B quote pairs within the tolerance."""
+    """Streaming venue A x venue B quote pairs within the tolerance.
+
+    A time too far off for a timestamp gets a fixed early event time, so that
+    it never moves the watermark; pairs are always held to the exact times.
+    """
     q = decode.decode_quotes(lines) \
-        .withColumn("event_time", millis_to_event_time(c("ts_ms") + EVENT_TIME_SHIFT_MS)) \
+        .withColumn("event_time", F.coalesce(
+            millis_to_event_time(F.try_add(c("ts_ms"), F.lit(EVENT_TIME_SHIFT_MS))),
+            F.timestamp_millis(F.lit(EVENT_TIME_SHIFT_MS)))) \
         .withWatermark("event_time", watermark)
     width = 2 * tolerance_ms
     side_cols = ["ts_ms", "bid_price", "bid_qty", "ask_price", "ask_qty", "event_time"]
@@ -81,15 +87,15 @@ def live_pairs(lines: DataFrame, tolerance_ms: int = DEFAULTS.tolerance_ms,
              "ask_qty": "ask_qty", "event_time": "time"}
     a = q.where(c("exchange") == F.lit(venue_a)).select(
         c("symbol").alias("symbol"),
-        F.explode(F.array_distinct(F.array(floor_div(c("ts_ms") - tolerance_ms, width),
-                                           floor_div(c("ts_ms") + tolerance_ms, width)))).alias("a_bin"),
+        F.explode(touched_bins(c("ts_ms"), tolerance_ms)).alias("a_bin"),
         *[c(x).alias(f"b_{names[x]}") for x in side_cols])
     b = q.where(c("exchange") == F.lit(venue_b)).select(
         c("symbol").alias("k_symbol"), floor_div(c("ts_ms"), width).alias("k_bin"),
         *[c(x).alias(f"k_{names[x]}") for x in side_cols])
     tol = F.expr(f"INTERVAL {int(tolerance_ms)} MILLISECONDS")
     return a.join(b, (c("symbol") == c("k_symbol")) & (c("a_bin") == c("k_bin"))
-                  & (c("b_time") >= c("k_time") - tol) & (c("b_time") <= c("k_time") + tol))
+                  & (c("b_time") >= c("k_time") - tol) & (c("b_time") <= c("k_time") + tol)
+                  & (F.abs(c("b_ts_ms") - c("k_ts_ms")) <= tolerance_ms))
 
 
 def live_signals(lines: DataFrame, fee: float = DEFAULTS.fee, tolerance_ms: int = DEFAULTS.tolerance_ms,
