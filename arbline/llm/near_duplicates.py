@@ -171,7 +171,8 @@ def compare_clusters(documents: DataFrame, clusters: DataFrame, words: int, perc
             links += confirm(ids[part], [sets[i] for i in part], left[part], percent)
         return pa.table([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    texts = documents.select(documents["doc_id"].cast("bigint"), "text").join(members, "doc_id")
+    # The list of members grows with the documents, so it is never broadcast, however small it is today.
+    texts = documents.select(documents["doc_id"].cast("bigint"), "text").join(members.hint("merge"), "doc_id")
     return texts.groupBy("bin", "low", "high").applyInArrow(compare, "a bigint, b bigint")
 
 
