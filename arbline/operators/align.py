@@ -32,6 +32,14 @@ def _venue(df: DataFrame, venue: str, prefix: str,
     return df.where(F.col("exchange") == F.lit(venue)), cols
 
 
+def pairable(rows: DataFrame, venue_a: str = DEFAULTS.venue_a, venue_b: str = DEFAULTS.venue_b) -> DataFrame:
+    """Quotes or books that can pair within a second: of either venue, with a
+    symbol and a time. Applied before repeats are removed, it keeps all others
+    out of every shuffle."""
+    return rows.where(F.col("exchange").isin(venue_a, venue_b) & F.col("symbol").isNotNull()
+                      & F.col("time_sec").isNotNull())
+
+
 def quote_pairs(quotes: DataFrame, venue_a: str = DEFAULTS.venue_a,
                 venue_b: str = DEFAULTS.venue_b) -> DataFrame:
     """Every (venue A quote, venue B quote) of the same symbol and second.

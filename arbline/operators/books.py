@@ -100,7 +100,7 @@ def score_depth(pairs: DataFrame, fee: float = DEFAULTS.fee,
 
 def depth_opportunities(books: DataFrame, budget: float = DEFAULTS.budget,
                         fee: float = DEFAULTS.fee) -> DataFrame:
-    """Depth arbitrage from deduplicated books (clustered on symbol and second)."""
+    """Depth arbitrage from deduplicated books (one per venue, symbol and second)."""
     pairs = book_pairs(with_buy_fill(books, budget), extra=("fill",))
     return score_depth(pairs, fee).select(*DEPTH_COLUMNS)
 

@@ -1,9 +1,9 @@
 """The daily batch jobs: best quotes, depth, and trade confirmation.
 
 Each job reads one archive day (a pushed-down or partition-pruned filter on
-``dt``), skips an empty day without writing, appends its rows to a history
-table partitioned by output day, and upserts its serving view with the run day
-as version. The scored result is checkpointed once to the shared folder, so the
+``dt``), records its rows in a history table partitioned by output day, and
+upserts its serving view with the run day as version. Both replace what an
+earlier run of the day wrote, also when the day now has no result. The scored result is checkpointed once to the shared folder, so the
 history write, the serving write and the returned rows do not recompute the
 plan, and a lost executor does not send the job back to the raw archive.
 """
@@ -39,7 +39,7 @@ CONFIRMED_HISTORY_COLUMNS = ["rowkey", "readable_time", "symbol", "direction", "
 
 @dataclass
 class RunResult:
-    """What one daily run wrote: its history rows (empty when it skipped)."""
+    """What one daily run wrote: its history rows (none when the day had no result)."""
     table: str
     day: str
     rows: DataFrame
@@ -51,41 +51,38 @@ def _stamp(rows: DataFrame, columns: list[str]) -> DataFrame:
                        F.to_date(c("readable_time")).alias("dt"))
 
 
-def _empty_history(spark: SparkSession, like: DataFrame, columns: list[str]) -> DataFrame:
-    return _stamp(like, columns).limit(0)
+def _open_tables(spark: SparkSession, root: str, table: str, view: str, scored: DataFrame,
+                 columns: list[str], view_rows) -> None:
+    history.open_history(spark, root, table, _stamp(scored, columns).schema)
+    serving.open_view(spark, root, view, view_rows(scored).schema)
 
 
 def _finish(spark: SparkSession, root: str, table: str, view: str, day: str,
             scored: DataFrame, columns: list[str], view_rows) -> RunResult:
     scored = materialize(scored)
-    if scored.isEmpty():
-        return RunResult(table, day, _empty_history(spark, scored, columns), False)
     history.write_history(_stamp(scored, columns), root, table, day)
     serving.upsert(view_rows(scored), root, view, day)
     written = history.read_history(spark, root, table).where(c("run_day") == F.lit(day)).drop("run_day")
-    return RunResult(table, day, written, True)
+    return RunResult(table, day, written, not scored.isEmpty())
 
 
 def best_quotes_of(quote_lines: DataFrame) -> DataFrame:
     """Gross best-quote opportunities from archive rows (any day selection)."""
-    q = dedup.dedup_quotes(decode.usable_quotes(decode.decode_quotes(quote_lines)), cluster=True)
+    q = dedup.dedup_quotes(align.pairable(decode.usable_quotes(decode.decode_quotes(quote_lines))))
     return quotes.score_gross(align.quote_pairs(q))
 
 
 def depth_of(book_lines: DataFrame, budget: float = DEFAULTS.budget,
              fee: float = DEFAULTS.fee) -> DataFrame:
     """Depth opportunities from archive rows (any day selection)."""
-    b = dedup.dedup_books(decode.usable_books(decode.decode_books(book_lines)), cluster=True)
+    b = dedup.dedup_books(align.pairable(decode.usable_books(decode.decode_books(book_lines))))
     return books.depth_opportunities(b, budget, fee)
 
 
 def run_bbo_day(spark: SparkSession, quote_archive: DataFrame, day: str, root: str) -> RunResult:
     """Pair one archive day's venue quotes by second and record every pair
     with a positive gross return."""
-    lines = scan_day(quote_archive, day)
-    if lines.isEmpty():
-        return RunResult(HISTORY_BBO, day, _empty_history(spark, best_quotes_of(lines), BBO_HISTORY_COLUMNS), False)
-    return _finish(spark, root, HISTORY_BBO, VIEW_BBO, day, best_quotes_of(lines),
+    return _finish(spark, root, HISTORY_BBO, VIEW_BBO, day, best_quotes_of(scan_day(quote_archive, day)),
                    BBO_HISTORY_COLUMNS, views.bbo_view)
 
 
@@ -93,24 +90,18 @@ def run_depth_day(spark: SparkSession, book_archive: DataFrame, day: str, root:
                   budget: float = DEFAULTS.budget, fee: float = DEFAULTS.fee) -> RunResult:
     """Price a round trip through one archive day's paired books and record
     the profitable ones."""
-    lines = scan_day(book_archive, day)
-    if lines.isEmpty():
-        return RunResult(HISTORY_DEPTH, day, _empty_history(spark, depth_of(lines), DEPTH_HISTORY_COLUMNS), False)
-    return _finish(spark, root, HISTORY_DEPTH, VIEW_DEPTH, day, depth_of(lines, budget, fee),
-                   DEPTH_HISTORY_COLUMNS, views.depth_view)
+    scored = depth_of(scan_day(book_archive, day), budget, fee)
+    return _finish(spark, root, HISTORY_DEPTH, VIEW_DEPTH, day, scored, DEPTH_HISTORY_COLUMNS, views.depth_view)
 
 
 def confirmations_of(book_lines: DataFrame, trade_lines: DataFrame,
-                     horizon_s: int = DEFAULTS.horizon_s, compute_once: bool = True) -> DataFrame:
+                     horizon_s: int = DEFAULTS.horizon_s) -> DataFrame:
     """Confirmed (opportunity, buy bar, sell bar) rows from archive rows.
 
-    Opportunities and bars each feed two joins, so by default each is
-    computed once into the shared folder before the joins."""
-    bars = trades.trade_bars(decode.decode_trades(trade_lines))
-    opportunities = depth_of(book_lines)
-    if compute_once:
-        bars, opportunities = materialize(bars), materialize(opportunities)
-    return trades.confirmed_pairs(opportunities, bars, horizon_s)
+    Opportunities and bars each feed two joins, so each is computed once into
+    the shared folder before the joins."""
+    bars = materialize(trades.trade_bars(decode.decode_trades(trade_lines)))
+    return trades.confirmed_pairs(materialize(depth_of(book_lines)), bars, horizon_s)
 
 
 def run_confirmation_day(spark: SparkSession, book_archive: DataFrame, trade_archive: DataFrame,
@@ -122,9 +113,6 @@ def run_confirmation_day(spark: SparkSession, book_archive: DataFrame, trade_arc
     them)."""
     book_lines = scan_day(book_archive, day)
     trade_lines = scan_days(trade_archive, trade_days or [day])
-    if book_lines.isEmpty() or trade_lines.isEmpty():
-        empty = confirmations_of(book_lines, trade_lines, compute_once=False)
-        return RunResult(HISTORY_CONFIRMED, day, _empty_history(spark, empty, CONFIRMED_HISTORY_COLUMNS), False)
     return _finish(spark, root, HISTORY_CONFIRMED, VIEW_CONFIRMED, day,
                    confirmations_of(book_lines, trade_lines), CONFIRMED_HISTORY_COLUMNS, views.confirmed_view)
 
@@ -136,10 +124,15 @@ def archive_days(archive: DataFrame) -> list[str]:
 
 def backfill_bbo(spark: SparkSession, quote_archive: DataFrame, root: str) -> list[RunResult]:
     """Run the best-quote job once per archive day, in day order."""
+    _open_tables(spark, root, HISTORY_BBO, VIEW_BBO, best_quotes_of(quote_archive), BBO_HISTORY_COLUMNS,
+                 views.bbo_view)
     return [run_bbo_day(spark, quote_archive, day, root) for day in archive_days(quote_archive)]
 
 
 def backfill_depth(spark: SparkSession, book_archive: DataFrame, root: str) -> list[RunResult]:
+    """Run the depth job once per archive day, in day order."""
+    _open_tables(spark, root, HISTORY_DEPTH, VIEW_DEPTH, depth_of(book_archive), DEPTH_HISTORY_COLUMNS,
+                 views.depth_view)
     return [run_depth_day(spark, book_archive, day, root) for day in archive_days(book_archive)]
 
 

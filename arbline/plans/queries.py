@@ -80,13 +80,12 @@ def book_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- best quotes
 
-def _clustered_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    quotes_ = decode.usable_quotes(decode_quotes(spark, folder))
-    return dedup.dedup_quotes(quotes_, cluster=True)
+def _pairable_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    return dedup.dedup_quotes(align.pairable(decode.usable_quotes(decode_quotes(spark, folder))))
 
 
 def quote_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return align.quote_pairs(_clustered_quotes(spark, folder))
+    return align.quote_pairs(_pairable_quotes(spark, folder))
 
 
 def bbo_arbitrage(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,12 +112,12 @@ def mislabeled_signals(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- order books
 
-def _clustered_books(spark: SparkSession, folder: str) -> DataFrame:
-    return dedup.dedup_books(decode.usable_books(decode_books(spark, folder)), cluster=True)
+def _pairable_books(spark: SparkSession, folder: str) -> DataFrame:
+    return dedup.dedup_books(align.pairable(decode.usable_books(decode_books(spark, folder))))
 
 
 def book_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return align.book_pairs(_clustered_books(spark, folder)).select(
+    return align.book_pairs(_pairable_books(spark, folder)).select(
         "symbol", "time_sec", "b_ts_ms", "k_ts_ms", "b_asks", "b_bids", "k_asks", "k_bids")
 
 
@@ -131,18 +130,18 @@ def book_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def depth_arbitrage(spark: SparkSession, folder: str) -> DataFrame:
-    return books.depth_opportunities(_clustered_books(spark, folder), DEFAULTS.budget, DEFAULTS.fee)
+    return books.depth_opportunities(_pairable_books(spark, folder), DEFAULTS.budget, DEFAULTS.fee)
 
 
 def depth_arbitrage_with_fee(spark: SparkSession, folder: str) -> DataFrame:
-    return books.depth_opportunities(_clustered_books(spark, folder), DEFAULTS.budget, CHARGED_FEE)
+    return books.depth_opportunities(_pairable_books(spark, folder), DEFAULTS.budget, CHARGED_FEE)
 
 
 LADDER_BUDGETS = [100.0, 500.0, 2000.0, 10000.0]
 
 
 def depth_budget_ladder(spark: SparkSession, folder: str) -> DataFrame:
-    return books.budget_ladder(align.book_pairs(_clustered_books(spark, folder)), LADDER_BUDGETS)
+    return books.budget_ladder(align.book_pairs(_pairable_books(spark, folder)), LADDER_BUDGETS)
 
 
 # ---------------------------------------------------------------- trades and confirmation
@@ -347,15 +346,13 @@ def daily_batch_run(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) ->
 # ---------------------------------------------------------------- raw tables and quality
 
 def raw_tables_register(spark: SparkSession, folder: str) -> DataFrame:
-    """Land each archive as JSON-line text under ``<kind>/dt=.../``, register
-    it as an external table partitioned by ``dt``, discover its partitions,
-    and read the three tables back with their kind."""
+    """Land each archive as a catalog table partitioned by ``dt`` and read the
+    three tables back with their kind."""
     root = new_workspace(spark, "raw-archive")
     out = None
     for kind in (KIND_QUOTE, KIND_BOOK, KIND_TRADE):
-        location = f"{root}/{kind}"
-        arch.write_archive(tables.archive_of(spark, folder, kind), location)
-        registered = arch.register_archive_table(spark, arch.RAW_TABLE_NAMES[kind], location)
+        registered = arch.land_archive_table(tables.archive_of(spark, folder, kind), root,
+                                             arch.RAW_TABLE_NAMES[kind])
         rows = registered.select(F.lit(kind).alias("kind"), "line", "dt")
         out = rows if out is None else out.unionByName(rows)
     return out
@@ -433,16 +430,14 @@ def live_bbo_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _replay_arrivals(spark: SparkSession, arrivals: DataFrame, count: int, root: str) -> None:
-    """Land arrivals one at a time as JSON-line files and, after each, run the
-    live job on the same checkpoint until it has processed what arrived; the
-    job stops and restarts at every arrival, compacting its view every other
-    batch."""
+    """Land arrivals one at a time and, after each, run the live job on the same
+    checkpoint until it has processed what arrived; the job stops and restarts
+    at every arrival."""
     inbox = f"{root}/arrivals"
-    for arrival in range(count):
+    for arrival in range(max(count, 1)):
         live_bbo.land_arrival(arrivals, inbox, arrival)
-        lines = live_bbo.folder_lines(spark, inbox, layout="text").select("line", F.lit("").alias("dt"))
-        q = live_bbo.start_live_job(lines, root, f"{root}/checkpoint", DEFAULTS.fee, available_now=True,
-                                    compact_every=2)
+        lines = live_bbo.folder_lines(spark, inbox, layout="table").select("line", "dt")
+        q = live_bbo.start_live_job(lines, root, f"{root}/checkpoint", DEFAULTS.fee, available_now=True)
         q.awaitTermination()
 
 
@@ -453,7 +448,7 @@ def live_signals_late_data(spark: SparkSession, folder: str) -> DataFrame:
     the signals emitted, with the micro-batch that emitted each."""
     root = new_workspace(spark, "live-late")
     tagged, days = live_bbo.day_arrivals(tables.quote_archive(spark, folder))
-    _replay_arrivals(spark, materialize(tagged), len(days), root)
+    _replay_arrivals(spark, materialize(tagged), days, root)
     return live_bbo.read_signal_log(spark, root, with_batch=True)
 
 

@@ -22,8 +22,9 @@ SESSION_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Reruns of a day overwrite only the partitions they write.
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # An overwrite replaces all of the partition it names: a rerun that yields
+    # fewer output days leaves nothing of the earlier run behind.
+    "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.ui.enabled": "false",
     # Checkpoints that no plan refers to any more are removed.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -14,19 +14,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from arbline.sources.partitioned import open_database, open_table, table_name
 
 ARCHIVE_SCHEMA = "line string, dt string"
 
+# Ends each message in text archives that the library writes. JSON cannot hold
+# this character unescaped, so messages that span several lines stay whole.
+RECORD_SEPARATOR = "\x1e"
+
 # Catalog table names under which each archive kind is registered.
 RAW_TABLE_NAMES = {"bbo": "raw_bbo_json", "depth": "raw_depth_json", "trade": "raw_trades_json"}
 
 
-def read_archive(spark: SparkSession, path: str, layout: str = "table") -> DataFrame:
-    """The archive at ``path`` as ``(line, dt)``."""
+def read_archive(spark: SparkSession, path: str, layout: str = "table",
+                 line_sep: str = RECORD_SEPARATOR) -> DataFrame:
+    """The archive at ``path`` as ``(line, dt)``. Pass ``line_sep="\\n"`` for text
+    archives with a message on each line."""
     if layout == "table":
         return spark.read.parquet(path).select("line", "dt")
     if layout == "text":
-        return spark.read.schema(ARCHIVE_SCHEMA).option("lineSep", "\n").text(path)
+        return spark.read.schema(ARCHIVE_SCHEMA).option("lineSep", line_sep).text(path)
     raise ValueError(f"unknown archive layout {layout!r}")
 
 
@@ -64,30 +73,40 @@ def sample_lines(archive: DataFrame, n: int = 5) -> DataFrame:
 
 
 def write_archive(lines: DataFrame, root: str, mode: str = "append") -> None:
-    """Write ``(line, dt)`` as JSON-line text under ``root/dt=.../``.
+    """Write JSON messages ``(line, dt)`` as text under ``root/dt=.../``.
 
     Each task writes its own rows (sorted by day, so one open file at a time)
     into the day folders; no day is funnelled through a single task.
     """
     lines.select("line", "dt").sortWithinPartitions("dt").write.mode(mode) \
-        .option("lineSep", "\n").partitionBy("dt").text(root)
+        .option("lineSep", RECORD_SEPARATOR).partitionBy("dt").text(root)
+
+
+def land_archive_table(lines: DataFrame, root: str, name: str) -> DataFrame:
+    """Write archive rows, of any text, as Parquet by ``dt`` under ``root`` and
+    register them there as table ``name``, with their days as partitions."""
+    spark = lines.sparkSession
+    lines.select("line", "dt").sortWithinPartitions("dt").write.mode("append").partitionBy("dt") \
+        .parquet(f"{root.rstrip('/')}/{name}")
+    return spark.table(open_table(spark, root, name, StructType.fromDDL(ARCHIVE_SCHEMA), ["dt"]))
 
 
-def register_archive_table(spark: SparkSession, name: str, location: str,
-                           fmt: str = "text") -> DataFrame:
-    """Register the archive at ``location`` as an external table
-    ``name(line, dt)`` partitioned by ``dt`` and discover its day partitions."""
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    options = "OPTIONS (lineSep '\\n') " if fmt == "text" else ""
-    spark.sql(f"CREATE TABLE `{name}` (line STRING, dt STRING) USING {fmt} {options}"
-              f"PARTITIONED BY (dt) LOCATION '{location}'")
-    spark.sql(f"ALTER TABLE `{name}` RECOVER PARTITIONS")
-    return spark.table(name)
+def register_archive_table(spark: SparkSession, root: str, name: str, location: str,
+                           line_sep: str = "\\n") -> DataFrame:
+    """Register the text archive at ``location`` in place as table ``name`` of
+    the root's database and discover its day partitions. ``line_sep`` is
+    spelled as in SQL text. An existing table is not replaced."""
+    open_database(spark, root)
+    table = table_name(root, name)
+    spark.sql(f"CREATE TABLE {table} (line STRING, dt STRING) USING text OPTIONS (lineSep '{line_sep}') "
+              "PARTITIONED BY (dt) LOCATION {location}", location=location)
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    return spark.table(table)
 
 
-def table_partitions(spark: SparkSession, name: str) -> list[str]:
+def table_partitions(spark: SparkSession, root: str, name: str) -> list[str]:
     """The ``dt`` values the catalog knows for a registered archive table."""
-    return [row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS `{name}`").collect()]
+    return [row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {table_name(root, name)}").collect()]
 
 
 def dead_letter_path(root: str) -> str:

@@ -1,33 +1,34 @@
-"""Append-only result history, partitioned by output day.
+"""Result history: catalog tables partitioned by run and output day.
 
-Each daily run writes its rows under ``dt=<output day>/run_day=<archive day>``.
-Writes use dynamic partition overwrite, so a rerun of a day replaces exactly
-the partitions that day's run writes and leaves every other run's rows alone,
-even rows that share an output ``dt`` with it.
+A daily run owns ``run_day=<archive day>`` and replaces all of it, so a rerun on
+corrected input leaves none of the earlier run's rows behind and touches no
+other run's, even where they share an output ``dt``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from arbline.sources.partitioned import open_table, replace_partition, table_name
 
-def history_path(root: str, table: str) -> str:
-    return f"{root.rstrip('/')}/history/{table}"
+
+def open_history(spark: SparkSession, root: str, table: str, schema: StructType) -> str:
+    """Create the history table of rows with ``schema`` (which has ``dt``)."""
+    schema = StructType(schema.fields).add("run_day", "string")
+    return open_table(spark, root, table, schema, ["run_day", "dt"], "history")
 
 
 def write_history(rows: DataFrame, root: str, table: str, run_day: str) -> None:
-    """Write one run's rows (which carry ``dt``) for archive day ``run_day``.
+    """Make ``rows`` the history of archive day ``run_day``.
 
     Every task writes its own rows into the day folders they belong to, so a
     large day is written by as many tasks as produced it."""
-    rows.withColumn("run_day", F.lit(run_day)).sortWithinPartitions("dt") \
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("dt", "run_day").parquet(history_path(root, table))
+    name = open_history(rows.sparkSession, root, table, rows.schema)
+    replace_partition(rows, name, "run_day", run_day)
 
 
 def read_history(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The whole history table, with ``dt`` as a date and ``run_day`` as text."""
-    return spark.read.option("basePath", history_path(root, table)) \
-        .parquet(history_path(root, table)) \
-        .withColumn("dt", F.col("dt").cast("date")).withColumn("run_day", F.col("run_day").cast("string"))
+    return spark.table(table_name(root, table))

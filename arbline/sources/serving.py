@@ -1,53 +1,35 @@
-"""A keyed serving store on files: last write per row key wins.
+"""A keyed serving store in catalog tables: last write per row key wins.
 
-Each write (a daily run or a micro-batch) goes to its own ``version=<v>``
-partition with dynamic partition overwrite, so retrying the same write
-replaces it instead of adding to it. Readers resolve each row key to the row of
-its greatest version. Rows are sorted by key inside each file, so a key lookup
-reads few row groups. ``compact`` writes the resolved view as a snapshot;
-reads then start from the latest snapshot and only look at newer versions.
+Each write (a daily run or a micro-batch) owns a ``version`` partition and
+replaces all of it, so retrying a write never adds to it, and a retry without
+rows leaves none. Readers resolve each row key to the row of its greatest
+version. Rows are sorted by key inside each file, so a key lookup reads few row
+groups.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from arbline.sources.partitioned import open_table, replace_partition, table_name
 
-def view_path(root: str, view: str) -> str:
-    return f"{root.rstrip('/')}/serving/{view}"
+
+def open_view(spark: SparkSession, root: str, view: str, schema: StructType) -> str:
+    """Create the view of rows with ``schema`` (which has ``rowkey``)."""
+    return open_table(spark, root, view, StructType(schema.fields).add("version", "string"), ["version"], "serving")
 
 
 def upsert(rows: DataFrame, root: str, view: str, version: str) -> None:
-    """Write ``rows`` (one per ``rowkey``) as version ``version`` of the view.
+    """Make ``rows`` (one per ``rowkey``) version ``version`` of the view.
 
     Rows with an empty key are skipped. Versions must grow with time: ``yyyy-MM-dd``
     days for daily runs, batch ids for micro-batches.
     """
     keyed = rows.where(F.col("rowkey").isNotNull() & (F.length("rowkey") > 0))
-    keyed.withColumn("version", F.lit(version)).sortWithinPartitions("rowkey") \
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("version").parquet(view_path(root, view))
-
-
-def snapshot_path(root: str, view: str) -> str:
-    return f"{root.rstrip('/')}/serving_snapshots/{view}"
-
-
-def _stored(spark: SparkSession, root: str, view: str) -> DataFrame:
-    """Rows a read must consider: the latest snapshot, if any, plus every
-    version written after it (older versions are already in the snapshot)."""
-    versions = spark.read.parquet(view_path(root, view))
-    try:
-        snapshots = spark.read.parquet(snapshot_path(root, view))
-    except AnalysisException:
-        return versions
-    latest = snapshots.agg(F.max("snapshot")).first()[0]
-    base = snapshots.where(F.col("snapshot") == F.lit(latest)).drop("snapshot")
-    covered = base.agg(F.max("version")).first()[0]
-    newer = versions.where(F.col("version") > F.lit(covered)) if covered is not None else versions
-    return newer.unionByName(base.select(*versions.columns))
+    name = open_view(rows.sparkSession, root, view, rows.schema)
+    replace_partition(keyed.sortWithinPartitions("rowkey"), name, "version", version)
 
 
 def _resolve(stored: DataFrame, rank: list[Column] | None) -> DataFrame:
@@ -76,22 +58,7 @@ def read_view(spark: SparkSession, root: str, view: str, with_version: bool = Fa
     "best candidate" rather than "last write" (such as live signals, where one
     key can get candidates in several micro-batches).
     """
-    stored = _stored(spark, root, view)
+    stored = spark.table(table_name(root, view))
     cols = [c for c in stored.columns if c != "version"]
-    out = _resolve(stored, rank).select(*cols, F.col("version").cast("string").alias("version"))
+    out = _resolve(stored, rank).select(*cols, "version")
     return out if with_version else out.drop("version")
-
-
-def compact(spark: SparkSession, root: str, view: str, rank: list[Column] | None = None) -> None:
-    """Write the resolved view as a snapshot, so later reads skip every
-    version it covers. Nothing is deleted; a snapshot is named by the newest
-    version it includes, and rerunning a compaction rewrites the same one.
-    Compact only versions that are final: a version at or before the snapshot
-    that is rewritten afterwards is not read again."""
-    resolved = _resolve(_stored(spark, root, view), rank)
-    newest = resolved.agg(F.max("version")).first()[0]
-    if newest is None:
-        return
-    resolved.withColumn("snapshot", F.lit(str(newest))).sortWithinPartitions("rowkey") \
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("snapshot").parquet(snapshot_path(root, view))

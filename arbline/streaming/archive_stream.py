@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from arbline.functions.decoding import object_fields, strict_long
 from arbline.functions.timetext import utc_day_text
+from arbline.sources.archive import RECORD_SEPARATOR
 
 c = F.col
 
@@ -37,7 +38,7 @@ def start_archiver(lines: DataFrame, archive_root: str, dead_letter_root: str, c
         w = df.writeStream.format(fmt).option("path", path) \
             .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{name}").partitionBy("dt")
         if fmt == "text":
-            w = w.option("lineSep", "\n")
+            w = w.option("lineSep", RECORD_SEPARATOR)
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="0 seconds")
         queries.append(w.start())
     return queries

@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from arbline.config import DEFAULTS, VIEW_LIVE
 from arbline.functions.decoding import floor_div, object_fields, strict_long, touched_bins
@@ -32,9 +33,13 @@ from arbline.functions.timetext import millis_to_event_time
 from arbline.operators import decode, quotes, views
 from arbline.sources import serving
 from arbline.sources.archive import ARCHIVE_SCHEMA
+from arbline.sources.partitioned import open_table, replace_partition, table_name
 
 c = F.col
 
+# The table of every signal emitted, partitioned by micro-batch.
+SIGNAL_LOG = "signals"
+
 # Spark starts every streaming query with its watermark at the epoch and treats
 # rows at or before the watermark as late, even in the first micro-batch. The
 # archive holds ingestion times of 0 (a damaged clock) that still pair with each
@@ -104,40 +109,39 @@ def live_signals(lines: DataFrame, fee: float = DEFAULTS.fee, tolerance_ms: int
     return quotes.score_signals(live_pairs(lines, tolerance_ms, watermark), fee)
 
 
-def signal_log_path(root: str) -> str:
-    return f"{root.rstrip('/')}/signals"
+def _open_outputs(spark: SparkSession, root: str, signals: DataFrame) -> str:
+    serving.open_view(spark, root, VIEW_LIVE, views.live_view(signals, keep_rank=True).schema)
+    return open_table(spark, root, SIGNAL_LOG, StructType(signals.schema.fields).add("batch_id", "long"),
+                      ["batch_id"])
 
 
-def batch_writer(root: str, compact_every: int | None = None):
+def batch_writer(root: str):
     """``foreachBatch`` sink: log the batch's signals and upsert the view.
 
-    Empty batches write nothing. A replayed batch overwrites its own log
-    partition and view version, so it changes nothing. With
-    ``compact_every``, every that-many batches the live view is compacted so
-    reads stay cheap however many batches have run.
+    Empty batches write nothing. A replayed batch replaces its own log
+    partition and view version, so it changes nothing.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
+        log = _open_outputs(batch.sparkSession, root, batch)
         batch = batch.persist()
         try:
-            if batch.isEmpty():
-                return
-            batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-                .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id") \
-                .parquet(signal_log_path(root))
-            serving.upsert(views.live_view(batch, keep_rank=True), root, VIEW_LIVE, f"{batch_id:012d}")
-            if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-                serving.compact(batch.sparkSession, root, VIEW_LIVE, rank=views.live_rank())
+            if not batch.isEmpty():
+                replace_partition(batch, log, "batch_id", str(batch_id))
+                serving.upsert(views.live_view(batch, keep_rank=True), root, VIEW_LIVE, f"{batch_id:012d}")
         finally:
             batch.unpersist()
     return write
 
 
 def start_live_job(lines: DataFrame, root: str, checkpoint: str, fee: float = DEFAULTS.fee,
-                   available_now: bool = False, trigger_interval: str = "0 seconds",
-                   query_name: str | None = None, compact_every: int | None = None) -> StreamingQuery:
+                   available_now: bool = False, trigger_interval: str = "1 minute",
+                   query_name: str | None = None) -> StreamingQuery:
     """Start the live job. With ``available_now`` it processes everything
-    available at start and stops; otherwise it runs continuously."""
-    writer = live_signals(lines, fee).writeStream.foreachBatch(batch_writer(root, compact_every)) \
+    available at start and stops; otherwise it runs continuously, with one
+    partition written to each output per trigger."""
+    signals = live_signals(lines, fee)
+    _open_outputs(lines.sparkSession, root, lines.sparkSession.createDataFrame([], signals.schema))
+    writer = signals.writeStream.foreachBatch(batch_writer(root)) \
         .option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
@@ -155,7 +159,7 @@ def read_live_view(spark: SparkSession, root: str) -> DataFrame:
 def read_signal_log(spark: SparkSession, root: str, with_batch: bool = False) -> DataFrame:
     """Every signal the job emitted, across all runs."""
     cols = quotes.SIGNAL_COLUMNS + (["batch_id"] if with_batch else [])
-    return spark.read.parquet(signal_log_path(root)).select(*cols)
+    return spark.table(table_name(root, SIGNAL_LOG)).select(*cols)
 
 
 def time_ordered_arrivals(archive: DataFrame, arrivals: int) -> DataFrame:
@@ -174,19 +178,15 @@ def time_ordered_arrivals(archive: DataFrame, arrivals: int) -> DataFrame:
 
 
 def land_arrival(arrivals: DataFrame, folder: str, arrival: int) -> None:
-    """Write one arrival's lines as JSON-line text under ``folder``."""
-    arrivals.where(c("arrival") == arrival).select("line").write.mode("append") \
-        .option("lineSep", "\n").text(f"{folder.rstrip('/')}/arrival={arrival}")
+    """Write one arrival's archive rows under ``folder``."""
+    arrivals.where(c("arrival") == arrival).select("line", "dt").write.mode("append") \
+        .parquet(f"{folder.rstrip('/')}/arrival={arrival}")
 
 
-def day_arrivals(archive: DataFrame) -> tuple[DataFrame, list[str]]:
+def day_arrivals(archive: DataFrame) -> tuple[DataFrame, int]:
     """Tag each archive row with its archive day's rank as ``arrival``, so a
     replay can deliver the days in the order they arrived. Returns the tagged
-    rows and the days (a small list) in order."""
-    days = [r[0] for r in archive.select("dt").distinct().orderBy("dt").collect()]
-    arrival = F.lit(None).cast("int")
-    for i, day in enumerate(days):
-        arrival = F.when(c("dt") == F.lit(day), F.lit(i)).otherwise(arrival)
-    return archive.withColumn("arrival", arrival), days
-
-
+    rows and the number of days."""
+    days = archive.select("dt").distinct().orderBy("dt").collect()
+    ranks = archive.sparkSession.createDataFrame([(d[0], i) for i, d in enumerate(days)], "dt string, arrival int")
+    return archive.join(ranks, "dt"), len(days)

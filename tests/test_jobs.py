@@ -88,7 +88,6 @@ def test_roi_quantiles_are_group_values_of_the_right_rank(spark, folder):
 
 
 def test_missing_day_returns_nothing_and_writes_nothing(spark, folder):
-    import os
     from arbline.plans import daily
     from arbline.session import new_workspace
     from arbline.sources import history, tables
@@ -99,7 +98,8 @@ def test_missing_day_returns_nothing_and_writes_nothing(spark, folder):
                                        tables.trade_archive(spark, folder), "2030-01-01", root)]
     for run in runs:
         assert not run.wrote and run.rows.count() == 0
-        assert not os.path.exists(history.history_path(root, run.table).replace("file:", ""))
+        assert history.read_history(spark, root, run.table).count() == 0
+        assert not history.read_history(spark, root, run.table).inputFiles()
 
 
 def test_raw_sample_returns_unchanged_table_rows(spark, folder):

@@ -62,6 +62,41 @@ def test_venue_self_join_scans_quotes_once(spark, folder):
     assert plan.count("from_json") == 1
 
 
+def test_rows_that_cannot_pair_are_left_out_before_any_shuffle(spark, folder):
+    for name in ("bbo_arbitrage", "depth_arbitrage"):
+        plan = spark_plan(getattr(queries, name)(spark, folder))
+        below = plan[plan.rindex("SortAggregate"):] if "SortAggregate" in plan else plan[plan.rindex("Aggregate"):]
+        assert "IN (binance,kraken)" in below and "isnotnull" in below.lower(), name
+
+
+def test_a_busy_second_is_paired_by_several_tasks(spark):
+    from pyspark.sql import functions as F
+    from arbline.operators import align
+    quotes = spark.range(6000).select(
+        F.when(F.col("id") % 20 == 0, "kraken").otherwise("binance").alias("exchange"),
+        F.when(F.col("id") < 5600, "ETH/USDT").otherwise(F.concat(F.lit("S"), F.col("id") % 97)).alias("symbol"),
+        F.lit(1).alias("time_sec"), F.col("id").alias("ts_ms"),
+        *[F.rand(i).alias(c) for i, c in enumerate(("bid_price", "bid_qty", "ask_price", "ask_qty"))])
+    quotes = quotes.repartition(16)
+    low = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+           "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+           "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+           "spark.sql.shuffle.partitions": "24", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in low}
+    try:
+        for k, v in low.items():
+            spark.conf.set(k, v)
+        # The sum keeps the quotes' columns in the shuffle.
+        tasks = align.quote_pairs(quotes).withColumn("task", F.spark_partition_id()).groupBy("task").agg(
+            F.count_if(F.col("symbol") == "ETH/USDT").alias("count"),
+            F.sum(F.expr("b_bid + b_bid_qty + b_ask + k_bid + k_bid_qty + k_ask"))).where("count > 0").collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(t["count"] for t in tasks) == 280 * 5320
+    assert len(tasks) > 1
+
+
 def test_day_parameter_is_a_value_not_sql(spark, folder):
     # Made-up hostile day text: it must match nothing rather than widen the scan.
     assert queries.raw_day_scan(spark, folder, "2026-03-15' OR '1'='1").count() == 0
@@ -69,10 +104,12 @@ def test_day_parameter_is_a_value_not_sql(spark, folder):
 
 
 def test_registered_archives_expose_their_days_as_partitions(spark, folder):
-    rows = queries.raw_tables_register(spark, folder)
-    assert rows.count() == sum(tables.archive_of(spark, folder, k).count() for k in ("bbo", "depth", "trade"))
+    from arbline.session import new_workspace
+    root = new_workspace(spark, "registered")
+    lines = tables.quote_archive(spark, folder)
+    assert archive.land_archive_table(lines, root, "raw_bbo_json").exceptAll(lines).count() == 0
     days = sorted(r[0] for r in tables.quote_archive(spark, folder).select("dt").distinct().collect())
-    assert sorted(archive.table_partitions(spark, archive.RAW_TABLE_NAMES["bbo"])) == days
+    assert sorted(archive.table_partitions(spark, root, "raw_bbo_json")) == days
 
 
 def test_live_join_state_is_keyed_by_symbol_and_time_bin(spark, folder):

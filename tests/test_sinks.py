@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import support
 from arbline.operators import views
 from arbline.plans import queries
 from arbline.session import new_workspace
-from arbline.sources import serving
+from arbline.sources import archive, history, serving
+from arbline.sources.partitioned import table_name
 
 
 def test_later_versions_win_and_retries_replace(spark):
@@ -57,27 +60,37 @@ def test_serving_row_cells(spark):
     assert len(cells) == 8
 
 
-def test_compaction_keeps_reads_identical(spark):
-    root = new_workspace(spark, "compaction-test")
-    schema = "rowkey string, x double"
-    serving.upsert(spark.createDataFrame([("k1", 1.0), ("k2", 2.0)], schema), root, "t", "2026-03-14")
-    serving.upsert(spark.createDataFrame([("k2", 20.0), ("k3", 30.0)], schema), root, "t", "2026-03-15")
-    before = sorted(map(tuple, serving.read_view(spark, root, "t", True).collect()))
-    serving.compact(spark, root, "t")
-    assert sorted(map(tuple, serving.read_view(spark, root, "t", True).collect())) == before
-    serving.upsert(spark.createDataFrame([("k1", 100.0), ("k4", 4.0)], schema), root, "t", "2026-03-16")
-    got = {r["rowkey"]: (r["x"], r["version"]) for r in serving.read_view(spark, root, "t", True).collect()}
-    assert got == {"k1": (100.0, "2026-03-16"), "k2": (20.0, "2026-03-15"), "k3": (30.0, "2026-03-15"),
-                   "k4": (4.0, "2026-03-16")}
-
-
-def test_compacted_best_candidate_view(spark):
-    from pyspark.sql import functions as F
-    root = new_workspace(spark, "compaction-rank-test")
-    schema = "rowkey string, profit double"
-    rank = [-F.col("profit")]
-    serving.upsert(spark.createDataFrame([("k1", 9.0)], schema), root, "v", "000000000000")
-    serving.compact(spark, root, "v", rank)
-    serving.upsert(spark.createDataFrame([("k1", 3.0), ("k2", 5.0)], schema), root, "v", "000000000001")
-    got = {r["rowkey"]: r["profit"] for r in serving.read_view(spark, root, "v", rank=rank).collect()}
-    assert got == {"k1": 9.0, "k2": 5.0}
+def test_retries_without_rows_leave_none(spark):
+    root = new_workspace(spark, "retry-test")
+    rows = spark.createDataFrame([("k1", 1.0, "2026-03-14"), ("k2", 2.0, "2026-03-15")],
+                                 "rowkey string, x double, dt string").withColumn("dt", F.to_date("dt"))
+    for day in ("2026-03-14", "2026-03-15"):
+        history.write_history(rows, root, "h", day)
+        serving.upsert(rows.withColumn("x", F.col("x") + F.lit(day[-2:]).cast("int")), root, "v", day)
+    # The corrected run has one output day fewer.
+    history.write_history(rows.where("rowkey = 'k1'"), root, "h", "2026-03-14")
+    assert sorted((r["rowkey"], r["run_day"]) for r in history.read_history(spark, root, "h").collect()) == [
+        ("k1", "2026-03-14"), ("k1", "2026-03-15"), ("k2", "2026-03-15")]
+    history.write_history(rows.limit(0), root, "h", "2026-03-15")
+    serving.upsert(rows.limit(0), root, "v", "2026-03-15")
+    assert [r["run_day"] for r in history.read_history(spark, root, "h").collect()] == ["2026-03-14"]
+    assert {r["rowkey"]: r["x"] for r in serving.read_view(spark, root, "v").collect()} == {"k1": 15.0, "k2": 16.0}
+
+
+def test_tables_outlive_the_catalog_entry(spark):
+    root = new_workspace(spark, "reopen-test")
+    rows = spark.createDataFrame([("k1", 1.0)], "rowkey string, x double")
+    serving.upsert(rows, root, "v", "1")
+    spark.sql(f"DROP TABLE {table_name(root, 'v')}")
+    serving.upsert(rows.withColumn("rowkey", F.lit("k2")), root, "v", "2")
+    assert sorted(r["rowkey"] for r in serving.read_view(spark, root, "v").collect()) == ["k1", "k2"]
+
+
+def test_messages_that_span_lines_stay_whole(spark):
+    root = new_workspace(spark, "multi-line")
+    lines = spark.createDataFrame([('{\n "a": 1\r\n}', "2026-03-14"), ("", "2026-03-14"), ("{}", "2026-03-15")],
+                                  archive.ARCHIVE_SCHEMA)
+    archive.write_archive(lines, f"{root}/text")
+    for read in (archive.read_archive(spark, f"{root}/text", layout="text"),
+                 archive.land_archive_table(lines, root, "lines")):
+        assert sorted(map(tuple, read.collect())) == sorted(map(tuple, lines.collect()))

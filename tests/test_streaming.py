@@ -144,7 +144,7 @@ def test_streamed_trade_ingest_archives_the_batch_lines(spark):
     assert spark.read.parquet(f"{root}/dead").count() > 0
 
 
-def test_restarted_live_view_with_compaction_matches_one_run(spark):
+def test_restarted_live_view_matches_one_run(spark):
     from arbline.plans import queries
     import support
     folder = support.data_dir("sf0.01")
