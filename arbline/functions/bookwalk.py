@@ -33,8 +33,9 @@ def buy_fill(asks: Column, budget: Column | float = DEFAULTS.budget,
 
     Per level: ``take = min(price * qty, left)``; ``cost_used += take``;
     ``base_qty += take / price``; ``left -= take``. Returns a struct
-    ``base_qty, vwap_buy, cost_used, levels_buy`` where ``vwap_buy`` is
-    ``cost_used / base_qty`` or 0 when nothing was bought.
+    ``base_qty, vwap_buy, cost_used, levels_buy, unfilled`` where ``vwap_buy``
+    is ``cost_used / base_qty`` or 0 when nothing was bought, and ``unfilled``
+    says that the asks ran out before the budget did.
     """
     budget_col = budget if isinstance(budget, Column) else F.lit(float(budget))
     start = F.struct(budget_col.cast("double").alias("left"), F.lit(0.0).alias("cost"),
@@ -55,6 +56,7 @@ def buy_fill(asks: Column, budget: Column | float = DEFAULTS.budget,
             F.when(acc["base"] > 0, acc["cost"] / acc["base"]).otherwise(F.lit(0.0)).alias("vwap_buy"),
             acc["cost"].alias("cost_used"),
             acc["levels"].alias("levels_buy"),
+            (acc["left"] > F.lit(epsilon)).alias("unfilled"),
         )
 
     return F.aggregate(_levels(asks), start, step, finish)

@@ -41,17 +41,17 @@ _LEVELS_TEXT = T.ArrayType(T.StructType([T.StructField("price", T.StringType()),
 
 
 def object_fields(line: Column, text_fields: Iterable[str],
-                  array_fields: Iterable[str] = (), level_fields: Iterable[str] = ()) -> Column:
+                  level_fields: Iterable[str] = ()) -> Column:
     """Parse ``line`` as one JSON object; a struct of raw leaf texts, or NULL.
 
     ``text_fields`` come back as the JSON text of their value (strings
-    unquoted, numbers as written by the parser). ``array_fields`` come back as
-    arrays of each element's raw JSON text, or NULL when the value is not an
-    array. ``level_fields`` come back as arrays of ``(price, qty)`` raw texts.
+    unquoted, numbers as written by the parser). ``level_fields`` come back as
+    arrays of ``(price, qty)`` raw texts, or NULL when the value is not a list
+    of objects.
     The line is wrapped in brackets so a second value or stray text after the
     object makes the parse fail instead of being ignored.
     """
-    wrapped = _wrapped_parse(line, text_fields, array_fields, level_fields)
+    wrapped = _wrapped_parse(line, text_fields, level_fields)
     return F.when(_is_single_object(wrapped, line), F.get(wrapped, 0))
 
 
@@ -67,7 +67,7 @@ def parse_objects(df: DataFrame, text_fields: Iterable[str], level_fields: Itera
     keep = list(keep)
     line = F.col("line")
     parsed = df.select(F.inline(F.array(F.struct(
-        _wrapped_parse(line, text_fields, (), level_fields).alias("_w"),
+        _wrapped_parse(line, text_fields, level_fields).alias("_w"),
         line.rlike(CLOSES_WITH_BRACE).alias("_closed"),
         *[F.col(k) for k in keep]))))
     w = F.col("_w")
@@ -75,10 +75,8 @@ def parse_objects(df: DataFrame, text_fields: Iterable[str], level_fields: Itera
         .select(F.get(w, 0).alias("j"), *keep)
 
 
-def _wrapped_parse(line: Column, text_fields: Iterable[str], array_fields: Iterable[str],
-                   level_fields: Iterable[str] = ()) -> Column:
+def _wrapped_parse(line: Column, text_fields: Iterable[str], level_fields: Iterable[str] = ()) -> Column:
     fields = [T.StructField(name, T.StringType()) for name in text_fields]
-    fields += [T.StructField(name, T.ArrayType(T.StringType())) for name in array_fields]
     fields += [T.StructField(name, _LEVELS_TEXT) for name in level_fields]
     fields.append(T.StructField(END_MARK, T.StringType()))
     schema = T.ArrayType(T.StructType(fields))
@@ -113,12 +111,6 @@ def book_side(levels: Column) -> Column:
         strict_double(lv["price"]).alias("price"), strict_double(lv["qty"]).alias("qty"))))
 
 
-def side_has_non_object(elements: Column) -> Column:
-    """For a side parsed as raw element texts: some element is neither a JSON
-    object nor null (such a side decodes to NULL)."""
-    return F.exists(elements, lambda e: e.isNotNull() & ~e.startswith("{"))
-
-
 def floor_div(value: Column, divisor: int) -> Column:
     """Integer division rounding toward minus infinity, exact on all longs."""
     below = F.when(value % F.lit(divisor) < 0, 1).otherwise(0)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from arbline.config import KIND_BOOK, KIND_QUOTE, KIND_TRADE
 from arbline.sources.archive import spread_for_parsing
-from arbline.functions.decoding import (book_side, floor_div, object_fields, parse_objects,
-                                        side_has_non_object, strict_double, strict_long)
+from arbline.functions.decoding import (book_side, compute_once, floor_div, object_fields, parse_objects,
+                                        strict_double, strict_long)
 
 _ENVELOPE = ("exchange", "symbol", "ts_ingest_ms", "ingest_id")
 QUOTE_TEXT_FIELDS = _ENVELOPE + ("bid_price", "bid_qty", "ask_price", "ask_qty")
@@ -81,28 +81,37 @@ def usable_books(books: DataFrame) -> DataFrame:
     return books.where(F.col("exchange").isNotNull())
 
 
-def dead_letters(kind: str, archive: DataFrame) -> DataFrame:
-    """Archive rows a job cannot use, with the first reason that applies.
+def rejection(kind: str, j: Column, line: Column) -> Column:
+    """Why a job for ``kind`` cannot use a message, or NULL if it can.
 
-    ``unparsable``: the line is not a JSON object (any kind). Quotes:
-    ``missing_bid`` when the bid does not decode. Books: ``missing_exchange``
-    when no venue is named, else ``bad_levels`` when a side is present but its
-    levels do not decode. Trades are rejected only as unparsable.
+    ``j`` is ``line`` read by ``object_fields`` with the fields
+    that ``kind`` needs. ``unparsable``: the line is not a JSON object (any
+    kind). Quotes: ``missing_bid`` when the bid does not decode. Books:
+    ``missing_exchange`` when no venue is named, else ``bad_levels`` when a
+    side is present, whatever it holds, but does not decode to levels. Trades
+    are rejected only as unparsable.
     """
-    line = F.col("line")
+    reason = F.when(j.isNull(), "unparsable")
     if kind == KIND_QUOTE:
-        j = object_fields(line, ("bid_price",))
-        reason = F.when(j.isNull(), "unparsable") \
-            .when(strict_double(j["bid_price"]).isNull(), "missing_bid")
-    elif kind == KIND_BOOK:
-        j = object_fields(line, ("exchange",), BOOK_ARRAY_FIELDS)
-        bad_side = [(j[s].isNotNull() & side_has_non_object(j[s])) for s in BOOK_ARRAY_FIELDS]
-        reason = F.when(j.isNull(), "unparsable") \
-            .when(j["exchange"].isNull(), "missing_exchange") \
-            .when(bad_side[0] | bad_side[1], "bad_levels")
-    elif kind == KIND_TRADE:
-        reason = F.when(object_fields(line, ("exchange",)).isNull(), "unparsable")
-    else:
-        raise ValueError(f"unknown archive kind {kind!r}")
-    return archive.select(F.lit(kind).alias("kind"), "dt", "line", reason.alias("reason")) \
-        .where(F.col("reason").isNotNull())
+        return reason.when(strict_double(j["bid_price"]).isNull(), "missing_bid")
+    if kind == KIND_BOOK:
+        bad_sides = [j[s].isNull() & F.array_contains(F.json_object_keys(line), s) for s in BOOK_ARRAY_FIELDS]
+        return reason.when(j["exchange"].isNull(), "missing_exchange").when(bad_sides[0] | bad_sides[1], "bad_levels")
+    if kind == KIND_TRADE:
+        return reason
+    raise ValueError(f"unknown archive kind {kind!r}")
+
+
+def with_rejection(kind: str, archive: DataFrame) -> DataFrame:
+    """``dt``, ``line`` and the ``reason`` for which a job cannot use it; each line is parsed once."""
+    line = F.col("line")
+    fields = {KIND_QUOTE: (("bid_price",), ()), KIND_BOOK: (("exchange",), BOOK_ARRAY_FIELDS)}
+    texts, levels = fields.get(kind, (("exchange",), ()))
+    parsed = compute_once(archive, ("dt", "line"), {"j": object_fields(line, texts, levels)})
+    return compute_once(parsed, ("dt", "line"), {"reason": rejection(kind, F.col("j"), line)})
+
+
+def dead_letters(kind: str, archive: DataFrame) -> DataFrame:
+    """Archive rows a job cannot use, with the first reason that applies (see ``rejection``)."""
+    return with_rejection(kind, archive).where(F.col("reason").isNotNull()) \
+        .select(F.lit(kind).alias("kind"), "dt", "line", "reason")

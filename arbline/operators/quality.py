@@ -6,8 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arbline.operators.decode import dead_letters
-from arbline.functions.decoding import object_fields
+from arbline.operators.decode import with_rejection
 
 c = F.col
 
@@ -15,19 +14,16 @@ c = F.col
 def quality_report(kind: str, archive: DataFrame) -> DataFrame:
     """``kind, dt, lines, distinct_lines, unparsable, rejected``.
 
-    Distinct lines are counted per day on a fingerprint of each line (two
-    independent hashes and the length, about 116 bits) instead of the text, so
-    the shuffle carries a few bytes per line rather than the whole archive;
-    two different lines of one day sharing all three is vanishingly unlikely
-    even at 10^12 lines a day."""
-    tagged = archive.select("dt", "line", object_fields(c("line"), ("exchange",)).isNull().alias("_bad"))
-    counts = tagged.groupBy("dt").agg(F.count(F.lit(1)).alias("lines"),
-                                      F.sum(c("_bad").cast("long")).alias("unparsable"))
-    fingerprint = [F.xxhash64("line").alias("_h1"), F.hash("line").alias("_h2"),
-                   F.length("line").alias("_len")]
-    distinct = archive.select("dt", *fingerprint).distinct().groupBy("dt") \
-        .agg(F.count(F.lit(1)).alias("distinct_lines"))
-    rejected = dead_letters(kind, archive).groupBy("dt").agg(F.count(F.lit(1)).alias("rejected"))
-    return counts.join(distinct, "dt").join(rejected, "dt", "left") \
-        .select(F.lit(kind).alias("kind"), "dt", "lines", "distinct_lines", "unparsable",
-                F.coalesce(c("rejected"), F.lit(0)).cast("long").alias("rejected"))
+    Lines are told apart by a fingerprint (two independent hashes and the
+    length, about 116 bits), so the shuffle carries a few bytes per distinct
+    line rather than the whole archive; two different lines of one day sharing
+    all three is vanishingly unlikely even at 10^12 lines a day. The archive is
+    read and parsed once: equal lines are judged alike, so their counts add up."""
+    fingerprint = [F.xxhash64("line").alias("h1"), F.hash("line").alias("h2"), F.length("line").alias("length")]
+    distinct = with_rejection(kind, archive).groupBy("dt", *fingerprint).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(c("reason") == "unparsable").alias("unparsable"),
+        F.count("reason").alias("rejected"))
+    return distinct.groupBy("dt").agg(
+        F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("distinct_lines"),
+        F.sum("unparsable").alias("unparsable"), F.sum("rejected").alias("rejected")) \
+        .select(F.lit(kind).alias("kind"), "dt", "lines", "distinct_lines", "unparsable", "rejected")

@@ -62,28 +62,26 @@ def leg_matches(opportunities: DataFrame, bars: DataFrame, side: str, venue_col:
     return opp.join(leg, cond).drop("_venue", "_bin", "_bar_symbol", "_bar_venue", "_bar_bin")
 
 
-def leg_totals(opportunities: DataFrame, bars: DataFrame, horizon_s: int = DEFAULTS.horizon_s,
-               same_day_only: bool = False) -> DataFrame:
-    """Per opportunity and leg: matching bars, trades, size and notional.
+def leg_totals(opportunities: DataFrame, bars: DataFrame, horizon_s: int = DEFAULTS.horizon_s) -> DataFrame:
+    """Per opportunity and leg: matching bars, those of the opportunity's own
+    UTC day, trades, size and notional.
 
     Each leg is aggregated on its own before the legs are combined, so the
     ``buy bars x sell bars`` product is never built. Opportunities without any
-    match get zeros. With ``same_day_only`` a bar counts only when its UTC date
-    equals the opportunity's.
+    match get zeros.
     """
     legs = []
     for side, venue_col, prefix in (("buy", "buy_exchange", "buy"), ("sell", "sell_exchange", "sell")):
         m = leg_matches(opportunities, bars, side, venue_col, prefix, horizon_s)
-        if same_day_only:
-            m = m.where(utc_day(c(f"{prefix}_bar_sec")) == utc_day(c("time_sec")))
         legs.append(m.groupBy("symbol", "time_sec").agg(
             F.count(F.lit(1)).alias(f"{prefix}_bars"),
+            F.count_if(utc_day(c(f"{prefix}_bar_sec")) == utc_day(c("time_sec"))).alias(f"{prefix}_day_bars"),
             F.sum(f"{prefix}_trade_count").alias(f"{prefix}_trade_count"),
             F.sum(f"{prefix}_trade_qty").alias(f"{prefix}_trade_qty"),
             F.sum(f"{prefix}_notional").alias(f"{prefix}_notional")))
     out = opportunities.join(legs[0], ["symbol", "time_sec"], "left") \
         .join(legs[1], ["symbol", "time_sec"], "left")
-    zero_long = ["buy_bars", "buy_trade_count", "sell_bars", "sell_trade_count"]
+    zero_long = ["buy_bars", "buy_day_bars", "buy_trade_count", "sell_bars", "sell_day_bars", "sell_trade_count"]
     zero_double = ["buy_trade_qty", "buy_notional", "sell_trade_qty", "sell_notional"]
     return out.fillna(0, subset=zero_long).fillna(0.0, subset=zero_double)
 

@@ -136,6 +136,43 @@ def backfill_depth(spark: SparkSession, book_archive: DataFrame, root: str) -> l
     return [run_depth_day(spark, book_archive, day, root) for day in archive_days(book_archive)]
 
 
+def backfill_all(spark: SparkSession, quote_archive: DataFrame, book_archive: DataFrame,
+                 trade_archive: DataFrame, root: str) -> list[str]:
+    """Run all three daily jobs for every day that any archive has; returns the days."""
+    _open_tables(spark, root, HISTORY_CONFIRMED, VIEW_CONFIRMED,
+                 trades.confirmed_pairs(depth_of(book_archive), trades.trade_bars(decode.decode_trades(trade_archive))),
+                 CONFIRMED_HISTORY_COLUMNS, views.confirmed_view)
+    _open_tables(spark, root, HISTORY_DEPTH, VIEW_DEPTH, depth_of(book_archive), DEPTH_HISTORY_COLUMNS, views.depth_view)
+    _open_tables(spark, root, HISTORY_BBO, VIEW_BBO, best_quotes_of(quote_archive), BBO_HISTORY_COLUMNS, views.bbo_view)
+    archives = quote_archive.select("dt").union(book_archive.select("dt")).union(trade_archive.select("dt"))
+    days = archive_days(archives)
+    for day in days:
+        run_bbo_day(spark, quote_archive, day, root)
+        run_depth_day(spark, book_archive, day, root)
+        run_confirmation_day(spark, book_archive, trade_archive, day, root)
+    return days
+
+
+def history_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per history day and symbol, how many opportunity seconds each history
+    holds, and the profit of the confirmed ones, each second counted once."""
+    none = F.lit(None).cast("double")
+    found = None
+    for table in (HISTORY_BBO, HISTORY_DEPTH, HISTORY_CONFIRMED):
+        profit = c("profit_depth_500_usdt") if table == HISTORY_CONFIRMED else none
+        rows = history.read_history(spark, root, table).select(
+            c("dt").alias("day"), "symbol", "readable_time", F.lit(table).alias("stage"), profit.alias("profit"))
+        found = rows if found is None else found.unionByName(rows)
+    quoted, deep, sure = (F.bool_or(c("stage") == t) for t in (HISTORY_BBO, HISTORY_DEPTH, HISTORY_CONFIRMED))
+    seconds = found.groupBy("day", "symbol", "readable_time").agg(
+        quoted.alias("quoted"), deep.alias("deep"), sure.alias("sure"), F.max("profit").alias("profit"))
+    return seconds.groupBy("day", "symbol").agg(
+        F.count_if("quoted").alias("quote_seconds"), F.count_if("deep").alias("depth_seconds"),
+        F.count_if(c("quoted") & c("deep")).alias("quote_and_depth_seconds"),
+        F.count_if("sure").alias("confirmed_seconds"),
+        F.coalesce(F.sum("profit"), F.lit(0.0)).alias("confirmed_profit_usdt"))
+
+
 def daily_run(spark: SparkSession, quote_archive: DataFrame, book_archive: DataFrame,
               trade_archive: DataFrame, day: str, root: str) -> DataFrame:
     """Run the three daily jobs for ``day`` and report rows written per

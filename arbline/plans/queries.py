@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from arbline.config import (DEFAULTS, HISTORY_BBO, HISTORY_DEPTH, KIND_BOOK, KIND_QUOTE, KIND_TRADE,
                             VIEW_BBO, VIEW_CONFIRMED, VIEW_DEPTH)
-from arbline.operators import (align, books, decode, dedup, normalise, quality, quotes, summaries, trades,
-                               views)
+from arbline.operators import (align, books, decode, dedup, normalise, quality, quotes, studies, summaries,
+                               trades, views)
 from arbline.plans import daily
 from arbline.session import materialize, new_workspace
 from arbline.sources import archive as arch
 from arbline.sources import history, serving, tables
-from arbline.streaming import archive_stream, live_bbo, trades_stream
+from arbline.streaming import archive_stream, feed_router, live_bbo, trades_stream
 
 DEFAULT_DAY = "2026-03-15"
 # Fee per leg charged by the fee-charging variants of the signal and depth queries.
@@ -178,11 +178,8 @@ def confirmed_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cross_midnight_confirmations(spark: SparkSession, folder: str) -> DataFrame:
-    opps, bars = _opportunities_and_bars(spark, folder)
-    everything = trades.confirmed(trades.leg_totals(opps, bars)).select("symbol", "time_sec")
-    same_day = trades.confirmed(trades.leg_totals(opps, bars, same_day_only=True)).select("symbol", "time_sec")
-    only_next = everything.join(same_day, ["symbol", "time_sec"], "left_anti")
-    return opps.join(only_next, ["symbol", "time_sec"], "left_semi") \
+    legs = trades.confirmed(trades.leg_totals(*_opportunities_and_bars(spark, folder)))
+    return legs.where((F.col("buy_day_bars") == 0) | (F.col("sell_day_bars") == 0)) \
         .select("rowkey", "symbol", "time_sec", "direction", "profit_depth_500_usdt")
 
 
@@ -233,6 +230,24 @@ def hourly_roi_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.roi_quantiles_per_hour(bbo_arbitrage(spark, folder))
 
 
+# ---------------------------------------------------------------- studies
+
+def opportunity_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    return studies.opportunity_episodes(bbo_arbitrage(spark, folder))
+
+
+def venue_lead_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return studies.venue_lead_lag(_pairable_quotes(spark, folder).where(F.col("ask_price").isNotNull()))
+
+
+def depth_slippage_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    return studies.depth_slippage(book_dedup(spark, folder))
+
+
+def depth_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return studies.depth_backtest(materialize(depth_arbitrage(spark, folder)), decode_trades(spark, folder))
+
+
 # ---------------------------------------------------------------- serving views
 
 def _written_view(spark: SparkSession, rows: DataFrame, view: str, label: str) -> DataFrame:
@@ -337,6 +352,15 @@ def history_rerun_overwrite(spark: SparkSession, folder: str, rerun_day: str = D
         .select(*daily.DEPTH_HISTORY_COLUMNS, "processed_at", "dt", "run_day")
 
 
+def history_backfill_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill all three histories day by day, then report from the tables how
+    many opportunities survive each stage."""
+    root = new_workspace(spark, "full-backfill")
+    daily.backfill_all(spark, tables.quote_archive(spark, folder), tables.book_archive(spark, folder),
+                       tables.trade_archive(spark, folder), root)
+    return daily.history_report(spark, root)
+
+
 def daily_batch_run(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
     root = new_workspace(spark, "daily-run")
     return daily.daily_run(spark, tables.quote_archive(spark, folder), tables.book_archive(spark, folder),
@@ -466,6 +490,15 @@ def trade_normalise_stream(spark: SparkSession, folder: str) -> DataFrame:
     return trades_stream.read_events(spark, root)
 
 
+def feed_routing_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Route the recorded feed and read back where every message went."""
+    root = new_workspace(spark, "feed")
+    feed = spark.readStream.schema(feed_router.FEED_SCHEMA) \
+        .option("pathGlobFilter", f"{tables.FEED_LINES}.parquet").parquet(folder)
+    feed_router.start_router(feed, f"{root}/topics", f"{root}/checkpoint").awaitTermination()
+    return feed_router.read_routed(spark, f"{root}/topics")
+
+
 def quote_archive_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = new_workspace(spark, "quote-archive")
     for q in archive_stream.start_archiver(_quote_stream(spark, folder), f"{root}/bbo",

@@ -446,8 +446,8 @@ WHERE {reason} IS NOT NULL"""
 
 
 def _bad_side(field: str) -> str:
-    return (f"(json_type(line, '$.{field}') = 'ARRAY' AND len(list_filter(json_extract(line, '$.{field}[*]'), "
-            f"lambda e: json_type(e) NOT IN ('OBJECT', 'NULL'))) > 0)")
+    return (f"coalesce(json_type(line, '$.{field}') <> 'ARRAY' OR len(list_filter(json_extract(line, '$.{field}[*]'), "
+            f"lambda e: json_type(e) NOT IN ('OBJECT', 'NULL'))) > 0, false)")
 
 
 _BBO_REASON = (f"CASE WHEN NOT coalesce(is_obj, false) THEN 'unparsable' "
@@ -622,6 +622,76 @@ SELECT * EXCLUDE (rn, ms) FROM (
 WHERE rn = 1
 """
 
+# Runs of opportunity seconds that lie at most two seconds apart.
+OPPORTUNITY_EPISODES = f"""
+WITH s AS (
+  SELECT symbol, direction, time_sec, count(*) AS n, max(roi_pct) AS roi, max(profit_usdt) AS profit
+  FROM ({BBO_ARBITRAGE}) GROUP BY ALL),
+g AS (SELECT *, coalesce(time_sec - lag(time_sec) OVER w > 2, true)::INT AS starts FROM s
+      WINDOW w AS (PARTITION BY symbol, direction ORDER BY time_sec)),
+e AS (SELECT *, sum(starts) OVER (PARTITION BY symbol, direction ORDER BY time_sec) AS episode FROM g)
+SELECT symbol, direction, min(time_sec) AS start_sec, max(time_sec) AS end_sec,
+       max(time_sec) - min(time_sec) + 1 AS duration_sec, count(*) AS active_seconds,
+       CAST(sum(n) AS BIGINT) AS opportunities, max(roi) AS best_roi_pct, max(profit) AS best_profit_usdt
+FROM e GROUP BY symbol, direction, episode
+"""
+
+# Which venue's mid price moves first when both move the same way within two seconds.
+VENUE_LEAD_LAG = f"""
+WITH q AS (
+  SELECT exchange, symbol, ts_ms, (bid_price + ask_price) / 2 AS mid FROM ({QUOTE_DEDUP})
+  WHERE exchange IN ('binance', 'kraken') AND symbol IS NOT NULL AND ts_ms IS NOT NULL AND ask_price IS NOT NULL),
+m AS (SELECT *, mid - lag(mid) OVER (PARTITION BY exchange, symbol ORDER BY ts_ms) AS step FROM q),
+p AS (
+  SELECT b.symbol, b.ts_ms AS b_ms, k.ts_ms AS k_ms FROM m b JOIN m k ON b.symbol = k.symbol
+  AND b.exchange = 'binance' AND k.exchange = 'kraken' AND b.step * k.step > 0 AND abs(b.ts_ms - k.ts_ms) <= 2000)
+SELECT symbol, make_timestamp((least(b_ms, k_ms) // 3600000) * 3600000000) AS hour,
+       count(*) FILTER (WHERE b_ms < k_ms) AS binance_first, count(*) FILTER (WHERE b_ms > k_ms) AS kraken_first,
+       count(*) FILTER (WHERE b_ms = k_ms) AS same_time, avg(k_ms - b_ms) AS mean_lead_ms,
+       CASE sign(sum(sign(k_ms - b_ms))) WHEN 1 THEN 'binance' WHEN -1 THEN 'kraken' ELSE 'none' END AS leader
+FROM p GROUP BY ALL
+"""
+
+# How far the average price of 500 USDT lies above the best ask.
+DEPTH_SLIPPAGE_HOURLY = f"""
+WITH f AS (
+  SELECT exchange, symbol, time_sec, {_buy('asks', '500')} AS a,
+         list_min(list_transform(list_filter(asks, lambda l: l.price > 0 AND l.qty > 0), lambda l: l.price)) AS best
+  FROM ({BOOK_DEDUP}) WHERE symbol IS NOT NULL AND time_sec IS NOT NULL)
+SELECT exchange, symbol, make_timestamp((time_sec // 3600) * 3600000000) AS hour, count(*) AS books,
+       count(*) FILTER (WHERE a.left_amt > 1e-12) AS unfilled_books,
+       round(greatest(avg((a.cost / a.base - best) / best * 100), 0), 6) AS mean_slippage_pct
+FROM f WHERE a.base > 0 GROUP BY ALL
+"""
+
+# Promised profit against the profit at the average prices traded afterwards.
+DEPTH_BACKTEST = f"""
+WITH o AS ({DEPTH_ARBITRAGE}), t AS (SELECT * FROM ({DECODE_TRADES}) WHERE price > 0 AND qty > 0),
+r AS (
+  SELECT o.*, (SELECT sum(price * qty) / sum(qty) FROM t WHERE t.side = 'buy' AND t.exchange = o.buy_exchange
+               AND t.symbol = o.symbol AND t.time_sec BETWEEN o.time_sec AND o.time_sec + 20) AS buy,
+         (SELECT sum(price * qty) / sum(qty) FROM t WHERE t.side = 'sell' AND t.exchange = o.sell_exchange
+          AND t.symbol = o.symbol AND t.time_sec BETWEEN o.time_sec AND o.time_sec + 20) AS sell FROM o)
+SELECT CAST(make_timestamp(time_sec * 1000000) AS DATE) AS day, symbol, count(*) AS opportunities,
+       count(buy + sell) AS tested,
+       coalesce(sum(profit_depth_500_usdt) FILTER (WHERE buy + sell IS NOT NULL), 0.0) AS promised_profit_usdt,
+       round(coalesce(sum((base_qty - unsold_base_qty) * sell - base_qty * buy), 0.0), 6) AS traded_profit_usdt
+FROM r GROUP BY ALL
+"""
+
+# Where each message of the live feed goes, and why the unusable ones do not.
+FEED_ROUTING_JOB = f"""
+WITH f AS (
+  SELECT feed_offset, line, (CASE WHEN json_valid(line) THEN json_type(line) END) = 'OBJECT' AS is_obj FROM feed_lines),
+k AS (SELECT *, CASE WHEN is_obj THEN line ->> '$.event_type' END AS kind FROM f),
+r AS (
+  SELECT *, CASE WHEN NOT coalesce(is_obj, false) THEN 'unparsable'
+                 WHEN kind = 'trade' THEN NULL WHEN kind = 'bbo' THEN {_BBO_REASON} WHEN kind = 'depth' THEN {_DEPTH_REASON}
+                 ELSE 'unknown_type' END AS reason FROM k)
+SELECT feed_offset, CASE WHEN reason IS NOT NULL THEN 'crypto.deadletter' WHEN kind = 'trade' THEN 'crypto.trades'
+       ELSE 'crypto.' || kind END AS destination, reason, line FROM r
+"""
+
 # Queries whose reference leaves out columns the SQL cannot state: the run
 # time (processed_at) and the text of serving cells.
 PARTIAL = {
@@ -674,4 +744,9 @@ BY_QUERY = {
     "daily_bbo_summary": DAILY_BBO_SUMMARY,
     "hourly_depth_summary": HOURLY_DEPTH_SUMMARY,
     "latest_signal_per_symbol": LATEST_SIGNAL_PER_SYMBOL,
+    "opportunity_episodes": OPPORTUNITY_EPISODES,
+    "venue_lead_lag": VENUE_LEAD_LAG,
+    "depth_slippage_hourly": DEPTH_SLIPPAGE_HOURLY,
+    "depth_backtest": DEPTH_BACKTEST,
+    "feed_routing_job": FEED_ROUTING_JOB,
 }

@@ -20,6 +20,9 @@ from arbline.sources.partitioned import open_database, open_table, table_name
 
 ARCHIVE_SCHEMA = "line string, dt string"
 
+# Session setting: partitions to deal small archives to before they are parsed.
+PARSE_PARTITIONS = "spark.arbline.parsePartitions"
+
 # Ends each message in text archives that the library writes. JSON cannot hold
 # this character unescaped, so messages that span several lines stay whole.
 RECORD_SEPARATOR = "\x1e"
@@ -40,14 +43,12 @@ def read_archive(spark: SparkSession, path: str, layout: str = "table",
 
 
 def spread_for_parsing(lines: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores before CPU-heavy decoding, but only
-    when it arrives in fewer partitions than there are cores (a small or
-    unsplittable file). Large inputs already have a split per block and pass
-    through untouched, so this never shuffles a big archive."""
-    if lines.isStreaming:
-        return lines
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines
+    """Deal a batch input to as many partitions as the session setting
+    ``PARSE_PARTITIONS`` says before CPU-heavy decoding. It helps with a few
+    small files that cannot be split; unset, as it should be for large
+    archives, the files' own splits are used and nothing is shuffled."""
+    partitions = lines.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return lines if lines.isStreaming or not partitions else lines.repartition(int(partitions))
 
 
 def scan_day(archive: DataFrame, day: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A data folder holds one Parquet table per name (``<folder>/<name>.parquet``):
 the three raw archives ``quote_lines``, ``book_lines`` and ``trade_lines``, the
-venue-native ``venue_trades`` and the ``markets`` symbol map.
+venue-native ``venue_trades``, the ``markets`` symbol map, and ``feed_lines``, a
+recorded live feed of all kinds.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ BOOK_LINES = "book_lines"
 TRADE_LINES = "trade_lines"
 VENUE_TRADES = "venue_trades"
 MARKETS = "markets"
+FEED_LINES = "feed_lines"
 
 ARCHIVE_TABLES = {"bbo": QUOTE_LINES, "depth": BOOK_LINES, "trade": TRADE_LINES}
 

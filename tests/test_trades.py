@@ -65,4 +65,5 @@ def test_same_day_bars_miss_a_confirmation_that_crosses_midnight(spark):
     bars = spark.createDataFrame([("ETH/USDT", "binance", midnight - 5, "buy", 1, 1.0, 100.0, 100.0),
                                   ("ETH/USDT", "kraken", midnight + 5, "sell", 1, 1.0, 100.0, 100.0)], BAR)
     assert trades.confirmed(trades.leg_totals(opp, bars)).count() == 1
-    assert trades.confirmed(trades.leg_totals(opp, bars, same_day_only=True)).count() == 0
+    legs = trades.leg_totals(opp, bars).first()
+    assert legs.buy_day_bars == 0 or legs.sell_day_bars == 0
