@@ -5,8 +5,13 @@ that share a band of their MinHash signature are candidates, and candidates
 that hang together form a cluster. Inside a cluster, signatures are compared a
 batch of hashes at a time: a pair is dropped once the posterior probability
 that it reaches the threshold falls below a chosen miss probability. What
-remains is checked on the full sets. Large clusters are compared in pairs of
-bounded blocks, and only confirmed links that join something new come out.
+remains is checked on the full sets, and only confirmed links that join
+something new come out.
+
+A large cluster is dealt to bounded blocks, each with the same few
+representatives, which join the copies of one text across blocks. Only texts
+that are then still outside the cluster's largest group are compared with all
+other blocks, so a group of copies costs no more than in proportion to its size.
 
 Odd input: a null or empty text, or one without words, has an empty set and is
 linked with nothing; a text shorter than a shingle is one shingle; rows that
@@ -36,6 +41,8 @@ BAND_HASHES = 7
 MISS = 1e-4
 #: Most documents of a cluster in one block, and texts of small clusters that are compared in one go.
 BLOCK, TOGETHER = 512, 2000
+#: Members of a large cluster that stand in each of its blocks, on average.
+REPRESENTATIVES = 16
 
 
 def bands_for(percent: int) -> int:
@@ -112,14 +119,15 @@ def profile(documents: DataFrame, words: int, percent: int) -> DataFrame:
             .mapInArrow(describe, "doc_id bigint, n_shingles bigint, print binary, keys array<bigint>"))
 
 
-def confirm(ids: np.ndarray, sets: list[np.ndarray], left: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def confirm(ids: np.ndarray, joined: np.ndarray, sets: list[np.ndarray], left: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links of one cluster at the threshold that join documents not yet joined.
 
-    Rows with ``left`` are compared with those without; if all rows are alike,
-    with each other.
+    Documents with the same ``joined`` are. Rows with ``left`` are compared with
+    those without; if all rows are alike, with each other.
     """
     hashes = bands_for(percent) * BAND_HASHES
-    prints, group = signatures(sets, hashes), list(range(len(ids)))
+    _, first, of = np.unique(joined, return_index=True, return_inverse=True)
+    prints, group = signatures(sets, hashes), first[of].tolist()
     sizes = np.array([len(s) for s in sets])
 
     def root(i: int) -> int:
@@ -148,32 +156,68 @@ def confirm(ids: np.ndarray, sets: list[np.ndarray], left: np.ndarray, percent:
     return links
 
 
-def compare_clusters(documents: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
-    """Confirmed links (a, b) between the documents of each cluster (node, component)."""
-    sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
-    blocks = F.ceil(F.col("size") / BLOCK)
+def first_blocks(clusters: DataFrame) -> DataFrame:
+    """Deal each cluster (node, component) to blocks: one for each document, all for a representative."""
     total = clusters.count()
-    # A large cluster is dealt to blocks, each pair of which is a task's work; small clusters share one.
+    sizes = clusters.groupBy("component").agg(F.count("*").alias("size"), F.ceil(F.count("*") / BLOCK).alias("blocks"))
     own = F.pmod(F.xxhash64("node", F.lit(3)), F.col("blocks"))
-    members = (clusters.join(sizes, "component").withColumn("blocks", blocks).withColumn("own", own)
-               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-               .select(F.col("node").alias("doc_id"), "component", (F.col("own") < F.col("other")).alias("left"),
-                       F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                       F.when(F.col("blocks") > 1, -1 - F.col("component"))
-                       .otherwise(F.pmod(F.xxhash64("component"), F.lit(max(1, total // TOGETHER)))).alias("bin")))
+    everywhere = (F.col("node") == F.col("component")) | (F.pmod(F.xxhash64("node", F.lit(5)), F.col("size")) < REPRESENTATIVES)
+    # Small clusters share a task, large ones have a task for each block.
+    task = F.when(F.col("blocks") > 1, -1 - F.col("component")).otherwise(
+        F.pmod(F.xxhash64("component"), F.lit(max(1, total // TOGETHER))))
+    return (clusters.join(sizes, "component")
+            .withColumn("low", F.explode(F.when(everywhere, F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).otherwise(F.array(own))))
+            .select(F.col("node").alias("doc_id"), "component", F.col("node").alias("joined"), F.lit(False).alias("left"),
+                    task.alias("task"), "low", F.col("low").alias("high")))
+
+
+def remaining_blocks(clusters: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of blocks that compare what large clusters hold outside their largest group with all else.
 
+    ``groups`` (node, component) are the documents joined so far.
+    """
+    large = clusters.groupBy("component").agg(F.count("*").alias("size")).where(F.col("size") > BLOCK)
+    members = (clusters.join(large, "component")
+               .join(groups.select("node", F.col("component").alias("joined")), "node", "left")
+               .withColumn("joined", F.coalesce("joined", "node")))
+    parts = members.groupBy("component", "joined").agg(F.count("*").alias("part"))
+    plan = (parts.groupBy("component").agg(F.max_by("joined", F.struct("part", "joined")).alias("main"), F.max("part").alias("inside"),
+                                           F.sum("part").alias("size"))
+            .withColumn("inner", F.ceil(F.col("inside") / BLOCK)).withColumn("outer", F.ceil((F.col("size") - F.col("inside")) / BLOCK))
+            .where(F.col("outer") > 0).select("component", "main", "inner", "outer"))
+    # Blocks of the rest come first; only pairs with one of them are compared.
+    main, spread = F.col("joined") == F.col("main"), F.xxhash64("node", F.lit(7))
+    own = F.when(main, F.col("outer") + F.pmod(spread, F.col("inner"))).otherwise(F.pmod(spread, F.col("outer")))
+    others = F.when(main, F.col("outer")).otherwise(F.col("outer") + F.col("inner"))
+    return (members.join(plan, "component").withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), others - 1)))
+            .select(F.col("node").alias("doc_id"), "component", "joined", (F.col("own") < F.col("other")).alias("left"),
+                    (-1 - F.col("component")).alias("task"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+
+
+def compare_blocks(documents: DataFrame, blocks: DataFrame, words: int, percent: int) -> DataFrame:
+    """Confirmed links (a, b) between documents of a cluster that share a block."""
     def compare(table: pa.Table) -> pa.Table:
-        ids, cluster = table["doc_id"].to_numpy(), table["component"].to_numpy()
-        left = table["left"].to_numpy()
+        ids, cluster, joined, left = (table[c].to_numpy() for c in ("doc_id", "component", "joined", "left"))
         sets = shingle_sets(table["text"], words)
         order, links = np.argsort(cluster, kind="stable"), []
         for part in np.split(order, np.flatnonzero(np.diff(cluster[order])) + 1):
-            links += confirm(ids[part], [sets[i] for i in part], left[part], percent)
+            links += confirm(ids[part], joined[part], [sets[i] for i in part], left[part], percent)
         return pa.table([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     # The list of members grows with the documents, so it is never broadcast, however small it is today.
-    texts = documents.select(documents["doc_id"].cast("bigint"), "text").join(members.hint("merge"), "doc_id")
-    return texts.groupBy("bin", "low", "high").applyInArrow(compare, "a bigint, b bigint")
+    texts = documents.select(documents["doc_id"].cast("bigint"), "text").join(blocks.hint("merge"), "doc_id")
+    return texts.groupBy("task", "low", "high").applyInArrow(compare, "a bigint, b bigint")
+
+
+def linked_groups(documents: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
+    """The groups (node, component) that confirmed links form inside ``clusters``."""
+    links = written(compare_blocks(documents, first_blocks(clusters), words, percent), "links")
+    groups = connected_components(links)
+    remaining = written(remaining_blocks(clusters, groups), "blocks")
+    if remaining.isEmpty():
+        return groups
+    return connected_components(links.union(compare_blocks(documents, remaining, words, percent)))
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -189,8 +233,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     distinct_texts = described.join(first, "print").where("doc_id = first").select("doc_id", F.explode("keys").alias("key"))
     shared = distinct_texts.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("top")).where("b < top")
     candidates = distinct_texts.join(shared, "key").select(F.col("doc_id").alias("a"), "b")
-    links = compare_clusters(documents, connected_components(candidates), words, percent)
-    groups = connected_components(links).select(F.col("node").alias("first"), "component")
+    groups = (linked_groups(documents, connected_components(candidates), words, percent)
+              .select(F.col("node").alias("first"), "component"))
     return (grouped.join(groups, "first", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
