@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arbline.llm import bit_sliced, curve_search, licenses, mixing, near_duplicates, ngram_model, packing, token_counts, token_files, toxicity
+from arbline.llm import bit_sliced, byte_bpe, curve_search, licenses, mixing, near_duplicates, ngram_model, packing, token_counts, token_files, toxicity
 from arbline.llm.subwords import vocabulary
 from arbline.session import new_workspace
 from arbline.sources.tables import read_table
@@ -82,3 +82,12 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     scored = ngram_model.score_texts(documents, every, counts, weights)
     return scored.select("doc_id", (fold_of(7) == 2).alias("held_out"), "n_tokens", "n_known",
                          F.lit(counts.total).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document by bytes, decode its ids again, and give digests of both."""
+    path = vocabulary("byte_bpe_multi_50k.tiktoken")
+    tokens = byte_bpe.decode_ids(byte_bpe.encode_texts(read_table(spark, folder, "documents"), path), path)
+    return tokens.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+                         F.sha2("data", 256).alias("decoded_sha256"))
