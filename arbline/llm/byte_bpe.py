@@ -29,7 +29,9 @@ from tokenizers import models
 #: Where texts are cut before any merge: contractions, then words, numbers and signs with the blank before them, then blanks.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A worker holds at most so many cuts; the older half is forgotten when there are more. Longer ones are never held.
-KNOWN_CUTS, LONGEST_CUT = 1 << 19, 40
+KNOWN_CUTS, LONGEST_CUT = 1 << 18, 40
+#: Rows that are worked on at once, so that memory does not follow the size of Arrow batches.
+ROWS = 500
 
 
 def byte_characters() -> dict[int, str]:
@@ -52,6 +54,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+@cache
+def byte_tokens(path: str) -> dict[int, bytes]:
+    """The bytes of each id."""
+    return {rank: token for token, rank in read_ranks(path).items()}
+
+
 def merge_of(token: bytes, ranks: dict[bytes, int]) -> tuple[bytes, bytes] | None:
     """The two parts that make a token when only lower ranks have been merged, or None if it has more."""
     parts, limit = [token[i:i + 1] for i in range(len(token))], ranks[token]
@@ -87,7 +95,7 @@ class ByteBpe:
         merges = [merge_of(token, ranks) for token in sorted(ranks, key=ranks.get) if len(token) > 1]
         self.model = models.BPE(vocab={as_characters(token): rank for token, rank in ranks.items()},
                                 merges=[tuple(map(as_characters, pair)) for pair in merges if pair], ignore_merges=True)
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.tokens = byte_tokens(path)
         self.cut = regex.compile(split)
         self.ids = Known(lambda cut: array("I", [t.id for t in self.model.tokenize(as_characters(cut.encode()))]).tobytes())
         self.spans = Known(self._spans)
@@ -108,9 +116,6 @@ class ByteBpe:
         found = [self.spans[m.group()] + m.start() for m in self.cut.finditer(text)]
         return np.concatenate(found) if found else np.zeros((0, 2), np.int64)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
 @cache
 def byte_bpe(path: str, split: str = SPLIT) -> ByteBpe:
@@ -118,6 +123,12 @@ def byte_bpe(path: str, split: str = SPLIT) -> ByteBpe:
     return ByteBpe(path, split)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, len(batch), ROWS):
+            yield batch.slice(at, ROWS)
+
+
 def _lists(values: np.ndarray, lengths: list[int]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(values, pa.int32()))
 
@@ -129,7 +140,7 @@ def encode_texts(documents: DataFrame, vocabulary: str, split: str = SPLIT, offs
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = byte_bpe(vocabulary, split)
-        for batch in batches:
+        for batch in _slices(batches):
             texts = [text or "" for text in batch.column(1).to_pylist()]
             ids = [bpe.encode(text) for text in texts]
             lengths = [len(i) // 4 for i in ids]
@@ -149,9 +160,9 @@ def decode_ids(tokens: DataFrame, vocabulary: str) -> DataFrame:
     An id that the vocabulary lacks raises KeyError.
     """
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = byte_bpe(vocabulary)
-        for batch in batches:
-            data = [bpe.decode(ids or []) for ids in batch.column("ids").to_pylist()]
+        token = byte_tokens(vocabulary).__getitem__
+        for batch in _slices(batches):
+            data = [b"".join(map(token, ids or [])) for ids in batch.column("ids").to_pylist()]
             yield batch.append_column("data", pa.array(data, pa.binary()))
 
     kinds = ", ".join(f"`{name}` {kind}" for name, kind in tokens.dtypes)
