@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import cache
 
@@ -41,11 +42,11 @@ def byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in prints} | {b: chr(0x100 + i) for i, b in enumerate(others)}
 
 
-CHARACTERS = byte_characters()
+CHARACTERS = "".join(character for _, character in sorted(byte_characters().items()))
 
 
 def as_characters(data: bytes) -> str:
-    return data.decode("latin-1").translate(CHARACTERS)
+    return charmap_decode(data, "strict", CHARACTERS)[0]
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

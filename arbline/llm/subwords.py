@@ -7,49 +7,30 @@ by the ``tokenizers`` library and remembered; a text is a join of known pieces.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
 from functools import cache
 
+import regex
 from tokenizers import Tokenizer
 
-#: A worker forgets its pieces when it holds so many; longer pieces are not kept at all.
-KNOWN_PIECES = 700_000
-LONGEST_PIECE = 40
+from arbline.llm.byte_bpe import SPLIT, Known, as_characters
+
+#: A worker remembers so many pieces and, below them, so many words and signs.
+KNOWN_PIECES, KNOWN_WORDS = 600_000, 200_000
+
 #: How byte-level vocabularies write a space.
-SPACE_MARK = "Ġ"
+SPACE_MARK = as_characters(b" ")
 
 #: Characters that Python takes for blanks and the vocabularies do not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 #: A space that does not start a word.
 _WIDE_GAP = re.compile(r" (?=\s|\Z)")
 _PIECES = re.compile(r" ?\S+|\s+(?!\S)|\s")
-
-
-class _Pieces(dict):
-    """Ids of pieces as bytes of 32-bit numbers; an unknown piece is encoded when first asked for.
-
-    A plain ASCII word needs none of the tokenizer's text rules but its letter
-    case and its mark for a space, and goes straight to the vocabulary's model.
-    """
-
-    def __init__(self, tokenizer: Tokenizer, before: str = "") -> None:
-        self.tokenizer, self.before, self.model = tokenizer, before, tokenizer.model
-        self.mark = SPACE_MARK if before else ""
-        self.small = tokenizer.encode("Ab").ids == tokenizer.encode("ab").ids
-
-    def __missing__(self, piece: str) -> bytes:
-        if piece.isascii() and piece.isalpha():
-            found = [token.id for token in self.model.tokenize(self.mark + (piece.lower() if self.small else piece))]
-        else:
-            found = self.tokenizer.encode(self.before + piece, add_special_tokens=False).ids
-        ids = array("I", found).tobytes()
-        if len(piece) <= LONGEST_PIECE:
-            if len(self) >= KNOWN_PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
+#: Latin letters and common signs: no character here combines with the one before it.
+_LATIN = re.compile("[\n!-\u024f\u2010-\u2027\u2030-\u205e\u20ac]+")
 
 
 class Subwords:
@@ -58,13 +39,35 @@ class Subwords:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.plain, self.after_space = _Pieces(self.tokenizer), _Pieces(self.tokenizer, " ")
-        self.drops_blanks = self.plain[" a \n"] == self.plain["a"]
+        self.drops_blanks = self._whole(" a \n") == self._whole("a")
+        self.small = self._whole("Ab") == self._whole("ab")
+        steps = json.loads(self.tokenizer.to_str())["pre_tokenizer"].get("pretokenizers", [{}])
+        self.cut = regex.compile(steps[0].get("pattern", {}).get("Regex", SPLIT))
+        model = self.tokenizer.model
+        self.ids = lambda characters: array("I", [t.id for t in model.tokenize(characters)]).tobytes()
+        self.words = Known(lambda word: self.ids(as_characters(word.encode())), KNOWN_WORDS)
+        self.plain = Known(self._piece, KNOWN_PIECES)
+        self.after_space = Known(lambda piece: self._piece(piece, " "), KNOWN_PIECES)
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _piece(self, piece: str, before: str = "") -> bytes:
+        """Ids of a piece. In Latin script only letter case matters to the tokenizer's text rules, so its
+        words go straight to the vocabulary's model; other pieces take the whole way."""
+        if piece.isascii() and piece.isalpha():
+            return self.ids((SPACE_MARK if before else "") + (piece.lower() if self.small else piece))
+        if not _LATIN.fullmatch(piece):
+            return self._whole(before + piece)
+        piece = "".join(map(str.lower, piece)) if self.small else before + piece
+        if piece[len(before):].isalpha():
+            return self.ids(as_characters(piece.encode()))
+        return b"".join(map(self.words.__getitem__, self.cut.findall(piece)))
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian 32-bit numbers."""
         if _SEPARATORS.search(text):
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            return self._whole(text)
         if self.drops_blanks:
             return b"".join(map(self.plain.__getitem__, text.split()))
         if _WIDE_GAP.search(text):

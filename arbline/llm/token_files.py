@@ -144,7 +144,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     # One row per file, so that one ordered window over all files stays small.
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     files = list_token_files(spark, folder).select("shard", "path", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("start"))
-    return files.repartition("path").mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    # Without a number, so short a list would be merged into one task.
+    tasks = max(1, min(files.count(), int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    return files.repartition(tasks, "path").mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
 def id_checksums(tokens: DataFrame) -> DataFrame:
