@@ -3,8 +3,9 @@
 Spark's JSON reader is lenient in ways the archive cannot afford: it accepts a
 valid object followed by junk, bare ``NaN`` tokens and single quotes. Here a
 line counts as a JSON object only if it parses as exactly one object with
-nothing after it, and every leaf is first read as raw text, so a price may be
-either ``2480.5`` or ``"2480.5"`` and still decode to the same double.
+nothing after it. Numbers are first read as raw text, so a price may be either
+``2480.5`` or ``"2480.5"`` and still decode to the same double. Where the JSON type
+matters, as for names, the value is read as a variant, which keeps it.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # A plain decimal number: optional sign, digits with an optional fraction, and
 # an optional exponent. No spaces, no NaN or Infinity, no type suffix.
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-# An integer as JSON writes it (also the text of a quoted integer).
-INTEGER_TEXT = r"^-?[0-9]+\z"
+# A quoted integer: digits alone.
+DIGITS = r"^[0-9]+\z"
 # The object must close the line: trailing text after the brace is junk.
 CLOSES_WITH_BRACE = r"\}[ \t\r\n]*\z"
 
@@ -40,25 +41,26 @@ _LEVELS_TEXT = T.ArrayType(T.StructType([T.StructField("price", T.StringType()),
                                          T.StructField("qty", T.StringType())]))
 
 
-def object_fields(line: Column, text_fields: Iterable[str],
-                  level_fields: Iterable[str] = ()) -> Column:
-    """Parse ``line`` as one JSON object; a struct of raw leaf texts, or NULL.
+def object_fields(line: Column, text_fields: Iterable[str] = (), level_fields: Iterable[str] = (),
+                  typed_fields: Iterable[str] = ()) -> Column:
+    """Parse ``line`` as one JSON object; a struct of its fields, or NULL.
 
     ``text_fields`` come back as the JSON text of their value (strings
     unquoted, numbers as written by the parser). ``level_fields`` come back as
     arrays of ``(price, qty)`` raw texts, or NULL when the value is not a list
-    of objects.
+    of objects. ``typed_fields`` come back as variants (see ``json_text`` and
+    ``json_long``).
     The line is wrapped in brackets so a second value or stray text after the
     object makes the parse fail instead of being ignored.
     """
-    wrapped = _wrapped_parse(line, text_fields, level_fields)
+    wrapped = _wrapped_parse(line, text_fields, level_fields, typed_fields)
     return F.when(_is_single_object(wrapped, line), F.get(wrapped, 0))
 
 
 def parse_objects(df: DataFrame, text_fields: Iterable[str], level_fields: Iterable[str] = (),
-                  keep: Iterable[str] = ("dt",)) -> DataFrame:
+                  typed_fields: Iterable[str] = (), keep: Iterable[str] = ("dt",)) -> DataFrame:
     """Rows of ``df`` whose ``line`` is one JSON object, as column ``j`` (the
-    struct of raw leaf texts) plus the ``keep`` columns.
+    struct that ``object_fields`` gives) plus the ``keep`` columns.
 
     The parse runs inside a one-row generator: a filter on its result cannot
     be pushed beneath it, so each line is parsed exactly once instead of once
@@ -67,7 +69,7 @@ def parse_objects(df: DataFrame, text_fields: Iterable[str], level_fields: Itera
     keep = list(keep)
     line = F.col("line")
     parsed = df.select(F.inline(F.array(F.struct(
-        _wrapped_parse(line, text_fields, level_fields).alias("_w"),
+        _wrapped_parse(line, text_fields, level_fields, typed_fields).alias("_w"),
         line.rlike(CLOSES_WITH_BRACE).alias("_closed"),
         *[F.col(k) for k in keep]))))
     w = F.col("_w")
@@ -75,9 +77,11 @@ def parse_objects(df: DataFrame, text_fields: Iterable[str], level_fields: Itera
         .select(F.get(w, 0).alias("j"), *keep)
 
 
-def _wrapped_parse(line: Column, text_fields: Iterable[str], level_fields: Iterable[str] = ()) -> Column:
+def _wrapped_parse(line: Column, text_fields: Iterable[str], level_fields: Iterable[str],
+                   typed_fields: Iterable[str]) -> Column:
     fields = [T.StructField(name, T.StringType()) for name in text_fields]
     fields += [T.StructField(name, _LEVELS_TEXT) for name in level_fields]
+    fields += [T.StructField(name, T.VariantType()) for name in typed_fields]
     fields.append(T.StructField(END_MARK, T.StringType()))
     schema = T.ArrayType(T.StructType(fields))
     return F.from_json(F.concat(F.lit("["), line, F.lit(f',{{"{END_MARK}":"1"}}]')), schema, STRICT_JSON)
@@ -98,9 +102,16 @@ def strict_double(text: Column) -> Column:
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
-def strict_long(text: Column) -> Column:
-    """A long from integer text that fits in 64 bits; anything else is NULL."""
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast(T.LongType()))
+def json_text(value: Column) -> Column:
+    """The text of a JSON string; a value of any other type is NULL."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+
+
+def json_long(value: Column) -> Column:
+    """A long from a JSON integer or a string of digits that fits in 64 bits; anything else is NULL."""
+    digits = json_text(value)
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint")) \
+        .when(digits.rlike(DIGITS), digits.try_cast(T.LongType()))
 
 
 def book_side(levels: Column) -> Column:

@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from arbline.config import KIND_BOOK, KIND_QUOTE, KIND_TRADE
 from arbline.sources.archive import spread_for_parsing
-from arbline.functions.decoding import (book_side, compute_once, floor_div, object_fields, parse_objects,
-                                        strict_double, strict_long)
+from arbline.functions.decoding import (book_side, compute_once, floor_div, json_long, json_text, object_fields,
+                                        parse_objects, strict_double)
 
 _ENVELOPE = ("exchange", "symbol", "ts_ingest_ms", "ingest_id")
-QUOTE_TEXT_FIELDS = _ENVELOPE + ("bid_price", "bid_qty", "ask_price", "ask_qty")
-TRADE_TEXT_FIELDS = _ENVELOPE + ("trade_id", "price", "qty", "side")
+QUOTE_NUMBERS = ("bid_price", "bid_qty", "ask_price", "ask_qty")
 BOOK_ARRAY_FIELDS = ("asks", "bids")
 
 QUOTE_COLUMNS = ["exchange", "symbol", "ts_ms", "time_sec", "bid_price", "bid_qty",
@@ -30,45 +29,44 @@ TRADE_COLUMNS = ["exchange", "symbol", "ts_ms", "time_sec", "trade_id", "price",
                  "side", "ingest_id", "dt"]
 
 
-def _parsed(archive: DataFrame, text_fields, level_fields=()) -> DataFrame:
-    return parse_objects(spread_for_parsing(archive), text_fields, level_fields)
-
-
-def _envelope(j: Column) -> list[Column]:
-    ts = strict_long(j["ts_ingest_ms"])
-    return [j["exchange"].alias("exchange"), j["symbol"].alias("symbol"),
-            ts.alias("ts_ms"), floor_div(ts, 1000).alias("time_sec")]
+def _parsed(archive: DataFrame, numbers=(), levels=(), texts=(), keep=("dt",)) -> DataFrame:
+    """Objects of an archive with their envelope read: its columns, then ``j`` and the ``keep`` columns."""
+    j = F.col("j")
+    parsed = parse_objects(spread_for_parsing(archive), numbers, levels, _ENVELOPE + texts, keep)
+    return compute_once(parsed, ("j", *keep), {
+        "exchange": json_text(j["exchange"]), "symbol": json_text(j["symbol"]),
+        "ts_ms": json_long(j["ts_ingest_ms"]), "ingest_id": json_text(j["ingest_id"])}) \
+        .withColumn("time_sec", floor_div(F.col("ts_ms"), 1000))
 
 
-def decode_quotes(archive: DataFrame) -> DataFrame:
+def decode_quotes(archive: DataFrame, keep: tuple[str, ...] = ("dt",)) -> DataFrame:
     """Typed best bid/offer quotes, one row per line that is a JSON object.
 
     Prices and sizes accept a JSON number or a string holding a plain decimal;
-    other text, NaN, Infinity, null or a missing field give NULL. Zero and
-    negative values are kept. No row is dropped for a NULL field.
+    other text, NaN, Infinity, null or a missing field give NULL. Names must be
+    JSON strings, the time a JSON integer or a string of digits. Zero and
+    negative values are kept. No row is dropped for a NULL field. ``keep`` names
+    the archive's columns that stay.
     """
     j = F.col("j")
-    return _parsed(archive, QUOTE_TEXT_FIELDS).select(
-        *_envelope(j),
-        *[strict_double(j[name]).alias(name) for name in ("bid_price", "bid_qty", "ask_price", "ask_qty")],
-        j["ingest_id"].alias("ingest_id"), "dt")
+    return _parsed(archive, QUOTE_NUMBERS, keep=keep).select(
+        *QUOTE_COLUMNS[:4], *[strict_double(j[name]).alias(name) for name in QUOTE_NUMBERS], "ingest_id", *keep)
 
 
 def decode_books(archive: DataFrame) -> DataFrame:
     """Typed order-book snapshots with price levels in stored order."""
     j = F.col("j")
-    return _parsed(archive, _ENVELOPE, BOOK_ARRAY_FIELDS).select(
-        *_envelope(j), book_side(j["asks"]).alias("asks"), book_side(j["bids"]).alias("bids"),
-        j["ingest_id"].alias("ingest_id"), "dt")
+    return _parsed(archive, levels=BOOK_ARRAY_FIELDS).select(
+        *BOOK_COLUMNS[:4], book_side(j["asks"]).alias("asks"), book_side(j["bids"]).alias("bids"), "ingest_id", "dt")
 
 
 def decode_trades(archive: DataFrame) -> DataFrame:
     """Typed trades with no dedup and no NULL filter; ``side`` is kept as sent."""
     j = F.col("j")
-    return _parsed(archive, TRADE_TEXT_FIELDS).select(
-        *_envelope(j), j["trade_id"].alias("trade_id"),
+    return _parsed(archive, ("price", "qty"), texts=("trade_id", "side")).select(
+        *TRADE_COLUMNS[:4], json_text(j["trade_id"]).alias("trade_id"),
         strict_double(j["price"]).alias("price"), strict_double(j["qty"]).alias("qty"),
-        j["side"].alias("side"), j["ingest_id"].alias("ingest_id"), "dt")
+        json_text(j["side"]).alias("side"), "ingest_id", "dt")
 
 
 def usable_quotes(quotes: DataFrame) -> DataFrame:
@@ -85,7 +83,7 @@ def rejection(kind: str, j: Column, line: Column) -> Column:
     """Why a job for ``kind`` cannot use a message, or NULL if it can.
 
     ``j`` is ``line`` read by ``object_fields`` with the fields
-    that ``kind`` needs. ``unparsable``: the line is not a JSON object (any
+    that ``kind`` needs, ``exchange`` as a typed one. ``unparsable``: the line is not a JSON object (any
     kind). Quotes: ``missing_bid`` when the bid does not decode. Books:
     ``missing_exchange`` when no venue is named, else ``bad_levels`` when a
     side is present, whatever it holds, but does not decode to levels. Trades
@@ -96,7 +94,7 @@ def rejection(kind: str, j: Column, line: Column) -> Column:
         return reason.when(strict_double(j["bid_price"]).isNull(), "missing_bid")
     if kind == KIND_BOOK:
         bad_sides = [j[s].isNull() & F.array_contains(F.json_object_keys(line), s) for s in BOOK_ARRAY_FIELDS]
-        return reason.when(j["exchange"].isNull(), "missing_exchange").when(bad_sides[0] | bad_sides[1], "bad_levels")
+        return reason.when(json_text(j["exchange"]).isNull(), "missing_exchange").when(bad_sides[0] | bad_sides[1], "bad_levels")
     if kind == KIND_TRADE:
         return reason
     raise ValueError(f"unknown archive kind {kind!r}")
@@ -105,9 +103,8 @@ def rejection(kind: str, j: Column, line: Column) -> Column:
 def with_rejection(kind: str, archive: DataFrame) -> DataFrame:
     """``dt``, ``line`` and the ``reason`` for which a job cannot use it; each line is parsed once."""
     line = F.col("line")
-    fields = {KIND_QUOTE: (("bid_price",), ()), KIND_BOOK: (("exchange",), BOOK_ARRAY_FIELDS)}
-    texts, levels = fields.get(kind, (("exchange",), ()))
-    parsed = compute_once(archive, ("dt", "line"), {"j": object_fields(line, texts, levels)})
+    fields = {KIND_QUOTE: (("bid_price",), (), ()), KIND_BOOK: ((), BOOK_ARRAY_FIELDS, ("exchange",))}
+    parsed = compute_once(archive, ("dt", "line"), {"j": object_fields(line, *fields.get(kind, (("exchange",),)))})
     return compute_once(parsed, ("dt", "line"), {"reason": rejection(kind, F.col("j"), line)})
 
 

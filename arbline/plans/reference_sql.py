@@ -32,7 +32,7 @@ def _num(field: str) -> str:
 _TS = ("CASE WHEN json_type(line, '$.ts_ingest_ms') IN ('UBIGINT', 'BIGINT') "
        "THEN TRY_CAST(json_extract_string(line, '$.ts_ingest_ms') AS BIGINT) "
        "WHEN json_type(line, '$.ts_ingest_ms') = 'VARCHAR' "
-       "AND regexp_full_match(json_extract_string(line, '$.ts_ingest_ms'), '-?[0-9]+') "
+       "AND regexp_full_match(json_extract_string(line, '$.ts_ingest_ms'), '[0-9]+') "
        "THEN TRY_CAST(json_extract_string(line, '$.ts_ingest_ms') AS BIGINT) END")
 
 
@@ -453,7 +453,7 @@ def _bad_side(field: str) -> str:
 _BBO_REASON = (f"CASE WHEN NOT coalesce(is_obj, false) THEN 'unparsable' "
                f"WHEN ({_num('bid_price')}) IS NULL THEN 'missing_bid' END")
 _DEPTH_REASON = (f"CASE WHEN NOT coalesce(is_obj, false) THEN 'unparsable' "
-                 f"WHEN json_type(line, '$.exchange') IS NULL OR json_type(line, '$.exchange') = 'NULL' "
+                 f"WHEN coalesce(json_type(line, '$.exchange'), '') <> 'VARCHAR' "
                  f"THEN 'missing_exchange' "
                  f"WHEN {_bad_side('asks')} OR {_bad_side('bids')} THEN 'bad_levels' END")
 _TRADE_REASON = "CASE WHEN NOT coalesce(is_obj, false) THEN 'unparsable' END"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from arbline.functions.decoding import object_fields, strict_long
+from arbline.functions.decoding import object_fields, json_long
 from arbline.functions.timetext import utc_day_text
 from arbline.sources.archive import RECORD_SEPARATOR
 
@@ -23,8 +23,8 @@ c = F.col
 def with_ingest_day(lines: DataFrame) -> DataFrame:
     """``line``, ``dt`` of arrival, and ``ingest_dt`` (NULL when the line is
     not a JSON object or its ingestion time does not decode)."""
-    j = object_fields(c("line"), ("ts_ingest_ms",))
-    return lines.select("line", "dt", utc_day_text(strict_long(j["ts_ingest_ms"])).alias("ingest_dt"))
+    j = object_fields(c("line"), typed_fields=("ts_ingest_ms",))
+    return lines.select("line", "dt", utc_day_text(json_long(j["ts_ingest_ms"])).alias("ingest_dt"))
 
 
 def start_archiver(lines: DataFrame, archive_root: str, dead_letter_root: str, checkpoint_root: str,

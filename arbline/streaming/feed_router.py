@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from arbline.config import KIND_BOOK, KIND_QUOTE, KIND_TRADE
-from arbline.functions.decoding import compute_once, floor_div, object_fields
+from arbline.functions.decoding import compute_once, floor_div, json_text, object_fields
 from arbline.functions.timetext import utc_day
 from arbline.operators.decode import BOOK_ARRAY_FIELDS, rejection
 
@@ -35,8 +35,8 @@ def route(feed: DataFrame) -> DataFrame:
     message = ["feed_offset", "arrive_ms", "line"]
     j, line = c("j"), c("line")
     parsed = compute_once(feed, message, {
-        "j": object_fields(line, ("event_type", "exchange", "bid_price"), BOOK_ARRAY_FIELDS)})
-    kind = j["event_type"]
+        "j": object_fields(line, ("bid_price",), BOOK_ARRAY_FIELDS, ("event_type", "exchange"))})
+    kind = json_text(j["event_type"])
     reason = F.when(j.isNull(), "unparsable").when(~F.coalesce(kind.isin(*TOPICS), F.lit(False)), "unknown_type")
     for name in TOPICS:
         reason = reason.when(kind == name, rejection(name, j, line))

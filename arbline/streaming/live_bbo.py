@@ -2,7 +2,8 @@
 
 Plan: decode each message (same decoder as the batch jobs), derive the event
 time from the ingestion clock with milliseconds (shifted by a constant, see
-``EVENT_TIME_SHIFT_MS``), declare the watermark once
+``EVENT_TIME_SHIFT_MS``, and never later than the message's arrival, so that no
+wrong clock moves the watermark past honest quotes), declare the watermark once
 *before* splitting by venue (so either venue's progress advances it), pair
 quotes of the same symbol within the tolerance, and score them with fees.
 
@@ -22,17 +23,17 @@ checkpoint, so a restart resumes where the last run stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from arbline.config import DEFAULTS, VIEW_LIVE
-from arbline.functions.decoding import floor_div, object_fields, strict_long, touched_bins
+from arbline.functions.decoding import floor_div, json_long, object_fields, touched_bins
 from arbline.functions.timetext import millis_to_event_time
 from arbline.operators import decode, quotes, views
 from arbline.sources import serving
-from arbline.sources.archive import ARCHIVE_SCHEMA
+from arbline.sources.archive import ARCHIVE_SCHEMA, RECORD_SEPARATOR
 from arbline.sources.partitioned import open_table, replace_partition, table_name
 
 c = F.col
@@ -48,29 +49,51 @@ SIGNAL_LOG = "signals"
 # each other, so the shift changes neither; outputs keep the real ``ts_ms``.
 EVENT_TIME_SHIFT_MS = 100 * 365 * 86_400_000
 
+# How far a venue's clock may run ahead of a message's arrival and still be believed.
+CLOCK_SLACK_MS = 20_000
+DAY_MS = 86_400_000
+
 
 def kafka_lines(spark: SparkSession, servers: str, topic: str,
                 starting_offsets: str = "earliest") -> DataFrame:
-    """Messages of a Kafka topic as ``(line, dt)``; ``dt`` is the broker's
-    receive day. Needs the Kafka connector on the classpath."""
+    """Messages of a Kafka topic as ``(line, dt, arrive_ms)``; the broker's receive
+    time is the arrival. Needs the Kafka connector on the classpath."""
     raw = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers) \
         .option("subscribe", topic).option("startingOffsets", starting_offsets).load()
     return raw.select(c("value").cast("string").alias("line"),
-                      F.date_format(c("timestamp"), "yyyy-MM-dd").alias("dt"))
+                      F.date_format(c("timestamp"), "yyyy-MM-dd").alias("dt"),
+                      F.unix_millis(c("timestamp")).alias("arrive_ms"))
 
 
 def folder_lines(spark: SparkSession, folder: str, layout: str = "text",
-                 file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New files of a folder as a stream of ``(line, dt)``: JSON-line text
-    under ``dt=`` partitions, or Parquet archive tables (``layout='table'``)."""
+                 file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                 line_sep: str = RECORD_SEPARATOR) -> DataFrame:
+    """New files of a folder as a stream of ``(line, dt, arrive_ms)``: text archives
+    under ``dt=`` partitions, or Parquet archive tables (``layout='table'``).
+
+    Pass ``line_sep="\\n"`` for text files with a message on each line. A message
+    has arrived by the time its file was last written."""
     reader = spark.readStream.schema(ARCHIVE_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if layout == "text":
-        return reader.option("lineSep", "\n").text(folder)
-    return reader.parquet(folder)
+    files = reader.option("lineSep", line_sep).text(folder) if layout == "text" else reader.parquet(folder)
+    return files.select("line", "dt", F.unix_millis(c("_metadata.file_modification_time")).alias("arrive_ms"))
+
+
+def _event_time(lines: DataFrame) -> Column:
+    """When a quote happened, as far as its arrival allows.
+
+    Arrival is ``arrive_ms`` if the stream has it, and at the latest the end of the
+    day ``dt``. A quote from further ahead than the slack has a broken clock: like one
+    whose time no timestamp can hold, it gets a fixed early time.
+    """
+    day_end = (F.unix_date(F.try_to_date(c("dt"), "yyyy-MM-dd")).cast("bigint") + 1) * DAY_MS
+    arrival = F.least(day_end, c("arrive_ms")) if "arrive_ms" in lines.columns else day_end
+    believed = F.when(arrival.isNull() | (F.try_subtract(c("ts_ms"), F.lit(CLOCK_SLACK_MS)) <= arrival), F.least(c("ts_ms"), arrival))
+    shifted = millis_to_event_time(F.try_add(F.when(c("ts_ms").isNotNull(), believed), F.lit(EVENT_TIME_SHIFT_MS)))
+    return F.coalesce(shifted, F.timestamp_millis(F.lit(EVENT_TIME_SHIFT_MS)))
 
 
 def live_pairs(lines: DataFrame, tolerance_ms: int = DEFAULTS.tolerance_ms,
@@ -78,14 +101,11 @@ def live_pairs(lines: DataFrame, tolerance_ms: int = DEFAULTS.tolerance_ms,
                venue_b: str = DEFAULTS.venue_b) -> DataFrame:
     """Streaming venue A x venue B quote pairs within the tolerance.
 
-    A time too far off for a timestamp gets a fixed early event time, so that
-    it never moves the watermark; pairs are always held to the exact times.
+    Pairs are always held to the exact times; event times only say when a quote
+    can be forgotten.
     """
-    q = decode.decode_quotes(lines) \
-        .withColumn("event_time", F.coalesce(
-            millis_to_event_time(F.try_add(c("ts_ms"), F.lit(EVENT_TIME_SHIFT_MS))),
-            F.timestamp_millis(F.lit(EVENT_TIME_SHIFT_MS)))) \
-        .withWatermark("event_time", watermark)
+    q = decode.decode_quotes(lines, tuple(x for x in ("dt", "arrive_ms") if x in lines.columns)) \
+        .withColumn("event_time", _event_time(lines)).withWatermark("event_time", watermark)
     width = 2 * tolerance_ms
     side_cols = ["ts_ms", "bid_price", "bid_qty", "ask_price", "ask_qty", "event_time"]
     names = {"ts_ms": "ts_ms", "bid_price": "bid", "bid_qty": "bid_qty", "ask_price": "ask",
@@ -97,7 +117,8 @@ def live_pairs(lines: DataFrame, tolerance_ms: int = DEFAULTS.tolerance_ms,
     b = q.where(c("exchange") == F.lit(venue_b)).select(
         c("symbol").alias("k_symbol"), floor_div(c("ts_ms"), width).alias("k_bin"),
         *[c(x).alias(f"k_{names[x]}") for x in side_cols])
-    tol = F.expr(f"INTERVAL {int(tolerance_ms)} MILLISECONDS")
+    # A quote ahead of its arrival has an event time up to the slack before its own time.
+    tol = F.expr(f"INTERVAL {int(tolerance_ms + CLOCK_SLACK_MS)} MILLISECONDS")
     return a.join(b, (c("symbol") == c("k_symbol")) & (c("a_bin") == c("k_bin"))
                   & (c("b_time") >= c("k_time") - tol) & (c("b_time") <= c("k_time") + tol)
                   & (F.abs(c("b_ts_ms") - c("k_ts_ms")) <= tolerance_ms))
@@ -168,7 +189,7 @@ def time_ordered_arrivals(archive: DataFrame, arrivals: int) -> DataFrame:
     arrival ``i``, so replaying arrivals in order never puts a row behind the
     watermark. Boundaries are approximate quantiles of the ingestion time
     (a bounded sketch, not a sort); rows without a usable time arrive first."""
-    ts = strict_long(object_fields(c("line"), ("ts_ingest_ms",))["ts_ingest_ms"])
+    ts = json_long(object_fields(c("line"), typed_fields=("ts_ingest_ms",))["ts_ingest_ms"])
     tagged = archive.withColumn("_ts", ts)
     cuts = sorted(set(tagged.approxQuantile("_ts", [i / arrivals for i in range(1, arrivals)], 0.001)))
     arrival = F.lit(0)

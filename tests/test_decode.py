@@ -55,3 +55,14 @@ def test_dead_letters_give_the_first_reason(spark):
     books = decode.dead_letters("depth", lines(spark, '{"asks":[]}', '{"exchange":"x","asks":[[1,2]]}',
                                                '{"exchange":"x","asks":[]}')).collect()
     assert sorted(r["reason"] for r in books) == ["bad_levels", "missing_exchange"]
+
+
+def test_names_must_be_text_and_times_whole_numbers(spark):
+    # Made-up messages with values of the wrong JSON type.
+    message = ('{"exchange": %s, "symbol": %s, "ts_ingest_ms": %s, "ingest_id": 7, "bid_price": "1.5"}')
+    cases = [('5', '{"a": 1}', '"-5"'), ('"5"', '"x"', '-5'), ('null', 'true', '5.0'), ('"kraken"', '["x"]', '"12"'),
+             ('""', '"\\u00e9"', '99999999999999999999')]
+    got = decode.decode_quotes(lines(spark, *[message % case for case in cases])).select("exchange", "symbol", "ts_ms", "ingest_id", "bid_price")
+    assert [tuple(r) for r in got.collect()] == [
+        (None, None, None, None, 1.5), ("5", "x", -5, None, 1.5), (None, None, None, None, 1.5),
+        ("kraken", None, 12, None, 1.5), ("", "é", None, None, 1.5)]

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from arbline.operators import align
+from arbline.sources import archive
 from arbline.streaming import live_bbo
 
 
@@ -55,6 +56,43 @@ def test_late_rows_are_dropped_and_state_outlives_restarts(spark):
     assert state_rows[1] < state_rows[0] and state_rows[1] <= 2
 
 
+def run_live(spark, folder, **layout):
+    """Run the live job over what a folder holds, and return the quote times of all its signals so far."""
+    lines = live_bbo.folder_lines(spark, f"{folder}/in", **layout)
+    live_bbo.start_live_job(lines, folder, f"{folder}/ck", available_now=True).awaitTermination()
+    return sorted((r.b_ts_ms, r.k_ts_ms) for r in live_bbo.read_signal_log(spark, folder).collect())
+
+
+def crossed(venue, ts):
+    # A made-up quote that profits against the other venue's.
+    price = 100.0 if venue == "binance" else 110.0
+    return json.dumps({"exchange": venue, "symbol": "ETH/USDT", "ts_ingest_ms": ts, "ingest_id": f"{venue}{ts}",
+                       "bid_price": price, "bid_qty": 1.0, "ask_price": price + 1, "ask_qty": 1.0})
+
+
+def test_a_clock_in_the_future_silences_nobody(spark):
+    day, minute = 1773446400000, 60000  # 2026-03-14
+    future = 4102444800000  # 2100
+    found = {}
+    for name, wrong in (("honest", []), ("broken", [crossed("kraken", future), crossed("binance", day + 86400000 * 3)])):
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        for step in range(3):
+            quotes = [crossed("binance", day + step * minute), crossed("kraken", day + step * minute + 500)]
+            archive.write_archive(spark.createDataFrame([(q, "2026-03-14") for q in quotes + (wrong if step == 0 else [])],
+                                                        "line string, dt string").coalesce(1), f"{root}/in")
+            found[name] = run_live(spark, root)
+    assert found["honest"] == found["broken"] == [(day + i * minute, day + i * minute + 500) for i in range(3)]
+
+
+def test_stream_over_a_written_archive_reads_every_message(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    texts = ['{"a":\n1}', '{"b": 2}', "junk", '{"c": 3}', ""]
+    archive.write_archive(spark.createDataFrame([(t, "2026-03-14") for t in texts], "line string, dt string"), f"{root}/in")
+    query = live_bbo.folder_lines(spark, f"{root}/in").writeStream.format("memory").queryName("messages").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert sorted(r.line for r in spark.table("messages").collect()) == sorted(texts)
+
+
 quote = st.tuples(st.sampled_from(["binance", "kraken", "norvex"]), st.sampled_from(["A", "B"]),
                   st.integers(0, 20000))
 
@@ -160,13 +198,13 @@ def test_restarted_live_view_matches_one_run(spark):
 
 def test_time_ordered_arrivals_never_go_back_in_time(spark):
     from pyspark.sql import functions as F
-    from arbline.functions.decoding import object_fields, strict_long
+    from arbline.functions.decoding import object_fields, json_long
     from arbline.sources import tables
     import support
     archive = tables.quote_archive(spark, support.data_dir("sf0.01"))
     tagged = live_bbo.time_ordered_arrivals(archive, 4)
     assert tagged.count() == archive.count()
-    ts = strict_long(object_fields(F.col("line"), ("ts_ingest_ms",))["ts_ingest_ms"])
+    ts = json_long(object_fields(F.col("line"), typed_fields=("ts_ingest_ms",))["ts_ingest_ms"])
     spans = tagged.select("arrival", ts.alias("ts")).where(F.col("ts").isNotNull()) \
         .groupBy("arrival").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).orderBy("arrival").collect()
     assert len(spans) >= 2
