@@ -93,3 +93,47 @@ def sell_fill(bids: Column, base_qty: Column,
         )
 
     return F.aggregate(_levels(bids), start, step, finish)
+
+
+# Profits this close count as equal, in quote currency.
+PROFIT_TIE = 1e-6
+
+
+def best_size(asks: Column, bids: Column) -> Column:
+    """The size that earns most when bought through ``asks`` and sold through ``bids``.
+
+    Both sides are walked together, in stored order and over usable levels: each step
+    trades until either level ends, so profit is known at every size where its slope
+    can change. Sizes whose profits tie count as equal, and the smallest wins. Returns a struct
+    ``qty, cost, revenue, profit``, all zero if a side has no usable level.
+    """
+    usable = lambda side: F.filter(_levels(side), lambda level: level.isNotNull() & (level["price"] > 0) & (level["qty"] > 0))
+    books = F.struct(usable(asks).alias("asks"), usable(bids).alias("bids"))
+    at = lambda side, place: F.get(side, place)["qty"]
+
+    def walk(book: Column, goal: Column) -> Column:
+        """The first size that earns the goal; with a goal out of reach, the best size seen."""
+        start = F.struct(F.lit(0).alias("i"), F.lit(0).alias("j"), at(book["asks"], F.lit(0)).alias("ask_left"),
+                         at(book["bids"], F.lit(0)).alias("bid_left"), F.lit(0.0).alias("qty"), F.lit(0.0).alias("cost"),
+                         F.lit(0.0).alias("revenue"), F.struct(*[F.lit(0.0).alias(x) for x in ("qty", "cost", "revenue", "profit")]).alias("best"))
+
+        def step(acc: Column, _: Column) -> Column:
+            take = F.least(acc["ask_left"], acc["bid_left"])
+            ask_ends, bid_ends = acc["ask_left"] == take, acc["bid_left"] == take
+            qty = acc["qty"] + take
+            cost = acc["cost"] + take * F.get(book["asks"], acc["i"])["price"]
+            revenue = acc["revenue"] + take * F.get(book["bids"], acc["j"])["price"]
+            better = (acc["best"]["profit"] < goal) & (revenue - cost > acc["best"]["profit"])
+            found = F.struct(qty.alias("qty"), cost.alias("cost"), revenue.alias("revenue"), (revenue - cost).alias("profit"))
+            return F.when(acc["ask_left"].isNotNull() & acc["bid_left"].isNotNull(), F.struct(
+                (acc["i"] + ask_ends.cast("int")).alias("i"), (acc["j"] + bid_ends.cast("int")).alias("j"),
+                F.when(ask_ends, at(book["asks"], acc["i"] + 1)).otherwise(acc["ask_left"] - take).alias("ask_left"),
+                F.when(bid_ends, at(book["bids"], acc["j"] + 1)).otherwise(acc["bid_left"] - take).alias("bid_left"),
+                qty.alias("qty"), cost.alias("cost"), revenue.alias("revenue"),
+                F.when(better, found).otherwise(acc["best"]).alias("best"))).otherwise(acc)
+
+        steps = F.sequence(F.lit(1), F.greatest(F.size(book["asks"]) + F.size(book["bids"]), F.lit(1)))
+        return F.aggregate(steps, start, step, lambda acc: acc["best"])
+
+    most = F.transform(F.array(books), lambda book: F.struct(book.alias("book"), walk(book, F.lit(float("inf")))["profit"].alias("most")))
+    return F.get(F.transform(most, lambda x: walk(x["book"], x["most"] - PROFIT_TIE)), 0)

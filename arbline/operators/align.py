@@ -58,16 +58,17 @@ def quote_pairs(quotes: DataFrame, venue_a: str = DEFAULTS.venue_a,
 
 
 def interval_pairs(quotes: DataFrame, tolerance_ms: int = DEFAULTS.tolerance_ms,
-                   venue_a: str = DEFAULTS.venue_a, venue_b: str = DEFAULTS.venue_b) -> DataFrame:
+                   venue_a: str = DEFAULTS.venue_a, venue_b: str = DEFAULTS.venue_b,
+                   extra: tuple[str, ...] = ("ingest_id",)) -> DataFrame:
     """Every (venue A quote, venue B quote) of the same symbol with
     ``|a.ts_ms - b.ts_ms| <= tolerance_ms``, both bounds inclusive.
 
     Repeated input rows give repeated pairs. Columns as ``quote_pairs``
-    without ``time_sec``, plus each side's ``ingest_id``.
+    without ``time_sec``, plus each side's ``extra`` columns.
     """
     width = 2 * tolerance_ms
-    a, a_cols = _venue(quotes, venue_a, "b", ("ingest_id",))
-    b, b_cols = _venue(quotes, venue_b, "k", ("ingest_id",))
+    a, a_cols = _venue(quotes, venue_a, "b", extra)
+    b, b_cols = _venue(quotes, venue_b, "k", extra)
     left = a.where(F.col("symbol").isNotNull() & F.col("ts_ms").isNotNull()).select(
         "symbol", F.explode(touched_bins(F.col("ts_ms"), tolerance_ms)).alias("bin"), *a_cols)
     right = b.where(F.col("symbol").isNotNull() & F.col("ts_ms").isNotNull()).select(
@@ -76,7 +77,7 @@ def interval_pairs(quotes: DataFrame, tolerance_ms: int = DEFAULTS.tolerance_ms,
         F.abs(F.col("b_ts_ms") - F.col("k_ts_ms")) <= tolerance_ms)
     return joined.select(
         "symbol", "b_ts_ms", "k_ts_ms", "b_bid", "b_bid_qty", "b_ask", "b_ask_qty",
-        "k_bid", "k_bid_qty", "k_ask", "k_ask_qty", "b_ingest_id", "k_ingest_id")
+        "k_bid", "k_bid_qty", "k_ask", "k_ask_qty", *[f"{side}_{name}" for side in "bk" for name in extra])
 
 
 def book_pairs(books: DataFrame, venue_a: str = DEFAULTS.venue_a,

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arbline.config import DEFAULTS, DEPTH_A_TO_B, DEPTH_B_TO_A
-from arbline.functions.bookwalk import buy_fill, sell_fill
+from arbline.functions.bookwalk import PROFIT_TIE, best_size, buy_fill, sell_fill
 from arbline.functions.decoding import compute_once
 from arbline.functions.timetext import second_row_key, second_text
 from arbline.operators.align import book_pairs
@@ -120,3 +120,19 @@ def budget_ladder(pairs: DataFrame, budgets: list[float], fee: float = DEFAULTS.
     return scored.select("symbol", "time_sec", "budget_usdt", "direction", "cost_used_usdt", "base_qty",
                          "unsold_base_qty", c("profit_depth_500_usdt").alias("profit_usdt"),
                          c("roi_depth_500_pct").alias("roi_pct"))
+
+
+def best_trade_sizes(pairs: DataFrame) -> DataFrame:
+    """For each book pair, the size and direction that earn most, without a budget or fees.
+
+    Pairs that earn nothing at any size give no row.
+    """
+    sized = compute_once(pairs, ["symbol", "time_sec"], {"ab": best_size(c("b_asks"), c("k_bids")),
+                                                         "ba": best_size(c("k_asks"), c("b_bids"))})
+    a_to_b = c("ab.profit") > c("ba.profit")
+    best = sized.select("symbol", "time_sec", F.when(a_to_b, DEPTH_A_TO_B).otherwise(DEPTH_B_TO_A).alias("direction"),
+                        F.when(a_to_b, c("ab")).otherwise(c("ba")).alias("best"))
+    return best.where(c("best.profit") > PROFIT_TIE).select(
+        "symbol", "time_sec", "direction", c("best.qty").alias("best_qty"), c("best.cost").alias("cost_usdt"),
+        c("best.revenue").alias("revenue_usdt"), c("best.profit").alias("profit_usdt"),
+        (c("best.profit") / c("best.cost") * 100).alias("roi_pct"))

@@ -29,44 +29,48 @@ TRADE_COLUMNS = ["exchange", "symbol", "ts_ms", "time_sec", "trade_id", "price",
                  "side", "ingest_id", "dt"]
 
 
-def _parsed(archive: DataFrame, numbers=(), levels=(), texts=(), keep=("dt",)) -> DataFrame:
-    """Objects of an archive with their envelope read: its columns, then ``j`` and the ``keep`` columns."""
-    j = F.col("j")
-    parsed = parse_objects(spread_for_parsing(archive), numbers, levels, _ENVELOPE + texts, keep)
+def _parsed(archive: DataFrame, numbers=(), levels=(), texts=(), keep=("dt",), event_type=None) -> DataFrame:
+    """Objects of an archive with their envelope read: its columns, ``j`` and the ``keep`` columns.
+
+    A mixed feed's messages are told apart by their exact ``event_type``."""
+    j, kind = F.col("j"), ("event_type",) if event_type else ()
+    parsed = parse_objects(spread_for_parsing(archive), numbers, levels, _ENVELOPE + texts + kind, keep)
+    if event_type:
+        parsed = parsed.where(json_text(j["event_type"]) == event_type)
     return compute_once(parsed, ("j", *keep), {
         "exchange": json_text(j["exchange"]), "symbol": json_text(j["symbol"]),
         "ts_ms": json_long(j["ts_ingest_ms"]), "ingest_id": json_text(j["ingest_id"])}) \
         .withColumn("time_sec", floor_div(F.col("ts_ms"), 1000))
 
 
-def decode_quotes(archive: DataFrame, keep: tuple[str, ...] = ("dt",)) -> DataFrame:
+def decode_quotes(archive: DataFrame, keep: tuple[str, ...] = ("dt",), event_type: str | None = None) -> DataFrame:
     """Typed best bid/offer quotes, one row per line that is a JSON object.
 
     Prices and sizes accept a JSON number or a string holding a plain decimal;
     other text, NaN, Infinity, null or a missing field give NULL. Names must be
     JSON strings, the time a JSON integer or a string of digits. Zero and
     negative values are kept. No row is dropped for a NULL field. ``keep`` names
-    the archive's columns that stay.
+    the archive's columns that stay, ``event_type`` the messages to take from a mixed feed.
     """
     j = F.col("j")
-    return _parsed(archive, QUOTE_NUMBERS, keep=keep).select(
+    return _parsed(archive, QUOTE_NUMBERS, keep=keep, event_type=event_type).select(
         *QUOTE_COLUMNS[:4], *[strict_double(j[name]).alias(name) for name in QUOTE_NUMBERS], "ingest_id", *keep)
 
 
-def decode_books(archive: DataFrame) -> DataFrame:
+def decode_books(archive: DataFrame, keep: tuple[str, ...] = ("dt",), event_type: str | None = None) -> DataFrame:
     """Typed order-book snapshots with price levels in stored order."""
     j = F.col("j")
-    return _parsed(archive, levels=BOOK_ARRAY_FIELDS).select(
-        *BOOK_COLUMNS[:4], book_side(j["asks"]).alias("asks"), book_side(j["bids"]).alias("bids"), "ingest_id", "dt")
+    return _parsed(archive, levels=BOOK_ARRAY_FIELDS, keep=keep, event_type=event_type).select(
+        *BOOK_COLUMNS[:4], book_side(j["asks"]).alias("asks"), book_side(j["bids"]).alias("bids"), "ingest_id", *keep)
 
 
-def decode_trades(archive: DataFrame) -> DataFrame:
+def decode_trades(archive: DataFrame, keep: tuple[str, ...] = ("dt",), event_type: str | None = None) -> DataFrame:
     """Typed trades with no dedup and no NULL filter; ``side`` is kept as sent."""
     j = F.col("j")
-    return _parsed(archive, ("price", "qty"), texts=("trade_id", "side")).select(
+    return _parsed(archive, ("price", "qty"), texts=("trade_id", "side"), keep=keep, event_type=event_type).select(
         *TRADE_COLUMNS[:4], json_text(j["trade_id"]).alias("trade_id"),
         strict_double(j["price"]).alias("price"), strict_double(j["qty"]).alias("qty"),
-        json_text(j["side"]).alias("side"), "ingest_id", "dt")
+        json_text(j["side"]).alias("side"), "ingest_id", *keep)
 
 
 def usable_quotes(quotes: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ SIGNAL_COLUMNS = ["rowkey", "readable_time", "symbol", "b_ts_ms", "k_ts_ms", "di
 
 
 def score_signals(pairs: DataFrame, fee: float = DEFAULTS.fee,
-                  keep_profit_direction: bool = False) -> DataFrame:
+                  keep_profit_direction: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Fee-aware signals on interval pairs; keeps ``profit_usdt > 0``.
 
     ``profit = volume * (sell bid * (1 - fee) - buy ask * (1 + fee))`` per
@@ -97,8 +97,9 @@ def score_signals(pairs: DataFrame, fee: float = DEFAULTS.fee,
         F.when(by_profit, c("_profit_ab")).otherwise(c("_profit_ba")).alias("profit_usdt"),
         F.when(by_roi, c("_roi_ab")).otherwise(c("_roi_ba")).alias("roi_pct"),
         F.when(by_profit, F.lit(BBO_A_TO_B)).otherwise(F.lit(BBO_B_TO_A)).alias("profit_direction"),
+        *keep,
     ).where(c("profit_usdt") > 0)
-    return out if keep_profit_direction else out.select(*SIGNAL_COLUMNS)
+    return out if keep_profit_direction else out.select(*SIGNAL_COLUMNS, *keep)
 
 
 def mislabeled(signals_with_profit_direction: DataFrame) -> DataFrame:

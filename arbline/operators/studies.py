@@ -1,8 +1,11 @@
 """Studies of past markets: how long opportunities last, which venue leads, what
-size costs, and what promised profits were worth at traded prices."""
+size costs, and what promised profits were worth at traded prices or with limited funds."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -120,3 +123,65 @@ def depth_backtest(opportunities: DataFrame, trade_rows: DataFrame, horizon_s: i
         F.count(F.lit(1)).alias("opportunities"), F.count_if(tested).alias("tested"),
         total(c("profit_depth_500_usdt")).alias("promised_profit_usdt"),
         F.round(total(traded), 6).alias("traded_profit_usdt"))
+
+
+# Funds that each venue starts with, in quote currency and in coins of the same worth.
+START_FUNDS = 1000.0
+# A shortfall under this share of an amount is rounding.
+SHORTFALL = 1e-6
+
+
+class Funds:
+    """Cash and coins of one symbol on both venues while its opportunities are replayed."""
+
+    def __init__(self, symbol: str, price: float, venues: tuple[str, str], funds: float) -> None:
+        self.symbol, self.cash, self.coins = symbol, dict.fromkeys(venues, funds), dict.fromkeys(venues, funds / price)
+        self.seen = self.traded = 0
+        self.profit, self.first_skipped = 0.0, None
+
+    def offer(self, second: int, buy: str, sell: str, cost: float, bought: float, unsold: float, profit: float) -> None:
+        self.seen += 1
+        sold = bought - unsold
+        if self.cash[buy] < cost * (1 - SHORTFALL) or self.coins[sell] < sold * (1 - SHORTFALL):
+            self.first_skipped = second if self.first_skipped is None else self.first_skipped
+            return
+        self.traded += 1
+        self.profit += profit
+        self.cash[buy] -= cost
+        self.coins[buy] += bought
+        self.coins[sell] -= sold
+        self.cash[sell] += cost + profit
+
+    def row(self) -> tuple:
+        held = [round(side[venue], digits) for venue in self.cash for side, digits in ((self.cash, 6), (self.coins, 8))]
+        return self.symbol, self.seen, self.traded, self.profit, self.first_skipped, *held
+
+
+def inventory_backtest(opportunities: DataFrame, funds: float = START_FUNDS, venue_a: str = DEFAULTS.venue_a,
+                       venue_b: str = DEFAULTS.venue_b) -> DataFrame:
+    """Per symbol, how many depth opportunities can be traded, in time order, before a venue
+    runs out of cash or coins, and what they earn.
+
+    What can be traded depends on every trade before, so a symbol is replayed by one
+    task, row by row; it holds nothing but the balances.
+    """
+    columns = ["symbol", "time_sec", "buy_exchange", "sell_exchange", "cost_used_usdt", "base_qty", "unsold_base_qty",
+               "profit_depth_500_usdt", "vwap_buy"]
+    schema = ["symbol string", "opportunities bigint", "traded bigint", "profit_usdt double", "first_skipped_sec bigint"] \
+        + [f"{venue}_{side} double" for venue in (venue_a, venue_b) for side in ("usdt", "base")]
+    names, kinds = zip(*[column.split() for column in schema])
+    types = [{"string": pa.string(), "bigint": pa.int64(), "double": pa.float64()}[kind] for kind in kinds]
+
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, done = None, []
+        for batch in batches:
+            for symbol, *offer, price in zip(*[column.to_pylist() for column in batch.columns]):
+                if held is None or held.symbol != symbol:
+                    done += [held.row()] if held else []
+                    held = Funds(symbol, price, (venue_a, venue_b), funds)
+                held.offer(*offer)
+        done += [held.row()] if held else []
+        yield pa.record_batch([pa.array(values, kind) for values, kind in zip(zip(*done) if done else [[]] * len(types), types)], list(names))
+
+    return opportunities.select(*columns).repartition("symbol").sortWithinPartitions("symbol", "time_sec") \
+        .mapInArrow(replay, ", ".join(schema))

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from arbline.config import (DEFAULTS, HISTORY_BBO, HISTORY_DEPTH, KIND_BOOK, KIND_QUOTE, KIND_TRADE,
                             VIEW_BBO, VIEW_CONFIRMED, VIEW_DEPTH)
-from arbline.operators import (align, books, decode, dedup, normalise, quality, quotes, studies, summaries,
+from arbline.operators import (align, asof, books, decode, dedup, normalise, quality, quotes, studies, summaries,
                                trades, views)
 from arbline.plans import daily
 from arbline.session import materialize, new_workspace
 from arbline.sources import archive as arch
 from arbline.sources import history, serving, tables
-from arbline.streaming import archive_stream, feed_router, live_bbo, trades_stream
+from arbline.streaming import archive_stream, feed_router, live_bbo, repair, trades_stream
 
 DEFAULT_DAY = "2026-03-15"
 # Fee per leg charged by the fee-charging variants of the signal and depth queries.
@@ -248,6 +248,27 @@ def depth_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return studies.depth_backtest(materialize(depth_arbitrage(spark, folder)), decode_trades(spark, folder))
 
 
+def inventory_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return studies.inventory_backtest(depth_arbitrage(spark, folder))
+
+
+def best_trade_size(spark: SparkSession, folder: str) -> DataFrame:
+    return books.best_trade_sizes(book_pairs(spark, folder))
+
+
+def best_price_all_venues(spark: SparkSession, folder: str) -> DataFrame:
+    """Best bid and ask over the venues and symbols that the market map lists."""
+    markets = tables.read_table(spark, folder, tables.MARKETS).select("exchange", "symbol").distinct()
+    listed = decode.usable_quotes(decode_quotes(spark, folder)).where("ts_ms IS NOT NULL").join(markets, ["exchange", "symbol"], "left_semi")
+    venues = [row.exchange for row in markets.select("exchange").distinct().collect()]  # a handful
+    return asof.best_prices(dedup.dedup_quotes(listed), venues)
+
+
+def execution_delay_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    kept = materialize(_pairable_quotes(spark, folder))
+    return asof.delay_backtest(materialize(quotes.score_gross(align.quote_pairs(kept))), kept)
+
+
 # ---------------------------------------------------------------- serving views
 
 def _written_view(spark: SparkSession, rows: DataFrame, view: str, label: str) -> DataFrame:
@@ -476,6 +497,17 @@ def live_signals_late_data(spark: SparkSession, folder: str) -> DataFrame:
     return live_bbo.read_signal_log(spark, root, with_batch=True)
 
 
+def live_signal_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The signals that late quotes of the recorded feed cost the live job.
+
+    Its log and view start with what it could emit; the repair then adds the rest."""
+    root = new_workspace(spark, "live-repair")
+    complete = materialize(repair.complete_signals(tables.read_table(spark, folder, tables.FEED_LINES)))
+    live_bbo.batch_writer(root)(complete.where("late_venue IS NULL").drop("late_venue"), 0)
+    repair.repair_live_outputs(spark, root, complete)
+    return complete.where("late_venue IS NOT NULL")
+
+
 def live_signals_with_fee(spark: SparkSession, folder: str) -> DataFrame:
     return _run_live(spark, folder, CHARGED_FEE)
 

@@ -82,18 +82,21 @@ def folder_lines(spark: SparkSession, folder: str, layout: str = "text",
     return files.select("line", "dt", F.unix_millis(c("_metadata.file_modification_time")).alias("arrive_ms"))
 
 
-def _event_time(lines: DataFrame) -> Column:
-    """When a quote happened, as far as its arrival allows.
+def event_ms(arrival: Column) -> Column:
+    """When a quote happened, as far as its arrival allows; NULL for a clock so far
+    ahead that it must be broken. A NULL arrival sets no limit."""
+    believed = arrival.isNull() | (F.try_subtract(c("ts_ms"), F.lit(CLOCK_SLACK_MS)) <= arrival)
+    return F.when(c("ts_ms").isNotNull() & believed, F.least(c("ts_ms"), arrival))
 
-    Arrival is ``arrive_ms`` if the stream has it, and at the latest the end of the
-    day ``dt``. A quote from further ahead than the slack has a broken clock: like one
-    whose time no timestamp can hold, it gets a fixed early time.
-    """
+
+def _event_time(lines: DataFrame) -> Column:
+    """The event time of a stream's quotes. They arrived at ``arrive_ms``, if the
+    stream has it, and at the latest at the end of the day ``dt``. A quote with a broken
+    clock, or a time that no timestamp can hold, gets a fixed early time."""
     day_end = (F.unix_date(F.try_to_date(c("dt"), "yyyy-MM-dd")).cast("bigint") + 1) * DAY_MS
     arrival = F.least(day_end, c("arrive_ms")) if "arrive_ms" in lines.columns else day_end
-    believed = F.when(arrival.isNull() | (F.try_subtract(c("ts_ms"), F.lit(CLOCK_SLACK_MS)) <= arrival), F.least(c("ts_ms"), arrival))
-    shifted = millis_to_event_time(F.try_add(F.when(c("ts_ms").isNotNull(), believed), F.lit(EVENT_TIME_SHIFT_MS)))
-    return F.coalesce(shifted, F.timestamp_millis(F.lit(EVENT_TIME_SHIFT_MS)))
+    shift = F.lit(EVENT_TIME_SHIFT_MS)
+    return F.coalesce(millis_to_event_time(F.try_add(event_ms(arrival), shift)), F.timestamp_millis(shift))
 
 
 def live_pairs(lines: DataFrame, tolerance_ms: int = DEFAULTS.tolerance_ms,
