@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from arbline.functions.decoding import compute_once
+
 #: Short names of licences, found only where all their words stand together.
 PHRASES = [("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license")]
 
@@ -45,6 +47,9 @@ VARIANTS = [
     ("cc-by", ["nd", "noderivatives", "noderivs"], "", "-nd"),
 ]
 TELLING = [word for _, words, _, _ in VARIANTS for word in words]
+#: Without any of these words, too few pairs are left to match a statement of such a family.
+FAMILY_WORDS = ["attribution", "cc", "commons", "creative", "foundation", "general", "gnu", "license", "licensed", "modify", "public",
+                "published", "redistribute", "software"]
 #: Share of a statement's word pairs that must be found, and how far apart diagonals may lie to count as one.
 LEAST_SHARE, NEAR = 0.6, 3
 #: Marks that are no statements: one for each document, and one for telling words.
@@ -76,15 +81,20 @@ def statement_pairs(spark: SparkSession) -> DataFrame:
 def _hits(documents: DataFrame) -> DataFrame:
     """Every place where a document and a statement share a word pair, and all telling words."""
     spark = documents.sparkSession
-    words = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), words_of(F.col("text")).alias("words"))
-    tells = F.transform("words", lambda word: F.when(word.isin(TELLING), F.xxhash64(word)))
+    words = compute_once(documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row")), ["doc_id", "row"],
+                         {"words": words_of(F.col("text"))})
+    telling = F.array(*map(F.lit, TELLING))
+    tells = F.when(F.arrays_overlap("words", F.array(*map(F.lit, FAMILY_WORDS))), F.transform("words", lambda word: F.when(F.array_contains(telling, word), F.xxhash64(word)))) \
+        .otherwise(F.array().cast("array<bigint>"))
     # A mark of its own keeps every document, also those without a hit.
     mark = F.lit(0).cast("bigint")
     marks = spark.createDataFrame([(DOCUMENT, None), *[(TELLS, word) for word in TELLING]], "statement int, label string").select(
         "statement", "label", F.lit(False).alias("phrase"), F.lit(0).alias("pairs"), F.lit(0).alias("place"),
         F.when(F.col("label").isNull(), mark).otherwise(F.xxhash64("label")).alias("hash"))
     known = statement_pairs(spark).unionByName(marks)
-    return (words.select("doc_id", "row", F.size("words").cast("bigint").alias("n_words"), F.posexplode(F.concat(F.array(mark), pair_hashes(F.col("words")), tells)).alias("word", "hash"))
+    hashes = compute_once(words, ["doc_id", "row"], {"n_words": F.size("words").cast("bigint"),
+                                                     "hashes": F.concat(F.array(mark), pair_hashes(F.col("words")), tells)})
+    return (hashes.select("doc_id", "row", "n_words", F.posexplode("hashes").alias("word", "hash"))
             .join(F.broadcast(known), "hash")  # some 300 rows
             .withColumn("word", F.col("word") - 1 - F.when(F.col("statement") == TELLS, F.col("n_words")).otherwise(0)))
 
@@ -106,13 +116,15 @@ def license_spans(documents: DataFrame) -> DataFrame:
 
     def verified(span: Column) -> Column:
         """The span with the name of the licence that its telling words make it."""
-        name = span["label"]
-        for family, words, before, after in VARIANTS:
-            told = F.exists("tells", lambda word: word["label"].isin(words) & word["first"].between(span["first"], span["last"]))
-            name = F.when((span["label"] == family) & ~span["phrase"] & told, F.concat(F.lit(before), name, F.lit(after))).otherwise(name)
+        def told(family: str, words: list[str], part: str) -> Column:
+            inside = F.exists("tells", lambda word: word["label"].isin(words) & word["first"].between(span["first"], span["last"]))
+            return F.when((span["label"] == family) & ~span["phrase"] & inside, part).otherwise("")
+
+        name = F.concat(*[told(f, words, before) for f, words, before, _ in VARIANTS if before], span["label"],
+                        *[told(f, words, after) for f, words, _, after in VARIANTS if after])
         return F.struct(name.alias("label"), *[span[x].alias(x) for x in ("phrase", "share", "first", "last")])
 
-    return found.select(*row, F.transform("spans", verified).alias("spans"))
+    return compute_once(found, row, {"spans": F.transform("spans", verified)})
 
 
 def scan_licenses(documents: DataFrame) -> DataFrame:
