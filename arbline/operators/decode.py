@@ -73,6 +73,16 @@ def decode_trades(archive: DataFrame, keep: tuple[str, ...] = ("dt",), event_typ
         json_text(j["side"]).alias("side"), "ingest_id", *keep)
 
 
+def decode_books_and_trades(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Books and trades of a mixed feed in one pass, told apart by ``event_type``."""
+    j = F.col("j")
+    messages = _parsed(feed, levels=BOOK_ARRAY_FIELDS, texts=("side", "event_type"), keep=keep).select(
+        "exchange", "symbol", "ts_ms", "time_sec", json_text(j["event_type"]).alias("event_type"),
+        json_text(j["side"]).alias("side"), book_side(j["asks"]).alias("asks"), book_side(j["bids"]).alias("bids"),
+        "ingest_id", *keep)
+    return messages.where(F.col("event_type").isin(KIND_BOOK, KIND_TRADE))
+
+
 def usable_quotes(quotes: DataFrame) -> DataFrame:
     """Quotes the batch jobs can price: the bid must be present."""
     return quotes.where(F.col("bid_price").isNotNull())

@@ -9,9 +9,11 @@ folder under the session's shared checkpoint folder and return what they wrote.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from arbline.config import (DEFAULTS, HISTORY_BBO, HISTORY_DEPTH, KIND_BOOK, KIND_QUOTE, KIND_TRADE,
                             VIEW_BBO, VIEW_CONFIRMED, VIEW_DEPTH)
@@ -21,7 +23,7 @@ from arbline.plans import daily
 from arbline.session import materialize, new_workspace
 from arbline.sources import archive as arch
 from arbline.sources import history, serving, tables
-from arbline.streaming import archive_stream, feed_router, live_bbo, repair, trades_stream
+from arbline.streaming import archive_stream, feed_router, live_bbo, live_confirmation, live_totals, repair, trades_stream
 
 DEFAULT_DAY = "2026-03-15"
 # Fee per leg charged by the fee-charging variants of the signal and depth queries.
@@ -508,6 +510,40 @@ def live_signal_repair(spark: SparkSession, folder: str) -> DataFrame:
     return complete.where("late_venue IS NOT NULL")
 
 
+# A recorded feed is replayed with so long a memory that none of its messages is late.
+REPLAY_WATERMARK_DAYS = 3650
+DAY_MS = 86_400_000
+
+
+def _replay_feed(spark: SparkSession, folder: str, root: str, start: Callable[..., StreamingQuery]) -> None:
+    """Run a live job over the recorded feed, then end the feed so that the job
+    reports what it still holds; it restarts on its checkpoint in between."""
+    closing = f"{root}/closing"
+    spark.createDataFrame([], "line string, arrive_ms bigint").write.parquet(closing)
+    last = tables.read_table(spark, folder, tables.FEED_LINES).agg(F.max("arrive_ms")).first()[0] or 0
+    for end in (None, last + (REPLAY_WATERMARK_DAYS + 2) * DAY_MS):
+        if end:
+            live_bbo.close_feed(spark, closing, end)
+        # As a pattern, the path may name a folder or, unlike a plain one, a single file.
+        feed = live_bbo.feed_lines(spark, f"{folder.rstrip('/')}/{tables.FEED_LINES}[.]parquet", closing)
+        start(feed, root, f"{root}/checkpoint", watermark=f"{REPLAY_WATERMARK_DAYS} days",
+              available_now=True).awaitTermination()
+
+
+def live_hourly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly totals of the recorded feed's signals, as the live job reports them."""
+    root = new_workspace(spark, "live-totals")
+    _replay_feed(spark, folder, root, live_totals.start_hourly_totals)
+    return live_totals.read_hourly_totals(spark, root)
+
+
+def live_trade_confirmation(spark: SparkSession, folder: str) -> DataFrame:
+    """The recorded feed's depth opportunities, each confirmed by later trades or not."""
+    root = new_workspace(spark, "live-confirmation")
+    _replay_feed(spark, folder, root, live_confirmation.start_confirmations)
+    return live_confirmation.read_confirmations(spark, root)
+
+
 def live_signals_with_fee(spark: SparkSession, folder: str) -> DataFrame:
     return _run_live(spark, folder, CHARGED_FEE)
 

@@ -23,14 +23,17 @@ checkpoint, so a restart resumes where the last run stopped.
 
 from __future__ import annotations
 
+import json
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from arbline.config import DEFAULTS, VIEW_LIVE
+from arbline.config import DEFAULTS, KIND_QUOTE, KIND_TRADE, VIEW_LIVE
 from arbline.functions.decoding import floor_div, json_long, object_fields, touched_bins
-from arbline.functions.timetext import millis_to_event_time
+from arbline.functions.timetext import millis_to_event_time, utc_day_text
 from arbline.operators import decode, quotes, views
 from arbline.sources import serving
 from arbline.sources.archive import ARCHIVE_SCHEMA, RECORD_SEPARATOR
@@ -82,6 +85,23 @@ def folder_lines(spark: SparkSession, folder: str, layout: str = "text",
     return files.select("line", "dt", F.unix_millis(c("_metadata.file_modification_time")).alias("arrive_ms"))
 
 
+def feed_lines(spark: SparkSession, *folders: str) -> DataFrame:
+    """Recorded feeds (Parquet, ``line, arrive_ms``) as one stream of ``(line, dt, arrive_ms)``."""
+    parts = [spark.readStream.schema("line string, arrive_ms bigint").parquet(folder) for folder in folders]
+    return reduce(DataFrame.unionByName, parts).select("line", utc_day_text(c("arrive_ms")).alias("dt"), "arrive_ms")
+
+
+def close_feed(spark: SparkSession, folder: str, at_ms: int) -> None:
+    """End a recorded feed: a quote and a trade of each venue, sent and received at ``at_ms``.
+
+    They move the watermark there, so that a job reports what it still holds. They
+    have no prices and give no results.
+    """
+    rows = [(json.dumps({"event_type": kind, "exchange": venue, "symbol": "", "ts_ingest_ms": at_ms}), at_ms)
+            for venue in (DEFAULTS.venue_a, DEFAULTS.venue_b) for kind in (KIND_QUOTE, KIND_TRADE)]
+    spark.createDataFrame(rows, "line string, arrive_ms bigint").coalesce(1).write.mode("append").parquet(folder)
+
+
 def event_ms(arrival: Column) -> Column:
     """When a quote happened, as far as its arrival allows; NULL for a clock so far
     ahead that it must be broken. A NULL arrival sets no limit."""
@@ -101,14 +121,21 @@ def _event_time(lines: DataFrame) -> Column:
 
 def live_pairs(lines: DataFrame, tolerance_ms: int = DEFAULTS.tolerance_ms,
                watermark: str = DEFAULTS.watermark, venue_a: str = DEFAULTS.venue_a,
-               venue_b: str = DEFAULTS.venue_b) -> DataFrame:
+               venue_b: str = DEFAULTS.venue_b, event_type: str | None = None, once: bool = False) -> DataFrame:
     """Streaming venue A x venue B quote pairs within the tolerance.
 
     Pairs are always held to the exact times; event times only say when a quote
-    can be forgotten.
+    can be forgotten. ``event_type`` names the messages to take from a mixed feed.
+    With ``once``, a line that is delivered again within the watermark delay is ignored;
+    lines are told apart by a 128-bit digest, so the state holds no texts.
     """
-    q = decode.decode_quotes(lines, tuple(x for x in ("dt", "arrive_ms") if x in lines.columns)) \
+    keep = tuple(x for x in ("dt", "arrive_ms") if x in lines.columns)
+    if once:
+        lines, keep = lines.withColumn("digest", F.unhex(F.md5("line"))), (*keep, "digest")
+    q = decode.decode_quotes(lines, keep, event_type) \
         .withColumn("event_time", _event_time(lines)).withWatermark("event_time", watermark)
+    if once:
+        q = q.dropDuplicatesWithinWatermark(["digest"])
     width = 2 * tolerance_ms
     side_cols = ["ts_ms", "bid_price", "bid_qty", "ask_price", "ask_qty", "event_time"]
     names = {"ts_ms": "ts_ms", "bid_price": "bid", "bid_qty": "bid_qty", "ask_price": "ask",
