@@ -127,9 +127,10 @@ def top_products(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ro
 def top_k_products(table: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` largest integer inner products of every query with the rows of ``table`` (vec_id, embedding).
 
-    Gives query_id, rank, vec_id and score.
+    Gives query_id, rank, vec_id and score. A query that occurs several times is
+    answered once; repeated rows of ``table`` each take a rank of their own.
     """
-    rows, queries = clean_vectors(table), clean_vectors(queries)
+    rows, queries = clean_vectors(table), clean_vectors(queries).distinct()
     cells = max(1, -(-rows.count() // ROW_BLOCK))
     queries, blocks = query_blocks(queries, queries.count())
     rows = (rows.withColumn("cell", F.pmod(F.xxhash64("vec_id"), F.lit(cells)))

@@ -38,6 +38,12 @@ def test_products_are_exact(table, vectors):
     assert 9000 not in found
 
 
+def test_a_repeated_query_is_answered_once(table):
+    queries = table.where("vec_id % 1000 = 0")
+    once, twice = (bit_sliced.top_k_products(table, q).orderBy("query_id", "rank").collect() for q in (queries, queries.union(queries)))
+    assert once == twice and len({(r.query_id, r.vec_id) for r in twice}) == len(twice)
+
+
 def test_neighbours_are_nearly_all_found(table, vectors):
     found = by_query(curve_search.nearest_neighbours(table, table.where("vec_id % 100 = 0")).collect())
     hit = 0
