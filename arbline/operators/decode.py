@@ -30,16 +30,20 @@ TRADE_COLUMNS = ["exchange", "symbol", "ts_ms", "time_sec", "trade_id", "price",
 
 
 def _parsed(archive: DataFrame, numbers=(), levels=(), texts=(), keep=("dt",), event_type=None) -> DataFrame:
-    """Objects of an archive with their envelope read: its columns, ``j`` and the ``keep`` columns.
+    """Objects of an archive as columns: the envelope and the ``keep`` columns, ``numbers``
+    and ``levels`` still as raw texts, ``texts`` as JSON strings.
 
-    A mixed feed's messages are told apart by their exact ``event_type``."""
+    A mixed feed's messages are told apart by their exact ``event_type``. The parsed
+    object itself goes no further. Spark takes its variants for very wide, so dropping them
+    later would make it estimate the rest as tiny and broadcast whole archives in joins."""
     j, kind = F.col("j"), ("event_type",) if event_type else ()
     parsed = parse_objects(spread_for_parsing(archive), numbers, levels, _ENVELOPE + texts + kind, keep)
     if event_type:
         parsed = parsed.where(json_text(j["event_type"]) == event_type)
-    return compute_once(parsed, ("j", *keep), {
+    return compute_once(parsed, keep, {
         "exchange": json_text(j["exchange"]), "symbol": json_text(j["symbol"]),
-        "ts_ms": json_long(j["ts_ingest_ms"]), "ingest_id": json_text(j["ingest_id"])}) \
+        "ts_ms": json_long(j["ts_ingest_ms"]), "ingest_id": json_text(j["ingest_id"]),
+        **{name: j[name] for name in (*numbers, *levels)}, **{name: json_text(j[name]) for name in texts}}) \
         .withColumn("time_sec", floor_div(F.col("ts_ms"), 1000))
 
 
@@ -52,33 +56,27 @@ def decode_quotes(archive: DataFrame, keep: tuple[str, ...] = ("dt",), event_typ
     negative values are kept. No row is dropped for a NULL field. ``keep`` names
     the archive's columns that stay, ``event_type`` the messages to take from a mixed feed.
     """
-    j = F.col("j")
     return _parsed(archive, QUOTE_NUMBERS, keep=keep, event_type=event_type).select(
-        *QUOTE_COLUMNS[:4], *[strict_double(j[name]).alias(name) for name in QUOTE_NUMBERS], "ingest_id", *keep)
+        *QUOTE_COLUMNS[:4], *[strict_double(F.col(name)).alias(name) for name in QUOTE_NUMBERS], "ingest_id", *keep)
 
 
 def decode_books(archive: DataFrame, keep: tuple[str, ...] = ("dt",), event_type: str | None = None) -> DataFrame:
     """Typed order-book snapshots with price levels in stored order."""
-    j = F.col("j")
     return _parsed(archive, levels=BOOK_ARRAY_FIELDS, keep=keep, event_type=event_type).select(
-        *BOOK_COLUMNS[:4], book_side(j["asks"]).alias("asks"), book_side(j["bids"]).alias("bids"), "ingest_id", *keep)
+        *BOOK_COLUMNS[:4], book_side(F.col("asks")).alias("asks"), book_side(F.col("bids")).alias("bids"), "ingest_id", *keep)
 
 
 def decode_trades(archive: DataFrame, keep: tuple[str, ...] = ("dt",), event_type: str | None = None) -> DataFrame:
     """Typed trades with no dedup and no NULL filter; ``side`` is kept as sent."""
-    j = F.col("j")
     return _parsed(archive, ("price", "qty"), texts=("trade_id", "side"), keep=keep, event_type=event_type).select(
-        *TRADE_COLUMNS[:4], json_text(j["trade_id"]).alias("trade_id"),
-        strict_double(j["price"]).alias("price"), strict_double(j["qty"]).alias("qty"),
-        json_text(j["side"]).alias("side"), "ingest_id", *keep)
+        *TRADE_COLUMNS[:4], "trade_id", strict_double(F.col("price")).alias("price"),
+        strict_double(F.col("qty")).alias("qty"), "side", "ingest_id", *keep)
 
 
 def decode_books_and_trades(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Books and trades of a mixed feed in one pass, told apart by ``event_type``."""
-    j = F.col("j")
     messages = _parsed(feed, levels=BOOK_ARRAY_FIELDS, texts=("side", "event_type"), keep=keep).select(
-        "exchange", "symbol", "ts_ms", "time_sec", json_text(j["event_type"]).alias("event_type"),
-        json_text(j["side"]).alias("side"), book_side(j["asks"]).alias("asks"), book_side(j["bids"]).alias("bids"),
+        "exchange", "symbol", "ts_ms", "time_sec", "event_type", "side", book_side(F.col("asks")).alias("asks"), book_side(F.col("bids")).alias("bids"),
         "ingest_id", *keep)
     return messages.where(F.col("event_type").isin(KIND_BOOK, KIND_TRADE))
 
