@@ -436,7 +436,7 @@ def trade_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 def _quote_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return live_bbo.folder_lines(spark, folder, layout="table", file_glob=f"{tables.QUOTE_LINES}.parquet")
+    return live_bbo.folder_lines(spark, tables.stream_path(folder, tables.QUOTE_LINES), layout="table")
 
 
 def _run_live_job(spark: SparkSession, folder: str, fee: float, runs: int = 1) -> str:
@@ -524,8 +524,7 @@ def _replay_feed(spark: SparkSession, folder: str, root: str, start: Callable[..
     for end in (None, last + (REPLAY_WATERMARK_DAYS + 2) * DAY_MS):
         if end:
             live_bbo.close_feed(spark, closing, end)
-        # As a pattern, the path may name a folder or, unlike a plain one, a single file.
-        feed = live_bbo.feed_lines(spark, f"{folder.rstrip('/')}/{tables.FEED_LINES}[.]parquet", closing)
+        feed = live_bbo.feed_lines(spark, tables.stream_path(folder, tables.FEED_LINES), closing)
         start(feed, root, f"{root}/checkpoint", watermark=f"{REPLAY_WATERMARK_DAYS} days",
               available_now=True).awaitTermination()
 
@@ -551,7 +550,7 @@ def live_signals_with_fee(spark: SparkSession, folder: str) -> DataFrame:
 def trade_normalise_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = new_workspace(spark, "trade-stream")
     records = spark.readStream.schema(trades_stream.VENUE_TRADE_SCHEMA) \
-        .option("pathGlobFilter", f"{tables.VENUE_TRADES}.parquet").parquet(folder)
+        .parquet(tables.stream_path(folder, tables.VENUE_TRADES))
     q = trades_stream.start_trade_normaliser(records, tables.read_table(spark, folder, tables.MARKETS), root,
                                              f"{root}/checkpoint")
     q.awaitTermination()
@@ -561,8 +560,7 @@ def trade_normalise_stream(spark: SparkSession, folder: str) -> DataFrame:
 def feed_routing_job(spark: SparkSession, folder: str) -> DataFrame:
     """Route the recorded feed and read back where every message went."""
     root = new_workspace(spark, "feed")
-    feed = spark.readStream.schema(feed_router.FEED_SCHEMA) \
-        .option("pathGlobFilter", f"{tables.FEED_LINES}.parquet").parquet(folder)
+    feed = spark.readStream.schema(feed_router.FEED_SCHEMA).parquet(tables.stream_path(folder, tables.FEED_LINES))
     feed_router.start_router(feed, f"{root}/topics", f"{root}/checkpoint").awaitTermination()
     return feed_router.read_routed(spark, f"{root}/topics")
 

@@ -8,10 +8,14 @@ import os
 import tempfile
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from arbline.operators import align
+from arbline.plans import queries
 from arbline.sources import archive
 from arbline.streaming import live_bbo
 
@@ -210,3 +214,17 @@ def test_time_ordered_arrivals_never_go_back_in_time(spark):
     assert len(spans) >= 2
     for earlier, later in zip(spans, spans[1:]):
         assert later["lo"] >= earlier["hi"]
+
+
+@pytest.mark.parametrize("split", [False, True])
+def test_streams_read_tables_of_one_file_and_of_several(spark, tmp_path, split):
+    table = tmp_path / "quote_lines.parquet"
+    lines = [quote_line("binance", 1773446400000 + i) for i in range(6)]
+    rows = pa.table({"line": lines, "dt": ["2026-03-14"] * 6})
+    if split:
+        table.mkdir()
+        for i in (0, 3):
+            pq.write_table(rows.slice(i, 3), table / f"part-{i}.parquet")
+    else:
+        pq.write_table(rows, table)
+    assert sorted(r.line for r in queries.quote_archive_stream(spark, str(tmp_path)).collect()) == lines
