@@ -112,6 +112,7 @@ def archives(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", [
     "bbo_signals",
     "bbo_signals_with_fee",
+    "interval_pairs",
 ])
 def test_archives_beyond_the_broadcast_threshold_are_not_broadcast(spark, archives, name):
     folder, size = archives
