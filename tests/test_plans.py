@@ -113,6 +113,7 @@ def archives(spark, tmp_path_factory):
     "bbo_signals",
     "bbo_signals_with_fee",
     "interval_pairs",
+    "latest_signal_per_symbol",
 ])
 def test_archives_beyond_the_broadcast_threshold_are_not_broadcast(spark, archives, name):
     folder, size = archives
