@@ -114,6 +114,7 @@ def archives(spark, tmp_path_factory):
     "bbo_signals_with_fee",
     "interval_pairs",
     "latest_signal_per_symbol",
+    "venue_lead_lag",
 ])
 def test_archives_beyond_the_broadcast_threshold_are_not_broadcast(spark, archives, name):
     folder, size = archives
