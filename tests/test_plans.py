@@ -115,6 +115,7 @@ def archives(spark, tmp_path_factory):
     "interval_pairs",
     "latest_signal_per_symbol",
     "venue_lead_lag",
+    "mislabeled_signals",
 ])
 def test_archives_beyond_the_broadcast_threshold_are_not_broadcast(spark, archives, name):
     folder, size = archives
