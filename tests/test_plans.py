@@ -117,6 +117,7 @@ def archives(spark, tmp_path_factory):
     "venue_lead_lag",
     "mislabeled_signals",
     "depth_arbitrage",
+    "bbo_arbitrage",
 ])
 def test_archives_beyond_the_broadcast_threshold_are_not_broadcast(spark, archives, name):
     folder, size = archives
