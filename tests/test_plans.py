@@ -118,6 +118,7 @@ def archives(spark, tmp_path_factory):
     "mislabeled_signals",
     "depth_arbitrage",
     "bbo_arbitrage",
+    "quote_pairs",
 ])
 def test_archives_beyond_the_broadcast_threshold_are_not_broadcast(spark, archives, name):
     folder, size = archives
