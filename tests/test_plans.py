@@ -119,6 +119,7 @@ def archives(spark, tmp_path_factory):
     "depth_arbitrage",
     "bbo_arbitrage",
     "quote_pairs",
+    "daily_bbo_summary",
 ])
 def test_archives_beyond_the_broadcast_threshold_are_not_broadcast(spark, archives, name):
     folder, size = archives
