@@ -120,6 +120,7 @@ def archives(spark, tmp_path_factory):
     "bbo_arbitrage",
     "quote_pairs",
     "daily_bbo_summary",
+    "confirmed_pairs",
 ])
 def test_archives_beyond_the_broadcast_threshold_are_not_broadcast(spark, archives, name):
     folder, size = archives
