@@ -121,6 +121,7 @@ def archives(spark, tmp_path_factory):
     "quote_pairs",
     "daily_bbo_summary",
     "confirmed_pairs",
+    "opportunity_episodes",
 ])
 def test_archives_beyond_the_broadcast_threshold_are_not_broadcast(spark, archives, name):
     folder, size = archives
