@@ -122,6 +122,7 @@ def archives(spark, tmp_path_factory):
     "daily_bbo_summary",
     "confirmed_pairs",
     "opportunity_episodes",
+    "hourly_summary",
 ])
 def test_archives_beyond_the_broadcast_threshold_are_not_broadcast(spark, archives, name):
     folder, size = archives
