@@ -123,6 +123,7 @@ def archives(spark, tmp_path_factory):
     "confirmed_pairs",
     "opportunity_episodes",
     "hourly_summary",
+    "hourly_roi_quantiles_approx",
 ])
 def test_archives_beyond_the_broadcast_threshold_are_not_broadcast(spark, archives, name):
     folder, size = archives
