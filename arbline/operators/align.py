@@ -9,6 +9,9 @@ time bin of width ``2 * tolerance``; a Binance quote is sent to the (at most
 two) bins its window touches, a Kraken quote to its own bin, and the equi-join
 on ``(symbol, bin)`` keeps the exact range test as a residual. Every pair is
 produced exactly once because each Kraken quote lives in one bin.
+
+Both sides grow with the archives, so every join asks for a merge join: none of
+them is collected on the driver and broadcast, however small a day may be.
 """
 
 from __future__ import annotations
@@ -52,7 +55,7 @@ def quote_pairs(quotes: DataFrame, venue_a: str = DEFAULTS.venue_a,
     b, b_cols = _venue(quotes, venue_b, "k")
     left = a.select("symbol", "time_sec", *a_cols)
     right = b.select("symbol", "time_sec", *b_cols)
-    return left.join(right, ["symbol", "time_sec"]).select(
+    return left.join(right.hint("merge"), ["symbol", "time_sec"]).select(
         "symbol", "time_sec", "b_ts_ms", "k_ts_ms", "b_bid", "b_bid_qty", "b_ask", "b_ask_qty",
         "k_bid", "k_bid_qty", "k_ask", "k_ask_qty")
 
@@ -73,7 +76,7 @@ def interval_pairs(quotes: DataFrame, tolerance_ms: int = DEFAULTS.tolerance_ms,
         "symbol", F.explode(touched_bins(F.col("ts_ms"), tolerance_ms)).alias("bin"), *a_cols)
     right = b.where(F.col("symbol").isNotNull() & F.col("ts_ms").isNotNull()).select(
         "symbol", floor_div(F.col("ts_ms"), width).alias("bin"), *b_cols)
-    joined = left.join(right, ["symbol", "bin"]).where(
+    joined = left.join(right.hint("merge"), ["symbol", "bin"]).where(
         F.abs(F.col("b_ts_ms") - F.col("k_ts_ms")) <= tolerance_ms)
     return joined.select(
         "symbol", "b_ts_ms", "k_ts_ms", "b_bid", "b_bid_qty", "b_ask", "b_ask_qty",
@@ -90,4 +93,4 @@ def book_pairs(books: DataFrame, venue_a: str = DEFAULTS.venue_a,
         "symbol", "time_sec", *[F.col(c).alias(f"b_{c}") for c in side_cols])
     right = books.where(F.col("exchange") == F.lit(venue_b)).select(
         "symbol", "time_sec", *[F.col(c).alias(f"k_{c}") for c in side_cols])
-    return left.join(right, ["symbol", "time_sec"])
+    return left.join(right.hint("merge"), ["symbol", "time_sec"])

@@ -44,7 +44,7 @@ def latest_quotes(quotes: DataFrame, venues: list[str], moments: DataFrame | Non
     slices = at.groupBy("symbol", "slice").agg(*[F.max(venue).alias(venue) for venue in venues]) \
         .select("symbol", "slice", *[F.last(venue, True).over(before).alias(f"{venue}_before") for venue in venues])
     held = at.select("symbol", "slice", "ts_ms", "asked", *[F.last(venue, True).over(so_far).alias(venue) for venue in venues])
-    return held.where("asked").join(slices, ["symbol", "slice"]).select(
+    return held.where("asked").join(slices.hint("merge"), ["symbol", "slice"]).select(
         "symbol", "ts_ms", *[F.coalesce(venue, f"{venue}_before").alias(venue) for venue in venues])
 
 
@@ -78,7 +78,7 @@ def delay_backtest(opportunities: DataFrame, quotes: DataFrame, delays_ms: tuple
     seen = opportunities.select("symbol", "direction", "trade_qty", "profit_usdt", "b_ts_ms", "k_ts_ms",
                                 F.explode(F.array(*[F.lit(d).cast("bigint") for d in delays_ms])).alias("delay_ms")) \
         .withColumn("ts_ms", F.try_add(F.greatest("b_ts_ms", "k_ts_ms"), c("delay_ms")))
-    met = seen.join(latest_quotes(quotes, [venue_a, venue_b], seen.select("symbol", "ts_ms").distinct()), ["symbol", "ts_ms"])
+    met = seen.join(latest_quotes(quotes, [venue_a, venue_b], seen.select("symbol", "ts_ms").distinct()).hint("merge"), ["symbol", "ts_ms"])
     a, b = c(venue_a), c(venue_b)
     gain = F.when(c("direction") == BBO_A_TO_B, b["bid_price"] - a["ask_price"]).otherwise(a["bid_price"] - b["ask_price"])
     met = met.withColumn("delayed", F.coalesce(c("trade_qty") * gain, F.lit(0.0)))

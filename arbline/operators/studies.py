@@ -65,7 +65,7 @@ def price_moves(quotes: DataFrame) -> DataFrame:
     last = mids.groupBy(*market, "slice").agg(F.max_by("mid", "ts_ms").alias("last"))
     before = last.select(*market, "slice", F.lag("last").over(Window.partitionBy(*market).orderBy("slice")).alias("last"))
     own = F.lag("mid").over(Window.partitionBy(*market, "slice").orderBy("ts_ms"))
-    compared = mids.withColumn("own", own).join(before, [*market, "slice"]) \
+    compared = mids.withColumn("own", own).join(before.hint("merge"), [*market, "slice"]) \
         .withColumn("previous", F.coalesce("own", "last"))
     return compared.where(c("mid") != c("previous")).select(*market, "ts_ms", (c("mid") > c("previous")).alias("up"))
 
@@ -80,7 +80,7 @@ def venue_lead_lag(quotes: DataFrame, tolerance_ms: int = DEFAULTS.tolerance_ms,
     b = moves.where(c("exchange") == venue_b).select(
         "symbol", "up", c("ts_ms").alias("b_ms"), floor_div(c("ts_ms"), 2 * tolerance_ms).alias("bin"))
     lead = c("b_ms") - c("a_ms")
-    pairs = a.join(b, ["symbol", "up", "bin"]).where(F.abs(lead) <= tolerance_ms)
+    pairs = a.join(b.hint("merge"), ["symbol", "up", "bin"]).where(F.abs(lead) <= tolerance_ms)
     a_first, b_first = c(f"{venue_a}_first"), c(f"{venue_b}_first")
     return pairs.groupBy("symbol", utc_hour_start(floor_div(F.least("a_ms", "b_ms"), 1000)).alias("hour")).agg(
         F.count_if(lead > 0).alias(f"{venue_a}_first"), F.count_if(lead < 0).alias(f"{venue_b}_first"),

@@ -8,6 +8,9 @@ of its symbol and venue. Instead bars carry a time bin of width
 ``horizon + 1`` seconds; an opportunity is sent to the (at most two) bins its
 window touches and joined on ``(symbol, exchange, bin)``, keeping the exact
 range test as a residual. Each bar sits in one bin, so each match is found once.
+
+Opportunities and bars both grow with the archives, so their joins are merge joins:
+nothing is collected on the driver and broadcast.
 """
 
 from __future__ import annotations
@@ -59,7 +62,7 @@ def leg_matches(opportunities: DataFrame, bars: DataFrame, side: str, venue_col:
     cond = (c("symbol") == c("_bar_symbol")) & (c("_venue") == c("_bar_venue")) \
         & (c("_bin") == c("_bar_bin")) \
         & c(f"{prefix}_bar_sec").between(c("time_sec"), c("time_sec") + horizon_s)
-    return opp.join(leg, cond).drop("_venue", "_bin", "_bar_symbol", "_bar_venue", "_bar_bin")
+    return opp.join(leg.hint("merge"), cond).drop("_venue", "_bin", "_bar_symbol", "_bar_venue", "_bar_bin")
 
 
 def leg_totals(opportunities: DataFrame, bars: DataFrame, horizon_s: int = DEFAULTS.horizon_s) -> DataFrame:
@@ -79,8 +82,8 @@ def leg_totals(opportunities: DataFrame, bars: DataFrame, horizon_s: int = DEFAU
             F.sum(f"{prefix}_trade_count").alias(f"{prefix}_trade_count"),
             F.sum(f"{prefix}_trade_qty").alias(f"{prefix}_trade_qty"),
             F.sum(f"{prefix}_notional").alias(f"{prefix}_notional")))
-    out = opportunities.join(legs[0], ["symbol", "time_sec"], "left") \
-        .join(legs[1], ["symbol", "time_sec"], "left")
+    out = opportunities.join(legs[0].hint("merge"), ["symbol", "time_sec"], "left") \
+        .join(legs[1].hint("merge"), ["symbol", "time_sec"], "left")
     zero_long = ["buy_bars", "buy_day_bars", "buy_trade_count", "sell_bars", "sell_day_bars", "sell_trade_count"]
     zero_double = ["buy_trade_qty", "buy_notional", "sell_trade_qty", "sell_notional"]
     return out.fillna(0, subset=zero_long).fillna(0.0, subset=zero_double)
@@ -121,7 +124,7 @@ def confirmed_pairs(opportunities: DataFrame, bars: DataFrame,
     sells = leg_matches(opportunities, bars, "sell", "sell_exchange", "sell", horizon_s).drop("sell_notional")
     rows = opportunities.withColumnRenamed("vwap_buy", "depth_vwap_buy") \
         .withColumnRenamed("vwap_sell", "depth_vwap_sell") \
-        .join(buys, ["symbol", "time_sec"]).join(sells, ["symbol", "time_sec"])
+        .join(buys.hint("merge"), ["symbol", "time_sec"]).join(sells.hint("merge"), ["symbol", "time_sec"])
     rows = rows.fillna(0.0, subset=["buy_trade_qty", "buy_trade_vwap", "sell_trade_qty", "sell_trade_vwap"])
     return rows.withColumn("both_sides_traded", (c("buy_trade_count") > 0) & (c("sell_trade_count") > 0)) \
         .select(*CONFIRMED_COLUMNS)

@@ -166,7 +166,7 @@ def buy_leg_matches(spark: SparkSession, folder: str) -> DataFrame:
     opps, bars = _opportunities_and_bars(spark, folder)
     matches = trades.leg_matches(opps, bars, "buy", "buy_exchange", "buy")
     return opps.select("rowkey", "symbol", "time_sec", "buy_exchange") \
-        .join(matches, ["symbol", "time_sec"], "left") \
+        .join(matches.hint("merge"), ["symbol", "time_sec"], "left") \
         .select("rowkey", "symbol", "time_sec", "buy_exchange", F.col("buy_bar_sec").alias("bar_sec"),
                 "buy_trade_count", "buy_trade_qty", "buy_trade_vwap")
 

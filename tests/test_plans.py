@@ -102,8 +102,8 @@ def archives(spark, tmp_path_factory):
     """A folder with made-up archives of all kinds, and the size of the smallest in bytes."""
     root = tmp_path_factory.mktemp("archives")
     message = """printf('{"exchange":"%s","symbol":"S%d","ts_ingest_ms":%d,"ingest_id":"%s","bid_price":%.4f,"bid_qty":%.4f,"ask_price":%.4f,
-        "ask_qty":%.4f,"price":"%.4f","qty":"1","side":"buy","asks":[{"price":1,"qty":900}],"bids":[{"price":2,"qty":900}]}',
-        if(id % 2 = 0, 'binance', 'kraken'), id % 7, 1773446400000 + id * 50, uuid(), rand(), rand(), rand(), rand(), rand())"""
+        "ask_qty":%.4f,"price":"%.4f","qty":"1","side":"%s","asks":[{"price":1,"qty":900}],"bids":[{"price":2,"qty":900}]}',
+        if(id % 2 = 0, 'binance', 'kraken'), id % 7, 1773446400000 + id * 50, uuid(), rand(), rand(), rand(), rand(), rand(), if(id % 3 = 0, 'sell', 'buy'))"""
     for name in tables.ARCHIVE_TABLES.values():
         spark.range(0, 4000, 1, 1).selectExpr(f"{message} AS line", "'2026-03-14' AS dt").write.parquet(f"{root}/{name}.parquet")
     return str(root), min(sum(f.stat().st_size for f in root.glob(f"{name}.parquet/*.parquet")) for name in tables.ARCHIVE_TABLES.values())
@@ -136,6 +136,13 @@ def test_archives_beyond_the_broadcast_threshold_are_not_broadcast(spark, archiv
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
+@pytest.mark.parametrize("name", ["quote_pairs", "interval_pairs", "book_pairs", "confirmed_pairs", "confirmed_summary", "buy_leg_matches",
+                                  "venue_lead_lag", "execution_delay_backtest"])
+def test_joins_send_no_table_through_the_driver(spark, archives, name):
+    plan = final_plan(getattr(queries, name)(spark, archives[0])).split("Initial Plan")[0]
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_day_parameter_is_a_value_not_sql(spark, folder):
     # Made-up hostile day text: it must match nothing rather than widen the scan.
     assert queries.raw_day_scan(spark, folder, "2026-03-15' OR '1'='1").count() == 0
